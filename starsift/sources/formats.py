@@ -9,6 +9,8 @@ _CSV = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is NUL, and the reader then drops NUL characters that stand before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

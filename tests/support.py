@@ -2,17 +2,23 @@
 
 import importlib.util
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.plans.catalog import QUERIES
 from starsift.schemas import TABLES, Schema, ddl
 
+# Texts made of the characters that trouble CSV files and word splitting.
+TEXT = st.text("aB2_ ,;'\"\\#-\r\n\t\x00\x1a\xa0\u0301\u2028\ufeffÉßЖጥ𝐨٤½😡", max_size=12)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -38,6 +44,24 @@ def frame(spark: SparkSession, schema: Schema, rows: Iterable[Mapping | Sequence
     return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
+def texts(spark: SparkSession, reviews: Iterable[str | None]) -> DataFrame:
+    """Reviews with an ``id`` that counts from 0."""
+    return frame(spark, {"id": "bigint", "review": "string"}, enumerate(reviews))
+
+
+def record(feed_seq: int, content: str | None, **changes: object) -> dict:
+    """An ordinary store record, but for ``changes``."""
+    posted, fetched = datetime(2024, 3, 5, 9), datetime(2024, 3, 5, 10)
+    cells = (feed_seq, f"key{feed_seq}", "app", "et", "en", content, 3, posted, fetched, "1.0.0")
+    return {**dict(zip(TABLES["store_feed"], cells)), **changes}
+
+
+def staged(batch_id: int, review_id: int, review: str | None, **changes: object) -> dict:
+    """A valid analysed review of the bank 'North', but for ``changes``."""
+    cells = (batch_id, review_id, review, 3.0, None, "North")
+    return {**dict(zip(TABLES["staged_reviews"], cells)), **changes}
+
+
 def write_parquet(path: Path, schema: Schema, rows: Iterable[Mapping | Sequence]) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(schema, rows), path)
@@ -51,6 +75,25 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(cell is not None, cell) for cell in row if not isinstance(cell, float | None)]
     return repr(exact), repr([round(cell, 6) for cell in row if isinstance(cell, float)])
