@@ -21,11 +21,13 @@ def shard_of(key: Column, shard_count: Column | int) -> Column:
 
 
 def to_shards(entries: Column, shard_count: int) -> Column:
-    """Turn a map into a lookup table for :func:`look_up`."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(shard_count - 1)),
-        lambda shard: F.map_filter(entries, lambda key, _: shard_of(key, shard_count) == shard),
-    )
+    """Turn an array of ``key`` and ``value`` structs into a lookup table for :func:`look_up`."""
+
+    def shard(number: Column) -> Column:
+        held = F.filter(entries, lambda entry: shard_of(entry["key"], shard_count) == number)
+        return F.map_from_entries(held)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(shard_count - 1)), shard)
 
 
 def look_up(shards: Column, shard_count: int, key: Column) -> Column:
@@ -46,6 +48,11 @@ def run_length(ends: Column, run: Column) -> Column:
     return F.get(ends, run) - F.coalesce(F.get(ends, run - 1), F.lit(0))
 
 
-def sum_of_squares(values: Column) -> Column:
-    """The squared Euclidean norm of an array of doubles."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value)
+def unit_length(values: Column) -> Column:
+    """An array of doubles, not all zero, divided by its Euclidean norm."""
+    return F.aggregate(
+        values,
+        F.lit(0.0),
+        lambda squares, value: squares + value * value,
+        lambda squares: F.transform(values, lambda value: value / F.sqrt(squares)),
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word is a maximal run of Unicode letters, numbers and underscores.
-WORD = r"[\p{L}\p{N}_]++"
+WORD = r"[\p{L}\p{N}_]+"
 
 # Consuming the other words, instead of looking behind, keeps letters outside the basic plane whole.
 _LETTERS_OR_OTHER_WORD = rf"(\p{{L}}++)(?![\p{{N}}_])|{WORD}"
@@ -32,12 +32,8 @@ def mark_words(text: Column) -> Column:
 
 def neighbour_pairs(tokens: Column) -> Column:
     """Each token joined to the next by one space."""
-    pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(tokens, 1, pairs),
-        F.slice(tokens, 2, pairs),
-        lambda left, right: F.concat_ws(" ", left, right),
-    )
+    pairs = F.transform(tokens, lambda token, at: F.concat(token, F.lit(" "), F.get(tokens, at + 1)))
+    return F.slice(pairs, 1, F.greatest(F.size(tokens) - 1, F.lit(0)))
 
 
 def terms(tokens: Column) -> Column:

@@ -15,9 +15,12 @@ from starsift.functions.text import letter_words, words
 from starsift.operators.sizing import broadcast_if_small
 from starsift.sources.scratch import materialize
 
-MAX_INLINE_WORDS = 100_000
+MAX_INLINE_WORDS = 50_000
 MIN_TERM_LENGTH = 2
 
+# Stands in for a word that is to go, as it already does for those that aren't all letters.
+_DROP = ""
+
 # Given a word and its value in a word list (null if unlisted), what to put in the word's place.
 Replacement = Callable[[Column, Column], Column]
 
@@ -30,31 +33,35 @@ class Lexicon:
     max_inline_words: int = MAX_INLINE_WORDS
 
     def with_lemmas(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Add ``lemmas``: the base forms of the text's all-letter words, less surface stop words."""
-        value = F.when(F.col("surface_stop"), "").otherwise(F.col("lemma"))
+        """Add ``lemmas``: the base forms of the all-letter words that are no surface stop words."""
+        value = F.when(F.col("surface_stop"), _DROP).otherwise(F.col("lemma"))
         listing = self.table.select("word", value.alias("value")).dropna()
         found = self._replace_words(
             rows, letter_words(text), listing, lambda word, lemma: F.coalesce(lemma, word)
         )
-        return found.select(*rows.columns, F.array_remove("_replaced", "").alias("lemmas"))
+        return found.select(*rows.columns, F.array_remove("_replaced", _DROP).alias("lemmas"))
 
     def with_tokens(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Add ``tokens``: the lemmas that terms are made of, less short ones and term stop words."""
+        """Add ``tokens``: the lemmas that are long enough for a term and no term stop words."""
+
+        def unless_short(lemma: Column) -> Column:
+            return F.when(F.length(lemma) < MIN_TERM_LENGTH, _DROP).otherwise(lemma)
+
         stops = self.table.where("term_stop").select(F.col("word").alias("stop"))
-        base = F.coalesce("lemma", "word")
-        value = F.when(F.col("surface_stop") | F.col("stop").isNotNull(), "").otherwise(
-            F.col("lemma")
-        )
+        is_stopped = F.col("surface_stop") | F.col("stop").isNotNull()
+        value = F.when(is_stopped, _DROP).otherwise(unless_short(F.col("lemma")))
         listing = (
-            self.table.join(stops, base == F.col("stop"), "left")
+            self.table.join(stops, F.coalesce("lemma", "word") == F.col("stop"), "left")
             .select("word", value.alias("value"))
             .dropna()
         )
         found = self._replace_words(
-            rows, letter_words(text), listing, lambda word, lemma: F.coalesce(lemma, word)
+            rows,
+            letter_words(text),
+            listing,
+            lambda word, token: F.coalesce(token, unless_short(word)),
         )
-        tokens = F.filter("_replaced", lambda lemma: F.length(lemma) >= MIN_TERM_LENGTH)
-        return found.select(*rows.columns, tokens.alias("tokens"))
+        return found.select(*rows.columns, F.array_remove("_replaced", _DROP).alias("tokens"))
 
     def with_polarity(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add ``polarity``: the sum over the text's words as written; null for a null text."""
@@ -78,10 +85,10 @@ class Lexicon:
         for word_hash, word, value in entries:
             shards[word_hash % len(shards)][word] = value
         table = constant(shards, f"array<map<string, {dict(listing.dtypes)['value']}>>")
-        return rows.withColumn(
-            "_replaced",
-            F.transform(row_words, lambda word: replacement(word, look_up(table, len(shards), word))),
+        replaced = F.transform(
+            row_words, lambda word: replacement(word, look_up(table, len(shards), word))
         )
+        return rows.withColumn("_replaced", replaced)
 
 
 def _replace_by_join(

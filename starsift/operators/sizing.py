@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_BYTES = 10 * 2**20
 _MIN_BYTES_PER_CORE = 2 * 2**20
 
 
@@ -31,9 +31,10 @@ def leaves_cores_idle(table: DataFrame) -> bool:
     return stored_bytes(table) < cores(table) * _MIN_BYTES_PER_CORE
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Share a small stored table among all cores before costly text work.
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Share a small stored table, or rows made from such a ``source``, among all cores.
 
-    A large table already splits into enough tasks and is left alone.
+    This pays before costly text work. A large table already splits into enough tasks.
     """
-    return table.repartition(cores(table)) if leaves_cores_idle(table) else table
+    is_small = leaves_cores_idle(rows if source is None else source)
+    return rows.repartition(cores(rows)) if is_small else rows

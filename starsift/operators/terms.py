@@ -17,42 +17,41 @@ class Tokenizer(Protocol):
         """Add ``tokens``, an array that is empty, never null, for a text without any."""
 
 
-def with_terms(rows: DataFrame, tokenizer: Tokenizer, text: str) -> DataFrame:
-    """Replace column ``text`` by ``terms``, sorted so that repeats stand together."""
-    tokenized = tokenizer.with_tokens(rows, F.col(text))
-    return tokenized.withColumn("terms", F.sort_array(terms(F.col("tokens")))).drop(text, "tokens")
+def tokenize(rows: DataFrame, tokenizer: Tokenizer, text: str, *kept: str) -> DataFrame:
+    """Documents: the ``kept`` columns of each row, and the ``tokens`` of its column ``text``."""
+    return tokenizer.with_tokens(rows.select(*kept, text), F.col(text)).select(*kept, "tokens")
 
 
-def explode_distinct(rows: DataFrame, kept: Sequence[str], items: Column, name: str) -> DataFrame:
-    """One row per input row and different element of ``items``, with the ``kept`` columns."""
-    # A plain explode of a column makes Spark add an emptiness filter that computes it twice more.
-    listed = rows.select(*kept, items.alias("_items"))
-    exploded = listed.select(*kept, F.explode_outer(F.array_distinct("_items")).alias(name))
-    return exploded.where(F.col(name).isNotNull())
+def with_each(rows: DataFrame, array: str, name: str) -> DataFrame:
+    """One row per element of column ``array``, which is added as ``name`` with its ``place``."""
+    # For a plain explode, Spark adds an emptiness filter that computes the array twice more.
+    exploded = rows.select("*", F.posexplode_outer(array).alias("place", name))
+    return exploded.where(F.col("place").isNotNull())
 
 
 def counts_per_review(documents: DataFrame) -> DataFrame:
-    """One row per review and different ``term``, with its ``term_count``. Needs no shuffle."""
-    kept = [name for name in documents.columns if name != "terms"]
-    return (
-        documents.withColumn("ends", run_ends(F.col("terms")))
-        .select("*", F.posexplode_outer("ends").alias("run", "end"))
-        .where(F.col("run").isNotNull())
-        .select(
-            *kept,
-            F.get("terms", F.col("end") - 1).alias("term"),
-            run_length(F.col("ends"), F.col("run")).cast("bigint").alias("term_count"),
-        )
+    """One row per document and different ``term``, with its ``term_count``. Needs no shuffle."""
+    runs = documents.withColumn("terms", F.sort_array(terms(F.col("tokens")))).withColumn(
+        "ends", run_ends(F.col("terms"))
+    )
+    return with_each(runs, "ends", "end").select(
+        *documents.drop("tokens").columns,
+        F.get("terms", F.col("end") - 1).alias("term"),
+        run_length(F.col("ends"), F.col("place")).cast("bigint").alias("term_count"),
     )
 
 
-def counts_per_group(documents: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group and ``term``: the reviews that hold it, and its occurrences in them."""
-    place = F.col("place")
-    is_first = (place == 0) | (F.col("term") != F.get("terms", place - 1))
+def counts_per_group(
+    documents: DataFrame, groups: Sequence[str], counted: Column | None = None
+) -> DataFrame:
+    """Per group and ``term``: the ``review_count`` that hold it, and its ``total_count`` in them.
+
+    ``counted`` is an array to count in place of a document's terms.
+    """
+    counted = terms(F.col("tokens")) if counted is None else counted
+    is_first = ~F.col("term").eqNullSafe(F.get("terms", F.col("place") - 1))
     return (
-        documents.select(*groups, "terms", F.posexplode_outer("terms").alias("place", "term"))
-        .where(place.isNotNull())
+        with_each(documents.select(*groups, F.sort_array(counted).alias("terms")), "terms", "term")
         .select(*groups, "term", is_first.alias("is_first"))
         .groupBy(*groups, "term")
         .agg(F.count_if("is_first").alias("review_count"), F.count("*").alias("total_count"))

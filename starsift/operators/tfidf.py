@@ -6,15 +6,15 @@ its group's vocabulary in a join, and becomes a unit vector within its own row.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import look_up, run_ends, run_length, sum_of_squares, to_shards
+from starsift.functions.arrays import look_up, run_ends, run_length, to_shards, unit_length
+from starsift.functions.text import terms
 from starsift.operators.ordering import top_per_group
 from starsift.operators.sizing import broadcast_if_small
-from starsift.operators.terms import Tokenizer, counts_per_group, with_terms
+from starsift.operators.terms import Tokenizer, counts_per_group, tokenize, with_each
 from starsift.sources.scratch import materialize
 
 MAX_TERMS = 200
@@ -24,7 +24,8 @@ KEYWORDS_PER_GROUP = 8
 # Sums of doubles depend on their order in the last bits, so rankings compare this many places.
 COMPARED_PLACES = 10
 
-_VOCABULARY_SHARDS = 64
+_SHARDS = 32
+_ENTRY = ["term_rank", "term", "review_count", "total_count", "idf"]
 
 
 def fit_vocabulary(
@@ -37,14 +38,14 @@ def fit_vocabulary(
 
     ``group_size`` counts the group's reviews, also those without terms. Null groups are left out.
     """
-    # Every review also holds the empty term, whose count is thus the size of its group.
-    marked = documents.dropna(subset=list(groups)).withColumn("terms", F.array_prepend("terms", ""))
-    is_mark = F.col("term") == ""
-    counts = counts_per_group(marked, groups).where(F.col("review_count") >= min_reviews)
+    # Every review is given the empty term too, whose count is thus the size of its group.
+    marked = F.concat(F.array(F.lit("")), terms(F.col("tokens")))
+    counts = counts_per_group(documents.dropna(subset=list(groups)), groups, marked)
+    is_mark, holders = F.col("term") == "", F.col("review_count")
     order = [is_mark.desc(), F.desc("total_count"), "term"]
     return (
-        top_per_group(counts, groups, order, max_terms + 1, "place")
-        .withColumn("group_size", F.max("review_count").over(Window.partitionBy(*groups)))
+        top_per_group(counts.where(holders >= min_reviews), groups, order, max_terms + 1, "place")
+        .withColumn("group_size", F.max(holders).over(Window.partitionBy(*groups)))
         .where(~is_mark)
         .select(
             *groups,
@@ -52,7 +53,7 @@ def fit_vocabulary(
             (F.col("place") - 1).alias("term_rank"),
             "review_count",
             "total_count",
-            (F.log((F.col("group_size") + 1) / (F.col("review_count") + 1)) + 1).alias("idf"),
+            (F.log((F.col("group_size") + 1) / (holders + 1)) + 1).alias("idf"),
             "group_size",
         )
     )
@@ -60,10 +61,10 @@ def fit_vocabulary(
 
 @dataclass(frozen=True)
 class Tfidf:
-    """Stored ``documents`` with their ``terms``, and the ``vocabulary`` fitted to each group."""
+    """Stored ``documents``, and in ``models`` one row per group that holds its vocabulary."""
 
     documents: DataFrame
-    vocabulary: DataFrame
+    models: DataFrame
     groups: list[str]
     max_terms: int
 
@@ -79,74 +80,59 @@ class Tfidf:
         min_reviews: int = MIN_REVIEWS,
     ) -> "Tfidf":
         """Fit every group. ``ids`` are the columns that per-review results should carry."""
-        documents = materialize(with_terms(reviews.select(*ids, *groups, text), tokenizer, text))
-        vocabulary = materialize(fit_vocabulary(documents, groups, max_terms, min_reviews))
-        return cls(documents, vocabulary, list(groups), max_terms)
+        documents = materialize(tokenize(reviews, tokenizer, text, *ids, *groups))
+        rank = F.struct(F.col("term").alias("key"), F.col("term_rank").cast("int").alias("value"))
+        models = (
+            fit_vocabulary(documents, groups, max_terms, min_reviews)
+            .groupBy(*groups, "group_size")
+            .agg(
+                F.sort_array(F.collect_list(F.struct(*_ENTRY))).alias("entries"),
+                to_shards(F.collect_list(rank), _SHARDS).alias("ranks"),
+            )
+        )
+        return cls(documents, materialize(models), list(groups), max_terms)
 
-    @cached_property
-    def _carried(self) -> list[str]:
-        return [name for name in self.documents.columns if name != "terms"]
+    def vocabulary(self) -> DataFrame:
+        """One row per group and kept term; see :func:`fit_vocabulary`."""
+        return self.models.select(*self.groups, "group_size", F.inline("entries"))
 
     def vectors(self) -> DataFrame:
-        """Each review that has a kept term, as a unit vector in ``term_ranks`` and ``weights``."""
-        entries = F.col("entries")
-        lookups = (
-            self.vocabulary.groupBy(*self.groups)
-            .agg(F.sort_array(F.collect_list(F.struct("term_rank", "term", "idf"))).alias("entries"))
-            .withColumn("ranks", F.map_from_arrays("entries.term", "entries.term_rank"))
-            .select(
-                *self.groups,
-                to_shards(F.col("ranks"), _VOCABULARY_SHARDS).alias("shards"),
-                entries["idf"].alias("idfs"),
-            )
+        """Each review of a fitted group as a unit vector, in ``term_ranks`` and ``weights``.
+
+        Both are empty for a review that has no kept term.
+        """
+        ranks = F.transform(
+            terms(F.col("tokens")),
+            lambda term: F.coalesce(look_up(F.col("ranks"), _SHARDS, term), F.lit(0)),
         )
-        ranks = F.transform("terms", lambda term: look_up(F.col("shards"), _VOCABULARY_SHARDS, term))
         ends = F.col("ends")
-        raw_weights = F.transform(
+        weights = F.transform(
             "term_ranks", lambda rank, run: run_length(ends, run) * F.get("idfs", rank - 1)
         )
+        models = broadcast_if_small(self.models).withColumn("idfs", F.col("entries.idf"))
         return (
-            self.documents.join(broadcast_if_small(materialize(lookups)), self.groups)
-            .select(*self._carried, "idfs", F.array_compact(ranks).cast("array<int>").alias("found"))
+            self.documents.join(models, self.groups)
+            .withColumn("found", F.sort_array(F.array_remove(ranks, 0)))
             .withColumn("ends", run_ends(F.col("found")))
             .withColumn("term_ranks", F.transform(ends, lambda end: F.get("found", end - 1)))
-            .select(*self._carried, "term_ranks", raw_weights.alias("raw"))
-            .withColumn("norms", F.array_repeat(F.sqrt(sum_of_squares(F.col("raw"))), F.size("raw")))
+            .withColumn("weights", weights)
             .select(
-                *self._carried,
+                *self._carried(),
+                "group_size",
                 "term_ranks",
-                F.zip_with("raw", "norms", lambda weight, norm: weight / norm).alias("weights"),
+                unit_length(F.col("weights")).alias("weights"),
             )
         )
 
-    def _ranked_weights(self) -> DataFrame:
-        cells = F.inline(F.arrays_zip("term_ranks", "weights")).alias("term_rank", "weight")
-        return self.vectors().select(*self._carried, cells)
-
     def weights(self) -> DataFrame:
         """One row per review and kept ``term``, with its ``weight``."""
-        names = self.vocabulary.select(*self.groups, "term_rank", "term")
-        return (
-            self._ranked_weights()
-            .join(broadcast_if_small(names), [*self.groups, "term_rank"])
-            .select(*self._carried, "term", "weight")
-        )
+        return self._named(self._ranked_weights()).select(*self._carried(), "term", "weight")
 
     def scores(self) -> DataFrame:
         """Each kept term's mean weight over all its group's reviews, counting absences as zero."""
-        key = [*self.groups, "term_rank"]
-        return (
-            self._ranked_weights()
-            .groupBy(*key)
-            .agg(F.sum("weight").alias("weight"))
-            .join(broadcast_if_small(self.vocabulary), key)
-            .select(
-                *self.groups,
-                "term",
-                "group_size",
-                (F.col("weight") / F.col("group_size")).alias("score"),
-            )
-        )
+        mean = (F.sum("weight") / F.col("group_size")).alias("score")
+        means = self._ranked_weights().groupBy(*self.groups, "group_size", "term_rank").agg(mean)
+        return self._named(means).select(*self.groups, "term", "group_size", "score")
 
     def keywords(self, limit: int = KEYWORDS_PER_GROUP) -> DataFrame:
         """Each group's best-scoring terms. A group with too little text has none."""
@@ -164,19 +150,33 @@ class Tfidf:
             self.documents.dropna(subset=self.groups)
             .groupBy(*self.groups)
             .agg(F.count("*").alias("review_count"))
-            .join(self.vocabulary, self.groups, "left_anti")
+            .join(self.models, self.groups, "left_anti")
         )
 
     def digest(self, limit: int = KEYWORDS_PER_GROUP) -> DataFrame:
         """One line per group, like ``slow (0.3812), login (0.3500)``; empty without keywords."""
-        entry = F.struct("keyword_rank", F.format_string("%s (%.4f)", "keyword", "score").alias("text"))
+        shown = F.format_string("%s (%.4f)", "keyword", "score").alias("shown")
+        in_order = F.sort_array(F.collect_list(F.struct("keyword_rank", shown)))["shown"]
         lines = (
             self.keywords(limit)
             .groupBy(*self.groups)
-            .agg(
-                F.array_join(F.sort_array(F.collect_list(entry))["text"], ", ").alias("digest"),
-                F.count("*").alias("keyword_count"),
-            )
+            .agg(F.array_join(in_order, ", ").alias("digest"), F.count("*").alias("keyword_count"))
         )
-        every_group = self.documents.select(*self.groups).distinct()
-        return every_group.join(lines, self.groups, "left").fillna({"digest": "", "keyword_count": 0})
+        return (
+            self.documents.select(*self.groups)
+            .distinct()
+            .join(lines, self.groups, "left")
+            .fillna({"digest": "", "keyword_count": 0})
+        )
+
+    def _carried(self) -> list[str]:
+        return [name for name in self.documents.columns if name != "tokens"]
+
+    def _ranked_weights(self) -> DataFrame:
+        weight = F.get("weights", F.col("place")).alias("weight")
+        cells = with_each(self.vectors(), "term_ranks", "term_rank")
+        return cells.select(*self._carried(), "group_size", "term_rank", weight)
+
+    def _named(self, ranked: DataFrame) -> DataFrame:
+        names = broadcast_if_small(self.models).select(*self.groups, F.inline("entries"))
+        return ranked.join(names, [*self.groups, "term_rank"])

@@ -16,7 +16,9 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(read_table(spark, data_dir, "raw_reviews"))
+    """The cleaned raw reviews, shared among all cores."""
+    raw = read_table(spark, data_dir, "raw_reviews")
+    return spread(clean(raw), source=raw)
 
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:

@@ -132,5 +132,5 @@ def retheme_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored reviews to one folder per month and bank, and return the manifest."""
+    """Export the stored reviews to one folder per bank and month, and return the manifest."""
     return run_export(*_stored(spark, data_dir), scratch_folder(spark, "export")).rows.drop("folder")

@@ -44,16 +44,20 @@ def detect_format(spark: SparkSession, location: str, made_by: str | None = None
     for file_format in READ_OPTIONS:
         if Location(spark, f"{location}/[^_.]*.{file_format}*").last_match():
             return file_format
-    if found := Location(spark, location).last_match():
-        for file_format in READ_OPTIONS:
-            if f".{file_format}" in found.rpartition("/")[2] and Location(spark, found).is_file():
-                return file_format
+    found = Location(spark, location).last_match() or ""
+    for file_format in READ_OPTIONS:
+        if f".{file_format}" in found.rpartition("/")[2] and _has_files(spark, found):
+            return file_format
     if Location(spark, f"{location}/*=*").last_match():
         return detect_format(spark, f"{location}/*=*", made_by)
     advice = f" Run the '{made_by}' stage first." if made_by else ""
     raise MissingInput(f"Missing input: no Parquet, JSON or CSV files at {location}.{advice}")
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    return Location(spark, Location(spark, f"{path}/[^_.]*").last_match() or path).is_file()
+
+
 def read_files(
     spark: SparkSession,
     location: str,
@@ -69,8 +73,13 @@ def read_files(
     files = reader(spark, file_format)
     if file_format == "json" and not optional:
         return files.schema(ddl(schema)).load(location)
-    rows = files.options(mergeSchema=bool(optional), primitivesAsString=True).load(location)
-    return conform(rows, schema, optional, location)
+    headers = files.option("mergeSchema", bool(optional)).load(location).columns
+    declared = {} if file_format == "csv" else schema
+    layout = {
+        header: declared.get(header) or declared.get(COLUMN_ALIASES.get(header), "string")
+        for header in headers
+    }
+    return conform(files.schema(ddl(layout)).load(location), schema, optional, location)
 
 
 def conform(rows: DataFrame, schema: Schema, optional: Collection[str], origin: str) -> DataFrame:

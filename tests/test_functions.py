@@ -100,6 +100,6 @@ def test_runs_are_measured(spark):
 
 def test_a_lookup_table_finds_every_key_and_no_other(spark):
     entries = {f"word{number}": number for number in range(100)}
-    table = arrays.to_shards(arrays.constant(entries, "map<string, int>"), 7)
+    table = arrays.to_shards(F.map_entries(arrays.constant(entries, "map<string, int>")), 7)
     expected = {**entries, "word": None, "": None, None: None}
     assert on_texts(spark, lambda key: arrays.look_up(table, 7, key), expected) == expected

@@ -95,7 +95,7 @@ def test_tfidf_matches_a_worked_example(corpus, lexicon):
 
 
 def test_the_vocabulary_is_cut_by_total_count_and_then_by_term(corpus, lexicon):
-    vocabulary = Tfidf.fit(corpus, lexicon, max_terms=2).vocabulary
+    vocabulary = Tfidf.fit(corpus, lexicon, max_terms=2).vocabulary()
     assert rows_of(vocabulary, "term_rank", "term", "review_count", "total_count", "group_size") == [
         (1, "slow", 3, 4, 5), (2, "login", 2, 2, 5),
     ]
