@@ -32,10 +32,18 @@ def mark_words(text: Column) -> Column:
 
 def neighbour_pairs(tokens: Column) -> Column:
     """Each token joined to the next by one space."""
-    pairs = F.transform(tokens, lambda token, at: F.concat(token, F.lit(" "), F.get(tokens, at + 1)))
+    pairs = F.transform(
+        tokens, lambda token, at: F.concat(token, F.lit(" "), F.get(tokens, at + 1))
+    )
     return F.slice(pairs, 1, F.greatest(F.size(tokens) - 1, F.lit(0)))
 
 
 def terms(tokens: Column) -> Column:
     """The tokens and their neighbouring pairs, repeats included."""
     return F.concat(tokens, neighbour_pairs(tokens))
+
+
+def less_one_letter(word: Column) -> Column:
+    """The word, and the word without each letter in turn. Words one slip apart share a variant."""
+    places = F.sequence(F.lit(1), F.length(word) + 1)
+    return F.array_distinct(F.transform(places, lambda at: F.overlay(word, F.lit(""), at, 1)))

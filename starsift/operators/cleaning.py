@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.cells import date_form, missing_to_null, parse_day, parse_number
 from starsift.functions.ratios import percentage, total
+from starsift.operators.joins import join_table
 from starsift.operators.ordering import best_per_key, lowest
-from starsift.operators.sizing import broadcast_if_small
 from starsift.sources.scratch import materialize
 
 # Two rows are copies if these are identical; case and white space matter, null banks are equal.
@@ -64,19 +64,17 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     reason = F.when(F.col("review").isNull(), "no_review").otherwise("no_rating")
     incomplete = cells.where(~is_complete()).select("ingest_seq", "bank", reason.alias("reason"))
 
-    complete = cells.where(is_complete())
+    # The empty string is a missing mark, so as a join key it can stand for a null bank.
+    complete = cells.where(is_complete()).withColumn("owner", F.coalesce("bank", F.lit("")))
     repeated = materialize(
-        complete.groupBy(F.col("review").alias("kept_review"), F.col("bank").alias("kept_bank"))
+        complete.groupBy("review", "owner")
         .agg(F.min("ingest_seq").alias("kept_seq"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    is_later_copy = (
-        (F.col("review") == F.col("kept_review"))
-        & F.col("bank").eqNullSafe(F.col("kept_bank"))
-        & (F.col("ingest_seq") > F.col("kept_seq"))
-    )
-    repeats = complete.join(broadcast_if_small(repeated), is_later_copy).select(
-        "ingest_seq", "bank", F.lit("duplicate").alias("reason"), "kept_seq"
+    repeats = (
+        join_table(complete, repeated, ["review", "owner"])
+        .where(F.col("ingest_seq") > F.col("kept_seq"))
+        .select("ingest_seq", "bank", F.lit("duplicate").alias("reason"), "kept_seq")
     )
     return repeats.unionByName(incomplete, allowMissingColumns=True)
 

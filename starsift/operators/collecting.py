@@ -5,8 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.joins import join_table
 from starsift.operators.ordering import number_rows
-from starsift.operators.sizing import broadcast_if_small
 from starsift.schemas import COLLECTED_REVIEWS, DEFAULT_SOURCE
 from starsift.sources.scratch import materialize
 
@@ -35,12 +35,12 @@ def preferred_region(
 def keep_preferred_region(records: DataFrame, regions: Sequence[str] = REGIONS) -> DataFrame:
     """Of records that are in scope, each app's from the first of ``regions`` that has any."""
     chosen = materialize(preferred_region(records, ["app_id"], regions))
-    return records.join(broadcast_if_small(chosen), ["app_id", "country"], "left_semi")
+    return join_table(records, chosen, ["app_id", "country"], "left_semi")
 
 
 def tag_bank(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Give each record the bank of its app, once per bank; unregistered apps drop out."""
-    return records.join(broadcast_if_small(registry), "app_id")
+    return join_table(records, registry, "app_id")
 
 
 def as_reviews(records: DataFrame) -> DataFrame:

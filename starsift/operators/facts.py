@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.ratios import total
+from starsift.operators.joins import join_table
 from starsift.operators.ordering import best_per_key, lowest, number_rows
-from starsift.operators.sizing import broadcast_if_small
 from starsift.schemas import DEFAULT_SOURCE, STAGED_REVIEWS, STORED_REVIEWS
 
 # Columns that a delivery may lack, with the value that all its rows then get.
@@ -68,7 +68,7 @@ def coerce(delivery: DataFrame) -> DataFrame:
 def resolve_banks(staged: DataFrame, banks: DataFrame) -> DataFrame:
     """Add the ``bank_id`` of the bank with exactly the row's name, or null."""
     keys = banks.select(F.col("bank_name").alias("bank"), "bank_id")
-    return staged.join(broadcast_if_small(keys), "bank", "left")
+    return join_table(staged, keys, "bank", "left")
 
 
 def check(staged: DataFrame, banks: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def unmatched(staged: DataFrame, banks: DataFrame) -> DataFrame:
     """The rows that a load skips because their bank is null or unknown."""
     reason = F.when(F.col("bank").isNull(), "no_bank").otherwise("unknown_bank")
     names = banks.select(F.col("bank_name").alias("bank"))
-    return staged.join(broadcast_if_small(names), "bank", "left_anti").select(
+    return join_table(staged, names, "bank", "left_anti").select(
         "batch_id", "review_id", "bank", "review", reason.alias("reason")
     )
 
@@ -130,10 +130,8 @@ def accept(checked: DataFrame, audit: DataFrame) -> DataFrame:
 
     They have no ``review_id`` yet; ``batch_id`` and ``row_no`` give their order.
     """
-    loaded = audit.where(F.col("outcome") == "loaded").select("batch_id")
-    rows = checked.where(F.col("bank_id").isNotNull()).join(
-        broadcast_if_small(loaded), "batch_id", "left_semi"
-    )
+    refused = audit.where(F.col("outcome") == "refused").select("batch_id")
+    rows = join_table(checked.dropna(subset=["bank_id"]), refused, "batch_id", "left_anti")
     values = {name: kind for name, kind in STORED_REVIEWS.items() if name != "review_id"}
     return coerce(rows).select(
         "batch_id",
@@ -155,10 +153,10 @@ def latest_offers(accepted: DataFrame) -> DataFrame:
 def apply_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
     """Every stored review: 'updated' with the values of its match in ``offers``, or else 'kept'."""
     values = [name for name in STORED_REVIEWS if name not in ("review_id", *MATCH_KEY)]
-    offered = broadcast_if_small(offers).select(*MATCH_KEY, F.struct(*values).alias("offer"))
+    offered = offers.select(*MATCH_KEY, F.struct(*values).alias("offer"))
     matched = F.col("offer").isNotNull()
     return (
-        stored.join(offered, MATCH_KEY, "left")
+        join_table(stored, offered, MATCH_KEY, "left")
         .withColumns(
             {name: F.when(matched, F.col("offer")[name]).otherwise(F.col(name)) for name in values}
         )

@@ -1,29 +1,18 @@
-"""Word lists at work: base forms, stop words and polarity.
+"""A lexicon at work: base forms, stop words and polarity."""
 
-A lexicon of ordinary size becomes a constant of the plan, so each text is handled within its row,
-in the JVM and without a shuffle. A larger one is joined word by word, with the same results.
-"""
-
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import constant, look_up
 from starsift.functions.text import letter_words, words
-from starsift.operators.sizing import broadcast_if_small
-from starsift.sources.scratch import materialize
+from starsift.operators.word_lists import MAX_INLINE_WORDS, Replacement, replace_words
 
-MAX_INLINE_WORDS = 50_000
 MIN_TERM_LENGTH = 2
 
 # Stands in for a word that is to go, as it already does for those that aren't all letters.
 _DROP = ""
 
-# Given a word and its value in a word list (null if unlisted), what to put in the word's place.
-Replacement = Callable[[Column, Column], Column]
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -77,33 +66,4 @@ class Lexicon:
     def _replace_words(
         self, rows: DataFrame, row_words: Column, listing: DataFrame, replacement: Replacement
     ) -> DataFrame:
-        limit = self.max_inline_words
-        entries = listing.select(F.hash("word"), "word", "value").limit(limit + 1).collect()
-        if len(entries) > limit:
-            return _replace_by_join(rows, row_words, listing, replacement)
-        shards = [{} for _ in range(len(entries) + 1)]
-        for word_hash, word, value in entries:
-            shards[word_hash % len(shards)][word] = value
-        table = constant(shards, f"array<map<string, {dict(listing.dtypes)['value']}>>")
-        replaced = F.transform(
-            row_words, lambda word: replacement(word, look_up(table, len(shards), word))
-        )
-        return rows.withColumn("_replaced", replaced)
-
-
-def _replace_by_join(
-    rows: DataFrame, row_words: Column, listing: DataFrame, replacement: Replacement
-) -> DataFrame:
-    keyed = materialize(
-        rows.withColumns({"_words": row_words, "_row": F.monotonically_increasing_id()})
-    )
-    placed = F.struct("place", replacement(F.col("word"), F.col("value")).alias("result"))
-    in_order = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), placed)))
-    replaced = (
-        keyed.where(F.col("_words").isNotNull())
-        .select("_row", F.posexplode_outer("_words").alias("place", "word"))
-        .join(broadcast_if_small(materialize(listing)), "word", "left")
-        .groupBy("_row")
-        .agg(in_order["result"].alias("_replaced"))
-    )
-    return keyed.join(replaced, "_row", "left")
+        return replace_words(rows, row_words, listing, replacement, self.max_inline_words)

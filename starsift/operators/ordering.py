@@ -49,7 +49,7 @@ def best_per_key(
     """One row per key: the one with the ``highest`` values, nulls counting lowest.
 
     Null keys are equal. ``aggregates`` add or replace columns with figures over all of a key's
-    rows. As an aggregation, this reduces a much-repeated key to one row per task before the shuffle.
+    rows. As an aggregation, this reduces a hot key to one row per task before the shuffle.
     """
     carried = [name for name in rows.columns if name not in keys and name not in aggregates]
     best = F.max_by(F.struct(*carried), F.struct(*highest)).alias("_best")

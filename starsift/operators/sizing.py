@@ -1,9 +1,7 @@
 """Choices that depend on how large a stored table is."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 10 * 2**20
 _MIN_BYTES_PER_CORE = 2 * 2**20
 
 
@@ -12,15 +10,6 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Broadcast a stored table if its files are small.
-
-    A larger one is joined by a shuffle, in which adaptive execution splits hot keys. Derived tables
-    are materialized first, so that their size is measured and not estimated.
-    """
-    return F.broadcast(table) if stored_bytes(table) <= MAX_BROADCAST_BYTES else table
-
-
 def cores(table: DataFrame) -> int:
     """How many tasks the table's session can run at once."""
     return table.sparkSession.sparkContext.defaultParallelism

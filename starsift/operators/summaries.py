@@ -60,7 +60,7 @@ def label_counts(analyzed: DataFrame) -> DataFrame:
 
     This one pass serves :func:`coverage`, :func:`sentiment_matrix` and :func:`theme_matrix`.
     """
-    keys = [key for key in ("bank", "sentiment_label", "identified_theme") if key in analyzed.columns]
+    keys = sorted({"bank", "sentiment_label", "identified_theme"}.intersection(analyzed.columns))
     return analyzed.groupBy(*keys).agg(F.count("*").alias("review_count"))
 
 

@@ -22,6 +22,15 @@ def tokenize(rows: DataFrame, tokenizer: Tokenizer, text: str, *kept: str) -> Da
     return tokenizer.with_tokens(rows.select(*kept, text), F.col(text)).select(*kept, "tokens")
 
 
+def normalized(lemmatized: DataFrame, key: str = "ingest_seq") -> DataFrame:
+    """Each row's ``lemmas`` as one text, with their number."""
+    return lemmatized.select(
+        key,
+        F.array_join("lemmas", " ").alias("normalized_text"),
+        F.size("lemmas").cast("bigint").alias("word_count"),
+    )
+
+
 def with_each(rows: DataFrame, array: str, name: str) -> DataFrame:
     """One row per element of column ``array``, which is added as ``name`` with its ``place``."""
     # For a plain explode, Spark adds an emptiness filter that computes the array twice more.

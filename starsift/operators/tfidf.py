@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import look_up, run_ends, run_length, to_shards, unit_length
 from starsift.functions.text import terms
+from starsift.operators.joins import join_table
 from starsift.operators.ordering import top_per_group
-from starsift.operators.sizing import broadcast_if_small
 from starsift.operators.terms import Tokenizer, counts_per_group, tokenize, with_each
 from starsift.sources.scratch import materialize
 
@@ -109,9 +109,9 @@ class Tfidf:
         weights = F.transform(
             "term_ranks", lambda rank, run: run_length(ends, run) * F.get("idfs", rank - 1)
         )
-        models = broadcast_if_small(self.models).withColumn("idfs", F.col("entries.idf"))
+        models = self.models.withColumn("idfs", F.col("entries.idf"))
         return (
-            self.documents.join(models, self.groups)
+            join_table(self.documents, models, self.groups)
             .withColumn("found", F.sort_array(F.array_remove(ranks, 0)))
             .withColumn("ends", run_ends(F.col("found")))
             .withColumn("term_ranks", F.transform(ends, lambda end: F.get("found", end - 1)))
@@ -178,5 +178,5 @@ class Tfidf:
         return cells.select(*self._carried(), "group_size", "term_rank", weight)
 
     def _named(self, ranked: DataFrame) -> DataFrame:
-        names = broadcast_if_small(self.models).select(*self.groups, F.inline("entries"))
-        return ranked.join(names, [*self.groups, "term_rank"])
+        names = self.vocabulary().select(*self.groups, "term_rank", "term")
+        return join_table(ranked, names, [*self.groups, "term_rank"])

@@ -52,7 +52,7 @@ def with_theme(
     name: str = "identified_theme",
     themes: Themes = STANDARD_THEMES,
 ) -> DataFrame:
-    """Add the first theme with a keyword in the text; the general theme if none has, or for null."""
+    """Add the first theme with a keyword in the text; else, also for null, the general one."""
     lowered = F.col("_lowered")
     matches = (F.when(mentions_any(lowered, keywords), theme) for theme, keywords in themes.items())
     return (

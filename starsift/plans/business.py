@@ -34,6 +34,11 @@ def release_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.by_release(read_table(spark, data_dir, "store_feed"))
 
 
+def rating_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each app's customers edit a review, and whether they give more stars or fewer."""
+    return ratings.revisions(read_table(spark, data_dir, "store_feed"))
+
+
 def pain_points_and_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank's three themes with the most complaints, and three with the most praise."""
     return voices.leading_themes(read_table(spark, data_dir, "stored_reviews"))
@@ -60,6 +65,11 @@ def theme_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return theme_audit.keyword_hits(read_texts(spark, data_dir, "stored_reviews"))
 
 
+def theme_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the keyword rules reproduce each stored theme, as precision and recall."""
+    return theme_audit.against_stored(read_texts(spark, data_dir, "stored_reviews"))
+
+
 def theme_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a bank's reviews touch two themes at once, which first-match tagging hides."""
     return theme_audit.overlap(read_texts(spark, data_dir, "stored_reviews"))

@@ -1,6 +1,6 @@
 """The results of :mod:`starsift.plans.business` in DuckDB SQL."""
 
-from starsift.plans.shared_sql import THEME_KEYWORDS, scored
+from starsift.plans.shared_sql import THEME_KEYWORDS, scored, theme_of
 
 BANK_SCORECARD = """
 WITH complaints AS (
@@ -81,6 +81,18 @@ GROUP BY app_id, app_version
 WINDOW releases AS (
     PARTITION BY app_id ORDER BY string_split(app_version, '.')::INTEGER[], app_version)"""
 
+RATING_REVISIONS = """
+WITH histories AS (
+    SELECT app_id, min(posted_at) < max(posted_at) AS edited,
+        list(score ORDER BY posted_at, feed_seq) AS stars
+    FROM store_feed WHERE score BETWEEN 1 AND 5 AND posted_at IS NOT NULL
+    GROUP BY app_id, review_key)
+SELECT app_id, count(*) AS review_count, count(*) FILTER (edited) AS edited_count,
+    count(*) FILTER (edited AND stars[-1] > stars[1]) AS raised_count,
+    count(*) FILTER (edited AND stars[-1] < stars[1]) AS lowered_count,
+    avg(stars[-1] - stars[1]) FILTER (edited) AS avg_change
+FROM histories GROUP BY app_id"""
+
 PAIN_POINTS_AND_DRIVERS = """
 SELECT bank_id, CASE sentiment_label WHEN 'NEGATIVE' THEN 'pain_point' ELSE 'driver' END AS kind,
     row_number() OVER (of_kind ORDER BY count(*) DESC, identified_theme) AS theme_rank,
@@ -153,6 +165,18 @@ SELECT keyword, theme, count(review_id) AS hit_count, count(*) FILTER (whole) AS
     count(*) FILTER (overruled) AS overruled_count, count(*) FILTER (sole) AS sole_count
 FROM rules LEFT JOIN judged USING (keyword) GROUP BY ALL"""
 
+THEME_RULE_ACCURACY = f"""
+WITH tagged AS (
+    SELECT identified_theme AS by_model, {theme_of('review_text')} AS by_rule
+    FROM stored_reviews WHERE identified_theme IS NOT NULL),
+themes AS (SELECT by_model AS theme FROM tagged UNION SELECT by_rule FROM tagged)
+SELECT theme, count(*) FILTER (by_model = theme) AS stored_count,
+    count(*) FILTER (by_rule = theme) AS rule_count,
+    count(*) FILTER (by_model = by_rule) AS both_count,
+    both_count / nullif(rule_count, 0) AS rule_precision,
+    both_count / nullif(stored_count, 0) AS rule_recall
+FROM themes JOIN tagged ON theme IN (by_model, by_rule) GROUP BY theme"""
+
 THEME_OVERLAP = f"""
 WITH {_HITS},
 pairs AS (

@@ -29,7 +29,8 @@ records AS (
         {_text('id')} AS review_key, {_text('content')} AS content,
         CASE WHEN json_type(item, '$.score') IN ('BIGINT', 'UBIGINT')
             THEN TRY_CAST(item ->> '$.score' AS INTEGER) END AS score,
-        CASE WHEN regexp_full_match({_text('at')}, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){{2}}')
+        CASE WHEN regexp_full_match({_text('at')},
+                '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){{2}}')
             AND NOT starts_with(item ->> '$.at', '0000')
             THEN TRY_CAST(item ->> '$.at' AS TIMESTAMP) END AS posted_at
     FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS record_no
@@ -47,6 +48,17 @@ SELECT bank, page_id, record_no, crawl_id, country, content AS review, score AS
     'Google Play' AS source
 FROM records JOIN chosen USING (crawl_id, app_id, country) JOIN app_registry USING (app_id)"""
 
+CRAWL_HEALTH = f"""
+WITH {_PAGE_TABLES},
+crawls AS (
+    SELECT crawl_id, app_id, country, count(*) AS fetched, count(*) FILTER (NOT good) AS bad,
+        coalesce(sum(len(items)) FILTER (good), 0) AS held
+    FROM judged GROUP BY crawl_id, app_id, country)
+SELECT app_id, country, count(*) AS crawl_count, count(*) FILTER (bad > 0) AS failed_crawls,
+    count(*) FILTER (bad = 0 AND held = 0) AS empty_crawls, sum(fetched)::BIGINT AS page_count,
+    sum(bad)::BIGINT AS bad_pages, coalesce(sum(held) FILTER (bad > 0), 0)::BIGINT AS lost_records
+FROM crawls GROUP BY app_id, country"""
+
 REGION_FALLBACK = """
 SELECT bank, app_id, et_rows, us_rows,
     CASE WHEN et_rows > 0 THEN 'et' WHEN us_rows > 0 THEN 'us' END AS chosen_country,

@@ -57,7 +57,8 @@ SELECT corpus AS bank, term, term_rank, review_count, total_count, idf FROM voca
 
 TFIDF_WEIGHTS = f"{_BY_BANK} SELECT id AS ingest_seq, term, corpus AS bank, weight FROM weights"
 
-TERM_SCORES = f"{_BY_BANK} SELECT corpus AS bank, term, size AS bank_size, mean AS score FROM scores"
+TERM_SCORES = f"""{_BY_BANK}
+SELECT corpus AS bank, term, size AS bank_size, mean AS score FROM scores"""
 
 TOP_KEYWORDS = f"""{_BY_BANK}
 SELECT corpus AS bank, keyword_rank, keyword, score FROM keywords WHERE keyword_rank <= 8"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import ChangeRejected
+from starsift.insights.upkeep import likely_banks
 from starsift.jobs import load, maintain
 from starsift.jobs.export import run_export
 from starsift.operators import dimension, facts, summaries
@@ -75,6 +76,12 @@ def unmatched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.unmatched(staged, read_table(spark, data_dir, "banks"))
 
 
+def bank_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each bank name that loads skip, its rows and the known bank that was probably meant."""
+    staged = read_table(spark, data_dir, "staged_reviews")
+    return likely_banks(staged, read_table(spark, data_dir, "banks"))
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each constraint of the review table, the analysed rows and batches that break it."""
     return facts.violations(_checked(spark, data_dir))
@@ -133,4 +140,5 @@ def retheme_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored reviews to one folder per bank and month, and return the manifest."""
-    return run_export(*_stored(spark, data_dir), scratch_folder(spark, "export")).rows.drop("folder")
+    export = run_export(*_stored(spark, data_dir), scratch_folder(spark, "export"))
+    return export.rows.drop("folder")

@@ -41,6 +41,19 @@ SELECT batch_id, review_id, bank, review,
     CASE WHEN bank IS NULL THEN 'no_bank' ELSE 'unknown_bank' END AS reason
 FROM ({CHECKED}) WHERE bank_id IS NULL"""
 
+BANK_NAME_REPAIRS = rf"""
+WITH unknown AS (
+    SELECT bank, count(*) AS skipped_rows, regexp_replace(lower(bank), '[^\pL\pN]', '', 'g') AS a
+    FROM ({UNMATCHED_REVIEWS}) WHERE bank IS NOT NULL GROUP BY bank),
+known AS (SELECT *, regexp_replace(lower(bank_name), '[^\pL\pN]', '', 'g') AS b FROM banks),
+near AS (
+    SELECT DISTINCT bank, bank_id, bank_name, (a <> b)::INTEGER AS edits
+    FROM unknown, known, range(length(a) + 1) AS places(i)
+    WHERE length(a) BETWEEN 2 AND 101 AND a[:i] = b[:i]
+        AND (a[i + 2:] IN (b[i + 1:], b[i + 2:]) OR a[i + 1:] = b[i + 2:]))
+SELECT bank, skipped_rows, bank_id, bank_name, edits FROM unknown LEFT JOIN near USING (bank)
+QUALIFY row_number() OVER (PARTITION BY bank ORDER BY edits, bank_name, bank_id) = 1"""
+
 CONSTRAINT_VIOLATIONS = f"""
 SELECT rule_name, count(batch_id) AS violations, count(DISTINCT batch_id) AS batch_count
 FROM (

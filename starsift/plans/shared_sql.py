@@ -22,7 +22,8 @@ def unmarked(cell: str) -> str:
 
 def half_up(numerator: str, denominator: str, places: int) -> str:
     scale = 10**places
-    return f"(({2 * scale} * {numerator} + {denominator}) // (2 * nullif({denominator}, 0))) / {scale}"
+    doubled = f"{2 * scale} * {numerator} + {denominator}"
+    return f"(({doubled}) // (2 * nullif({denominator}, 0))) / {scale}"
 
 
 def theme_of(text: str) -> str:
@@ -83,7 +84,8 @@ FROM (
             WHEN regexp_full_match(written, '\d\d/\d\d/\d{{4}}') THEN 'slash'
             WHEN regexp_full_match(written, '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d'
                 || '(\.\d+)?(Z|[+-]\d\d:\d\d)?') THEN 'timestamp' END AS form,
-        TRY_CAST(CASE WHEN form = 'slash' THEN written[7:] || '-' || written[:2] || '-' || written[4:5]
+        TRY_CAST(CASE
+            WHEN form = 'slash' THEN written[7:] || '-' || written[:2] || '-' || written[4:5]
             WHEN form IS NOT NULL THEN written[:10] END AS DATE) AS day
     FROM raw_reviews)"""
 

@@ -1,8 +1,10 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,9 +18,11 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def last_match(self) -> str | None:
-        """Take the path as a glob and return the match that sorts last, if there is one."""
-        matches = self._files.globStatus(self._path)
+    def last_match(self, within: str = "") -> str | None:
+        """The match that sorts last, of this path as a glob or of a glob ``within`` it."""
+        if within and self.is_file():
+            return None
+        matches = self._files.globStatus(self._path.suffix(f"/{within}") if within else self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
     def read_text(self) -> str:
@@ -32,9 +36,22 @@ class Location:
             stream.write(text.encode())
         return not self._files.exists(self._path) and self._files.rename(draft, self._path)
 
-    def create_temporary_child(self, prefix: str) -> str:
-        """Make a new, uniquely named folder in this one, which goes when the application ends."""
-        child = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(child)
+    def child_until_exit(self, prefix: str) -> str:
+        """Make a new folder in this one, which is removed when the application ends."""
+        child = self._create_child(prefix)
         self._files.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Make a new folder in this one, which is removed when the block ends."""
+        child = self._create_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
+    def _create_child(self, prefix: str) -> JavaObject:
+        child = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        return child

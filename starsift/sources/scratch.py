@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +18,27 @@ from starsift.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. It lasts as long as the application or the current scope."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove a block's intermediate tables when it ends, as long-lived applications must.
+
+    DataFrames that were built in the block cannot be read afterwards, unless they were published.
+    """
+    with Location(spark, _application_folder(spark)).temporary_child("scope") as folder:
+        entered = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(entered)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -53,6 +70,8 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _session_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Location(spark, shared_folder).create_temporary_child("starsift")
+def _application_folder(spark: SparkSession) -> str:
+    shared, application = _shared_folder(spark), spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = Location(spark, shared).child_until_exit("starsift")
+    return _application_folders[application]

@@ -40,7 +40,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        latest = Location(spark, f"{self.location}/_versions/*.json").last_match()
+        latest = Location(spark, self.location).last_match("_versions/*.json")
         manifest = json.loads(Location(spark, latest).read_text()) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.notes: dict[str, Any] = manifest.get("notes", {})

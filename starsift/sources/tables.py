@@ -41,23 +41,21 @@ def detect_format(spark: SparkSession, location: str, made_by: str | None = None
 
     ``made_by`` names the stage to run first if nothing is there.
     """
+    place = Location(spark, location)
     for file_format in READ_OPTIONS:
-        if Location(spark, f"{location}/[^_.]*.{file_format}*").last_match():
+        if place.last_match(f"[^_.]*.{file_format}*"):
             return file_format
-    found = Location(spark, location).last_match() or ""
-    for file_format in READ_OPTIONS:
-        if f".{file_format}" in found.rpartition("/")[2] and _has_files(spark, found):
-            return file_format
-    if Location(spark, f"{location}/*=*").last_match():
+    if place.last_match("*=*"):
         return detect_format(spark, f"{location}/*=*", made_by)
+    found = place.last_match()
+    if found and Location(spark, place.last_match("[^_.]*") or found).is_file():
+        for file_format in READ_OPTIONS:
+            if f".{file_format}" in found.rpartition("/")[2]:
+                return file_format
     advice = f" Run the '{made_by}' stage first." if made_by else ""
     raise MissingInput(f"Missing input: no Parquet, JSON or CSV files at {location}.{advice}")
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    return Location(spark, Location(spark, f"{path}/[^_.]*").last_match() or path).is_file()
-
-
 def read_files(
     spark: SparkSession,
     location: str,

@@ -1,5 +1,6 @@
 """What all streaming jobs share: the file source, exactly-once commits and running tables."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from starsift.errors import StarsiftError
 from starsift.schemas import Schema, ddl
 from starsift.sources.filesystem import Location
 from starsift.sources.formats import READ_OPTIONS
+from starsift.sources.scratch import scratch_scope
 from starsift.sources.snapshots import Snapshot
 from starsift.sources.tables import detect_format
 
@@ -26,11 +28,14 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
-def stream_files(spark: SparkSession, landing: str, schema: Schema, max_files: int) -> DataFrame:
+def stream_files(
+    spark: SparkSession, landing: str, schema: Schema, max_files: int, file_format: str | None
+) -> DataFrame:
     """The files in a folder, or a single file, as a stream. No file is skipped for its age."""
-    file_format = detect_format(spark, landing)
+    file_format = file_format or detect_format(spark, landing)
     if Location(spark, landing).is_file():
         # The file source takes a folder or a pattern, so one file becomes a pattern for itself.
         folder, slash, name = landing.rpartition("/")
@@ -98,10 +103,17 @@ class StreamJob(ABC):
         return Snapshot(self.spark, self.location)
 
     def start(
-        self, landing: str, every: str | None = None, max_files: int = MAX_FILES_PER_BATCH
+        self,
+        landing: str,
+        every: str | None = None,
+        max_files: int = MAX_FILES_PER_BATCH,
+        file_format: str | None = None,
     ) -> StreamingQuery:
-        """Look for new files at intervals such as '1 minute', or only until caught up."""
-        arriving = stream_files(self.spark, landing, self.input_schema, max_files)
+        """Look for new files at intervals such as '1 minute', or only until caught up.
+
+        ``file_format`` is needed only while no file has landed that would show it.
+        """
+        arriving = stream_files(self.spark, landing, self.input_schema, max_files, file_format)
         writer = (
             self.prepare(arriving)
             .writeStream.outputMode(self.output_mode)
@@ -109,7 +121,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._commit)
         )
-        with _state_on_disk(self.spark):
+        with _starting, _state_on_disk(self.spark):
             return writer.start()
 
     def catch_up(self, landing: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -127,7 +139,8 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
             return
         output.notes["micro_batch"] = batch_no
-        self.apply(output, batch)
+        with scratch_scope(self.spark):
+            self.apply(output, batch)
         output.publish()
 
 

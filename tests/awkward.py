@@ -91,7 +91,9 @@ def tables() -> dict[str, list]:
         "stored_reviews": _stored_reviews(dice),
         "app_registry": [
             (3, _NAMES[0], "app.home"), (1, _NAMES[1], "app.away"), (8, _NAMES[2], "app.home"),
-            (2, "Unlisted", "app.away"), (4, _NAMES[3], "app.abroad"), (5, "Quiet Bank", "app.none"),
+            (2, "Unlisted", "app.away"),
+            (4, _NAMES[3], "app.abroad"),
+            (5, "Quiet Bank", "app.none"),
         ],
         "banks": BANKS,
         "bank_changes": [
@@ -125,7 +127,9 @@ def _store_feed(dice: random.Random) -> list[tuple]:
     rows = []
     for feed_seq in range(-6, 800, 2):
         app, country, language = dice.choice(markets)
-        posted = dice.choice(days) + timedelta(hours=dice.randrange(9), microseconds=dice.randrange(2))
+        posted = dice.choice(days) + timedelta(
+            hours=dice.randrange(9), microseconds=dice.randrange(2)
+        )
         fetched = posted + timedelta(hours=dice.choice([-1, 2, 24, 25, 9000]))
         score = dice.choice([None, 1, 1, 1, 2, 2, 2, 5, 0 if app == "app.stray" else 3])
         rows.append((
@@ -174,7 +178,7 @@ def _staged_reviews(dice: random.Random) -> list[dict]:
             "review": dice.choice(TEXTS[1:]) + dice.choice(["", "", " again"]),
             "rating": dice.choice([1.0, 1.5, 3.0, 5.0, 5.999]),
             "review_date": dice.choice([None, date(2024, 3, 10), date(1999, 12, 31)]),
-            "bank": dice.choice([*_NAMES * 2, None, "north bank"]),
+            "bank": dice.choice([*_NAMES * 4, None, "north bank", "Credit du Sud-Est SA", "0070"]),
             "source": dice.choice([None, "Appmarket", "s" * 50, ""]),
             "sentiment_label": dice.choice([None, "POSITIVE", "NEGATIVE", "positive", "😡" * 20]),
             "sentiment_score": dice.choice([None, NAN, 0.5, 0.99995, 0.12345, -9.99994, 9.99994]),

@@ -63,7 +63,9 @@ def test_ratios_round_once_and_half_up(spark, pairs):
 def test_ratios_of_nothing_are_null_and_negative_halves_round_away_from_zero(spark):
     ratio = ratios.rounded_ratio(F.col("top"), F.col("bottom"), 2)
     pairs = [(0, 0), (None, 0), (-201, 200)]
-    assert evaluate(spark, ratio, {"top": "bigint", "bottom": "bigint"}, pairs) == [None, None, -1.01]
+    assert evaluate(spark, ratio, {"top": "bigint", "bottom": "bigint"}, pairs) == [
+        None, None, -1.01
+    ]
 
 
 def test_fractions_that_doubles_confuse_keep_their_order(spark):
@@ -71,7 +73,9 @@ def test_fractions_that_doubles_confuse_keep_their_order(spark):
     pairs = [(big, big - 1), (big - 1, big - 2), (1, 3), (big // 4, 3 * big // 4)]
     assert big / (big - 1) == (big - 1) / (big - 2)
     key = ratios.fraction_order(F.col("top"), F.col("bottom"))
-    smaller, larger, third, same = evaluate(spark, key, {"top": "bigint", "bottom": "bigint"}, pairs)
+    smaller, larger, third, same = evaluate(
+        spark, key, {"top": "bigint", "bottom": "bigint"}, pairs
+    )
     assert smaller < larger and third == same
 
 

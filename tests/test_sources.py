@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from starsift.errors import ConcurrentChange, MissingInput, StarsiftError, UnusableInput
 from starsift.functions.cells import MISSING_MARKS
 from starsift.schemas import RAW_REVIEWS, STORE_FEED
-from starsift.sources.scratch import materialize, scratch_folder
+from starsift.session import run_together
+from starsift.sources.scratch import materialize, scratch_folder, scratch_scope
 from starsift.sources.snapshots import Snapshot
 from starsift.sources.stages import draft_stage, read_stage, write_stage
 from starsift.sources.tables import read_files
@@ -62,7 +63,9 @@ def test_missing_and_unfinished_inputs_name_the_stage_to_run(spark, tmp_path):
 def test_plain_csv_files_are_matched_by_header_and_numbered_in_file_order(spark, tmp_path):
     header = "bank,review,rating,date,source\r\n"
     (tmp_path / "b.csv").write_text(header + "South,third,1,,Web\r\n" * 2)
-    (tmp_path / "a.csv").write_text(header + 'North,"z\nz",4.0,2024-03-05,Web\r\nNA,None,5,,Web\r\n')
+    (tmp_path / "a.csv").write_text(
+        header + 'North,"z\nz",4.0,2024-03-05,Web\r\nNA,None,5,,Web\r\n'
+    )
     assert rows_of(read_stage(spark, str(tmp_path), RAW_REVIEWS)) == [
         (1, "z\nz", "4.0", "2024-03-05", "North", "Web"),
         (2, None, "5", None, None, "Web"),
@@ -115,6 +118,17 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert files and all(urlparse(shared).path in file for file in files)
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def file_of(rows):
+        return Path(urlparse(materialize(rows).inputFiles()[0]).path)
+
+    before = file_of(spark.range(1))
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: file_of(spark.range(1)))
+        assert inside.exists()
+    assert before.exists() and not inside.exists() and file_of(spark.range(1)).exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StarsiftError, match="Set spark.checkpoint.dir"):

@@ -29,7 +29,9 @@ def test_lemmas_keep_order_and_are_looked_up_once(spark, lexicon):
     assert rows_of(lexicon.with_lemmas(reviews, F.col("review")), "id", "lemmas") == [
         (0, ["transfer", "crash", "time"]), (1, ["the", "be", "good", "you", "i"]), (2, []),
     ]
-    assert rows_of(lexicon.with_tokens(reviews, F.col("review")), "id", "tokens")[1] == (1, ["good", "you"])
+    assert rows_of(lexicon.with_tokens(reviews, F.col("review")), "id", "tokens")[1] == (
+        1, ["good", "you"]
+    )
 
 
 @pytest.mark.parametrize("method", ["with_lemmas", "with_tokens", "with_polarity"])
@@ -96,7 +98,8 @@ def test_tfidf_matches_a_worked_example(corpus, lexicon):
 
 def test_the_vocabulary_is_cut_by_total_count_and_then_by_term(corpus, lexicon):
     vocabulary = Tfidf.fit(corpus, lexicon, max_terms=2).vocabulary()
-    assert rows_of(vocabulary, "term_rank", "term", "review_count", "total_count", "group_size") == [
+    columns = ["term_rank", "term", "review_count", "total_count", "group_size"]
+    assert rows_of(vocabulary, *columns) == [
         (1, "slow", 3, 4, 5), (2, "login", 2, 2, 5),
     ]
 

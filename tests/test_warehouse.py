@@ -24,7 +24,9 @@ STORED = [
 @pytest.fixture
 def warehouse(spark, tmp_path):
     location = str(tmp_path / "warehouse")
-    Warehouse.create(location, frame(spark, BANKS, KNOWN_BANKS), frame(spark, STORED_REVIEWS, STORED))
+    Warehouse.create(
+        location, frame(spark, BANKS, KNOWN_BANKS), frame(spark, STORED_REVIEWS, STORED)
+    )
     return location
 
 
@@ -46,13 +48,17 @@ def stored_ids(spark, warehouse):
 
 def test_a_load_replaces_the_reviews_with_the_valid_batches(spark, warehouse, banks, mixed_batches):
     once = run_load(spark, mixed_batches, banks, warehouse)
-    assert rows_of(once.rows, "review_id", "review_text", "rating") == [(1, "old", 2), (2, "new", 3)]
+    assert rows_of(once.rows, "review_id", "review_text", "rating") == [
+        (1, "old", 2), (2, "new", 3)
+    ]
     assert rows_of(once.reports["refused_batches"], "batch_id", "invalid_rows") == [(2, 1)]
     run_load(spark, mixed_batches, banks, warehouse)
     assert rows_of(Warehouse(spark, warehouse).reviews()) == rows_of(once.rows)
 
 
-def test_a_rejected_or_interrupted_load_keeps_the_old_tables(spark, warehouse, banks, mixed_batches):
+def test_a_rejected_or_interrupted_load_keeps_the_old_tables(
+    spark, warehouse, banks, mixed_batches
+):
     def interrupt():
         raise RunStopped
 
@@ -98,7 +104,9 @@ def test_an_upsert_that_fails_halfway_changes_nothing(spark, warehouse, mixed_ba
     monkeypatch.setattr(facts, "assign_ids", lose_the_cluster)
     with pytest.raises(OSError):
         run_upsert(spark, mixed_batches, warehouse)
-    assert rows_of(Warehouse(spark, warehouse).reviews(), "review_id", "rating") == [(4, 5), (7, 4), (9, 1)]
+    assert rows_of(Warehouse(spark, warehouse).reviews(), "review_id", "rating") == [
+        (4, 5), (7, 4), (9, 1)
+    ]
 
 
 def test_a_bank_leaves_only_together_with_its_reviews(spark, tmp_path, warehouse):
