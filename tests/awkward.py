@@ -80,9 +80,9 @@ _BAD_BODIES = [
 ]
 
 
-def tables() -> dict[str, list]:
-    """The rows of all standard tables, the same on every call."""
-    dice = random.Random(11)
+def tables(seed: int = 11) -> dict[str, list]:
+    """The rows of all standard tables, the same for the same seed."""
+    dice = random.Random(seed)
     return {
         "store_feed": _store_feed(dice),
         "feed_pages": _feed_pages(dice),

@@ -132,8 +132,9 @@ def sql_of(name: str) -> str | None:
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of SQL over a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        # Loaded as tables, since DuckDB trusts Parquet statistics that say nothing of NaNs.
+        for name in filter(sql.count, TABLES):
+            database.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
         result = database.sql(sql)
         kinds = [str(kind).lower() for kind in result.types]
         columns = [(name, _SQL_TYPES.get(kind, kind)) for name, kind in zip(result.columns, kinds)]
