@@ -49,24 +49,28 @@ def as_reviews(records: DataFrame) -> DataFrame:
     return renamed.withColumn("source", F.lit(DEFAULT_SOURCE))
 
 
+def in_ingest_order(tagged: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Number the rows in ``ingest_seq``, by registry position and then newest first.
+
+    Cleaning keeps the first copy of a text, which is thus the newest.
+    """
+    order = ["list_pos", F.desc_nulls_last("posted_at"), *tie_breakers]
+    return number_rows(tagged, order, "ingest_seq")
+
+
 def collect_feed(
     feed: DataFrame,
     registry: DataFrame,
     regions: Sequence[str] = REGIONS,
     language: str = LANGUAGE,
 ) -> DataFrame:
-    """Each registered bank's reviews from the first region that has any; regions never mix.
-
-    ``ingest_seq`` numbers the rows by registry position and then newest first, so that cleaning,
-    which keeps the first copy of a text, keeps the newest.
-    """
+    """Each registered bank's reviews from the first region that has any; regions never mix."""
     # The scan position tells identical rows apart, so that the sort can split a flood of them.
     records = in_scope(feed, regions, language).withColumn("copy", F.monotonically_increasing_id())
     tagged = tag_bank(keep_preferred_region(records, regions), registry).select(
         "list_pos", "posted_at", "feed_seq", "copy", "content", "score", "bank"
     )
-    order = ["list_pos", F.desc_nulls_last("posted_at"), "feed_seq", "copy"]
-    return as_reviews(number_rows(tagged, order, "ingest_seq")).select(*COLLECTED_REVIEWS)
+    return as_reviews(in_ingest_order(tagged, "feed_seq", "copy")).select(*COLLECTED_REVIEWS)
 
 
 def region_usage(

@@ -35,7 +35,11 @@ class Table:
 
 
 class Snapshot:
-    """The current version of an output. Changes stay private until :meth:`publish`."""
+    """The current version of an output. Changes stay private until :meth:`publish`.
+
+    Beside its ``tables`` a version has free-form ``notes``, and ``attachments``: the other folders
+    that it needs, such as a trained model's.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -44,6 +48,7 @@ class Snapshot:
         manifest = json.loads(Location(spark, latest).read_text()) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.notes: dict[str, Any] = manifest.get("notes", {})
+        self.attachments: list[str] = manifest.get("attachments", [])
         self.tables = {name: Table(**table) for name, table in manifest.get("tables", {}).items()}
 
     def paths(self, name: str) -> list[str]:
@@ -55,6 +60,14 @@ class Snapshot:
             for folder in self.tables[name].folders
         ]
 
+    def live_folders(self) -> list[str]:
+        """Every data folder that this version needs. All others have been replaced."""
+        folders = [path for name in self.tables for path in self.paths(name)]
+        folders += [f"{self.location}/{folder}" for folder in self.attachments]
+        if not folders:
+            raise MissingInput(f"No data has been published at {self.location}.")
+        return folders
+
     def read(self, name: str, newest: int | None = None) -> DataFrame:
         """A table's rows, or only those of its ``newest`` appends."""
         paths = self.paths(name)[-newest:] if newest else self.paths(name)
@@ -94,9 +107,13 @@ class Snapshot:
     def publish(self) -> None:
         """Make all changes visible together, unless another job has published in the meantime."""
         version = self.version + 1
-        tables = {name: asdict(table) for name, table in self.tables.items()}
-        manifest = json.dumps({"version": version, "notes": self.notes, "tables": tables}, indent=1)
+        manifest = {
+            "version": version,
+            "tables": {name: asdict(table) for name, table in self.tables.items()},
+            "attachments": self.attachments,
+            "notes": self.notes,
+        }
         target = Location(self.spark, f"{self.location}/_versions/{version:010d}.json")
-        if not target.create_text(manifest):
+        if not target.create_text(json.dumps(manifest, indent=1)):
             raise ConcurrentChange(f"Another job changed {self.location}; run this one again.")
         self.version = version

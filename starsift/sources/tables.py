@@ -22,7 +22,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard tables of a data folder."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if not Location(spark, path).last_match():
+        raise MissingInput(f"Missing input {path}.")
+    return spark.read.schema(ddl(TABLES[name])).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -72,6 +75,8 @@ def read_files(
     if file_format == "json" and not optional:
         return files.schema(ddl(schema)).load(location)
     headers = files.option("mergeSchema", bool(optional)).load(location).columns
+    if not headers:
+        return empty_table(spark, schema)
     declared = {} if file_format == "csv" else schema
     layout = {
         header: declared.get(header) or declared.get(COLUMN_ALIASES.get(header), "string")

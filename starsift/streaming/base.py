@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.errors import StarsiftError
+from starsift.jobs.reporting import log
 from starsift.schemas import Schema, ddl
 from starsift.sources.filesystem import Location
 from starsift.sources.formats import READ_OPTIONS
@@ -142,6 +143,7 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             self.apply(output, batch)
         output.publish()
+        log.info("Published micro-batch %d to %s", batch_no, self.location)
 
 
 @contextmanager

@@ -11,6 +11,7 @@ from starsift.jobs.load import run_load, run_upsert
 from starsift.operators import facts
 from starsift.plans.loading import guarded_refresh
 from starsift.schemas import BANK_CHANGES, BANKS, STAGED_REVIEWS, STORED_REVIEWS, THEME_RULES
+from starsift.sources.snapshots import Snapshot
 from starsift.sources.warehouse import Warehouse
 from tests.support import frame, rows_of, staged, write_parquet, write_tables
 
@@ -165,3 +166,5 @@ def test_exporting_a_month_again_replaces_only_its_folders(spark, tmp_path, ware
     assert set(second) == {january, undated}
     assert texts(second[january]) == [("revised",)]
     assert second[undated] == first[undated] and texts(second[undated]) == [("high fee",)]
+    live = tuple(Snapshot(spark, output).live_folders())
+    assert all(f"{output}/{folder}".startswith(live) for folder in second.values())
