@@ -1,5 +1,7 @@
 """Choices that depend on how large a stored table is."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 _MIN_BYTES_PER_CORE = 2 * 2**20
@@ -10,20 +12,20 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def cores(table: DataFrame) -> int:
-    """How many tasks the table's session can run at once."""
-    return table.sparkSession.sparkContext.defaultParallelism
-
-
 def leaves_cores_idle(table: DataFrame) -> bool:
     """Whether a stored table is so small that Spark would give it to just a few tasks."""
-    return stored_bytes(table) < cores(table) * _MIN_BYTES_PER_CORE
+    return stored_bytes(table) < _cores(table) * _MIN_BYTES_PER_CORE
 
 
-def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, source: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Share a small stored table, or rows made from such a ``source``, among all cores.
 
-    This pays before costly text work. A large table already splits into enough tasks.
+    This pays before costly work on texts, or on the groups ``by`` some columns. A large table
+    already splits into enough tasks and is left alone.
     """
     is_small = leaves_cores_idle(rows if source is None else source)
-    return rows.repartition(cores(rows)) if is_small else rows
+    return rows.repartition(_cores(rows), *by) if is_small else rows
+
+
+def _cores(table: DataFrame) -> int:
+    return table.sparkSession.sparkContext.defaultParallelism

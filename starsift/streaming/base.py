@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -160,5 +162,15 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def each_record_once(records: DataFrame, *columns: str) -> DataFrame:
-    """The ``feed_seq`` and ``columns`` of store records, without those that landed before."""
-    return records.select("feed_seq", *columns).dropDuplicates(["feed_seq"])
+    """The ``feed_seq`` and ``columns`` of store records, without those that landed before.
+
+    A stream's ``dropDuplicates`` shuffles every row, so a flood of copies would all reach one task.
+    Each task therefore thins out the copies in its own input first.
+    """
+    needed = records.select("feed_seq", *columns)
+    return needed.mapInArrow(_thin_out, needed.schema).dropDuplicates(["feed_seq"])
+
+
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["feed_seq"].unique(), batch["feed_seq"]))
