@@ -125,15 +125,19 @@ def audit_batches(checked: DataFrame) -> DataFrame:
     )
 
 
-def accept(checked: DataFrame, audit: DataFrame) -> DataFrame:
-    """The matched rows of the batches that a stored ``audit`` lets through, in warehouse types.
+def without_refused(checked: DataFrame, audit: DataFrame) -> DataFrame:
+    """The checked rows of the batches that a stored ``audit`` lets through."""
+    refused = audit.where(F.col("outcome") == "refused").select("batch_id")
+    return join_table(checked, refused, "batch_id", "left_anti")
+
+
+def accept(valid: DataFrame) -> DataFrame:
+    """The rows of known banks among checked, valid ones, in the warehouse's types.
 
     They have no ``review_id`` yet; ``batch_id`` and ``row_no`` give their order.
     """
-    refused = audit.where(F.col("outcome") == "refused").select("batch_id")
-    rows = join_table(checked.dropna(subset=["bank_id"]), refused, "batch_id", "left_anti")
     values = {name: kind for name, kind in STORED_REVIEWS.items() if name != "review_id"}
-    return coerce(rows).select(
+    return coerce(valid.dropna(subset=["bank_id"])).select(
         "batch_id",
         F.col("review_id").alias("row_no"),
         *(F.col(name).try_cast(kind).alias(name) for name, kind in values.items()),
