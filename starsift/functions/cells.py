@@ -1,5 +1,8 @@
 """Reading the text cells of collected files: missing marks, numbers and dates."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +29,11 @@ def missing_to_null(cell: Column) -> Column:
     return F.when(~cell.isin(*MISSING_MARKS), cell)
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this is pushed down into scans."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+
+
 def parse_number(cell: Column) -> Column:
     """The number in a cell such as ``4`` or ``-1.5``; null for ``five``, ``4/5`` or ``1e3``."""
     return F.when(matches_whole(cell, _NUMBER), cell.try_cast("double"))

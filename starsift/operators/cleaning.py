@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.cells import date_form, missing_to_null, parse_day, parse_number
+from starsift.functions.cells import date_form, missing_to_null, parse_day, parse_number, present
 from starsift.functions.ratios import percentage, total
 from starsift.operators.joins import join_table
 from starsift.operators.ordering import best_per_key, lowest
@@ -60,23 +60,25 @@ def classify_dates(raw: DataFrame) -> DataFrame:
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The rows that :func:`clean` drops, with the reason and, for a repeat, the row kept."""
-    cells = read_cells(raw)
-    reason = F.when(F.col("review").isNull(), "no_review").otherwise("no_rating")
-    incomplete = cells.where(~is_complete()).select("ingest_seq", "bank", reason.alias("reason"))
-
     # The empty string is a missing mark, so as a join key it can stand for a null bank.
-    complete = cells.where(is_complete()).withColumn("owner", F.coalesce("bank", F.lit("")))
+    cells = read_cells(raw).withColumn("owner", F.coalesce("bank", F.lit("")))
     repeated = materialize(
-        complete.groupBy("review", "owner")
-        .agg(F.min("ingest_seq").alias("kept_seq"), F.count("*").alias("copies"))
+        cells.where(is_complete())
+        .groupBy("review", "owner")
+        .agg(F.min("ingest_seq").alias("first_seq"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    repeats = (
-        join_table(complete, repeated, ["review", "owner"])
-        .where(F.col("ingest_seq") > F.col("kept_seq"))
-        .select("ingest_seq", "bank", F.lit("duplicate").alias("reason"), "kept_seq")
+    reason = (
+        F.when(F.col("review").isNull(), "no_review")
+        .when(F.col("rating").isNull(), "no_rating")
+        .when(F.col("ingest_seq") > F.col("first_seq"), "duplicate")
+    )
+    kept = F.when(is_complete(), F.col("first_seq"))
+    return (
+        join_table(cells, repeated, ["review", "owner"], "left")
+        .select("ingest_seq", "bank", reason.alias("reason"), kept.alias("kept_seq"))
+        .where(present("reason"))
     )
-    return repeats.unionByName(incomplete, allowMissingColumns=True)
 
 
 def tally(raw: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.cells import present
 from starsift.functions.ratios import total
 from starsift.operators.joins import join_table
 from starsift.operators.ordering import best_per_key, lowest, number_rows
@@ -137,7 +138,7 @@ def accept(valid: DataFrame) -> DataFrame:
     They have no ``review_id`` yet; ``batch_id`` and ``row_no`` give their order.
     """
     values = {name: kind for name, kind in STORED_REVIEWS.items() if name != "review_id"}
-    return coerce(valid.dropna(subset=["bank_id"])).select(
+    return coerce(valid.where(present("bank_id"))).select(
         "batch_id",
         F.col("review_id").alias("row_no"),
         *(F.col(name).try_cast(kind).alias(name) for name, kind in values.items()),

@@ -54,8 +54,9 @@ def best_per_key(
     carried = [name for name in rows.columns if name not in keys and name not in aggregates]
     best = F.max_by(F.struct(*carried), F.struct(*highest)).alias("_best")
     added = [name for name in aggregates if name not in rows.columns]
+    # This aggregation sorts, and a leading hash compares faster than texts that start alike.
     return (
-        rows.groupBy(*keys)
+        rows.groupBy(F.xxhash64(*keys), *keys)
         .agg(best, *(figure.alias(name) for name, figure in aggregates.items()))
         .select(*keys, "_best.*", *aggregates)
         .select(*rows.columns, *added)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 _MIN_BYTES_PER_CORE = 2 * 2**20
+_MIN_BYTES_PER_TASK = 16 * 2**10
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -18,13 +19,15 @@ def leaves_cores_idle(table: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, source: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Share a small stored table, or rows made from such a ``source``, among all cores.
+    """Share a small stored table, or rows made from such a ``source``, among the cores.
 
     This pays before costly work on texts, or on the groups ``by`` some columns. A large table
     already splits into enough tasks and is left alone.
     """
-    is_small = leaves_cores_idle(rows if source is None else source)
-    return rows.repartition(_cores(rows), *by) if is_small else rows
+    source = rows if source is None else source
+    if not leaves_cores_idle(source):
+        return rows
+    return rows.repartition(min(_cores(rows), stored_bytes(source) // _MIN_BYTES_PER_TASK + 1), *by)
 
 
 def _cores(table: DataFrame) -> int:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.cells import missing_to_null
+from starsift.functions.cells import missing_to_null, present
 from starsift.functions.ratios import percentage, rounded_ratio, total
 from starsift.operators.ordering import commonest, number_rows
 from starsift.operators.sentiment import is_negative, is_positive
@@ -24,7 +24,7 @@ def rows_per_bank(raw: DataFrame) -> DataFrame:
 
 def rank_counts(counts: DataFrame, key: str) -> DataFrame:
     """Add ``count_rank`` to the counts of non-null keys: largest first, ties by key."""
-    ranked = number_rows(counts.dropna(subset=[key]), [F.desc("review_count"), key], "count_rank")
+    ranked = number_rows(counts.where(present(key)), [F.desc("review_count"), key], "count_rank")
     return ranked.select(key, "review_count", "count_rank")
 
 
@@ -85,7 +85,7 @@ def coverage(counts: DataFrame) -> DataFrame:
 def sentiment_matrix(counts: DataFrame) -> DataFrame:
     """Each bank's labelled reviews: positive, negative and any other label."""
     return (
-        counts.dropna(subset=["bank", "sentiment_label"])
+        counts.where(present("bank", "sentiment_label"))
         .groupBy("bank")
         .agg(
             _reviews_where(is_positive()).alias("positive_count"),
@@ -101,7 +101,7 @@ def theme_matrix(counts: DataFrame, themes: Themes = STANDARD_THEMES) -> DataFra
         _reviews_where(F.col("identified_theme") == theme).alias(re.sub(r"\W+", "_", theme.lower()))
         for theme in (*themes, GENERAL_THEME)
     ]
-    return counts.dropna(subset=["bank"]).groupBy("bank").agg(*cells)
+    return counts.where(present("bank")).groupBy("bank").agg(*cells)
 
 
 def mean_stars() -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import look_up, run_ends, run_length, to_shards, unit_length
+from starsift.functions.cells import present
 from starsift.functions.text import terms
 from starsift.operators.joins import join_table
 from starsift.operators.ordering import top_per_group
@@ -40,7 +41,7 @@ def fit_vocabulary(
     """
     # Every review is given the empty term too, whose count is thus the size of its group.
     marked = F.concat(F.array(F.lit("")), terms(F.col("tokens")))
-    counts = counts_per_group(documents.dropna(subset=list(groups)), groups, marked)
+    counts = counts_per_group(documents.where(present(*groups)), groups, marked)
     is_mark, holders = F.col("term") == "", F.col("review_count")
     order = [is_mark.desc(), F.desc("total_count"), "term"]
     return (
@@ -147,7 +148,7 @@ class Tfidf:
     def groups_without_keywords(self) -> DataFrame:
         """The groups that have too little text for any keyword, with their ``review_count``."""
         return (
-            self.documents.dropna(subset=self.groups)
+            self.documents.where(present(*self.groups))
             .groupBy(*self.groups)
             .agg(F.count("*").alias("review_count"))
             .join(self.models, self.groups, "left_anti")

@@ -62,7 +62,7 @@ class RunningTable:
     fold_every: int = 8
 
     def add(self, output: Snapshot, rows: DataFrame) -> None:
-        """Add rows that are already merged among themselves."""
+        """Add a micro-batch's rows, and fold older folders if their turn has come."""
         output.append(self.name, rows)
         counter = f"{self.name}_appends"
         appends = output.notes[counter] = output.notes.get(counter, 0) + 1
@@ -72,6 +72,7 @@ class RunningTable:
             appends //= self.fold_every
 
     def read(self, output: Snapshot) -> DataFrame:
+        """The merged rows, given that those of each micro-batch were merged among themselves."""
         rows = output.read(self.name)
         return self.merge(rows) if len(output.paths(self.name)) > 1 else rows
 
