@@ -98,9 +98,9 @@ class Tfidf:
         return self.models.select(*self.groups, "group_size", F.inline("entries"))
 
     def vectors(self) -> DataFrame:
-        """Each review of a fitted group as a unit vector, in ``term_ranks`` and ``weights``.
+        """Each review of a fitted group as a unit vector.
 
-        Both are empty for a review that has no kept term.
+        ``terms``, ``term_ranks`` and ``weights`` run in parallel, and are empty if no term is kept.
         """
         ranks = F.transform(
             terms(F.col("tokens")),
@@ -110,7 +110,9 @@ class Tfidf:
         weights = F.transform(
             "term_ranks", lambda rank, run: run_length(ends, run) * F.get("idfs", rank - 1)
         )
-        models = self.models.withColumn("idfs", F.col("entries.idf"))
+        models = self.models.select(
+            "*", F.col("entries.term").alias("names"), F.col("entries.idf").alias("idfs")
+        )
         return (
             join_table(self.documents, models, self.groups)
             .withColumn("found", F.sort_array(F.array_remove(ranks, 0)))
@@ -120,6 +122,7 @@ class Tfidf:
             .select(
                 *self._carried(),
                 "group_size",
+                F.transform("term_ranks", lambda rank: F.get("names", rank - 1)).alias("terms"),
                 "term_ranks",
                 unit_length(F.col("weights")).alias("weights"),
             )
@@ -127,13 +130,19 @@ class Tfidf:
 
     def weights(self) -> DataFrame:
         """One row per review and kept ``term``, with its ``weight``."""
-        return self._named(self._ranked_weights()).select(*self._carried(), "term", "weight")
+        return self._cells("terms", "term").select(*self._carried(), "term", "weight")
 
     def scores(self) -> DataFrame:
         """Each kept term's mean weight over all its group's reviews, counting absences as zero."""
-        mean = (F.sum("weight") / F.col("group_size")).alias("score")
-        means = self._ranked_weights().groupBy(*self.groups, "group_size", "term_rank").agg(mean)
-        return self._named(means).select(*self.groups, "term", "group_size", "score")
+        key = [*self.groups, "term_rank"]
+        mean = F.col("weight") / F.col("group_size")
+        return (
+            self._cells("term_ranks", "term_rank")
+            .groupBy(*key)
+            .agg(F.sum("weight").alias("weight"))
+            .join(self.vocabulary(), key)
+            .select(*self.groups, "term", "group_size", mean.alias("score"))
+        )
 
     def keywords(self, limit: int = KEYWORDS_PER_GROUP) -> DataFrame:
         """Each group's best-scoring terms. A group with too little text has none."""
@@ -173,11 +182,7 @@ class Tfidf:
     def _carried(self) -> list[str]:
         return [name for name in self.documents.columns if name != "tokens"]
 
-    def _ranked_weights(self) -> DataFrame:
-        weight = F.get("weights", F.col("place")).alias("weight")
-        cells = with_each(self.vectors(), "term_ranks", "term_rank")
-        return cells.select(*self._carried(), "group_size", "term_rank", weight)
-
-    def _named(self, ranked: DataFrame) -> DataFrame:
-        names = self.vocabulary().select(*self.groups, "term_rank", "term")
-        return join_table(ranked, names, [*self.groups, "term_rank"])
+    def _cells(self, array: str, name: str) -> DataFrame:
+        """The vectors' entries, each with its ``weight`` and its element of ``array``."""
+        cells = with_each(self.vectors(), array, name)
+        return cells.withColumn("weight", F.get("weights", F.col("place")))
