@@ -1,6 +1,7 @@
 """Lookups and counts inside a row's arrays, which spare text jobs a shuffle of every word."""
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column
@@ -12,6 +13,11 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often lambdas in ``body`` refer to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def shard_of(key: Column, shard_count: Column | int) -> Column:
     """Which of a lookup table's maps holds ``key``.
 

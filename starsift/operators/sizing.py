@@ -13,6 +13,12 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def may_be_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is within the session's own limit for broadcast joins."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return stored_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def leaves_cores_idle(table: DataFrame) -> bool:
     """Whether a stored table is so small that Spark would give it to just a few tasks."""
     return stored_bytes(table) < _cores(table) * _MIN_BYTES_PER_CORE

@@ -15,6 +15,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path in full, with its scheme, for readers and writers other than Spark's."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
