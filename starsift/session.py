@@ -1,8 +1,9 @@
 """The Spark session for stand-alone runs, and a way to run independent actions side by side."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -28,6 +29,19 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session some settings for the length of a block, unless it has its own."""
+    lent = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run in this application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -41,9 +41,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(entered)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table, without their lineage."""
-    folder = scratch_folder(rows.sparkSession, "rows")
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a stored table, without their lineage.
+
+    Name a new ``folder`` for a table that must outlast the current scope.
+    """
+    folder = folder or scratch_folder(rows.sparkSession, "rows")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

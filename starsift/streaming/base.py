@@ -3,7 +3,6 @@
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.errors import StarsiftError
 from starsift.jobs.reporting import log
 from starsift.schemas import Schema, ddl
+from starsift.session import lent_settings
 from starsift.sources.filesystem import Location
 from starsift.sources.formats import READ_OPTIONS
 from starsift.sources.scratch import scratch_scope
@@ -125,7 +125,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._commit)
         )
-        with _starting, _state_on_disk(self.spark):
+        with _starting, lent_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, landing: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
@@ -149,19 +149,6 @@ class StreamJob(ABC):
         log.info("Published micro-batch %d to %s", batch_no, self.location)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend the session our state settings while a stream copies them, unless it has its own."""
-    lent = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
-
-
 def each_record_once(records: DataFrame, *columns: str) -> DataFrame:
     """The ``feed_seq`` and ``columns`` of store records, without those that landed before.
 
