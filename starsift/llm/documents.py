@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.sizing import may_be_broadcast
+from starsift.session import lent_settings
+from starsift.sources.scratch import materialize
 
 # Places in a text belong to the id and the text together, so they stay right if an id is reused.
 # Sorted, with a null id first, the two also rank the documents from the earliest to the latest.
 DOCUMENT_KEY = ("doc_id", "text_key")
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def document_key() -> dict[str, Column]:
     """The parts of :data:`DOCUMENT_KEY`, from the columns of a document."""
@@ -63,6 +67,25 @@ def with_facts(
     """
     names = {column: spare_name(docs, f"fact_{column}") for column in facts.columns}
     found = {column: F.col(name) for column, name in names.items()}
-    same = [part.eqNullSafe(found[key]) for key, part in document_key().items() if key in found]
-    joined = docs.join(hashed_side(facts).toDF(*names.values()), same, "left")
-    return with_fields(joined, result(found)).drop(*names.values())
+    own = {key: spare_name(docs, f"own_{key}") for key in DOCUMENT_KEY if key in found}
+    keyed = docs.withColumns({name: document_key()[key] for key, name in own.items()})
+    same = [F.col(name).eqNullSafe(found[key]) for key, name in own.items()]
+    joined = keyed.join(hashed_side(facts).toDF(*names.values()), same, "left")
+    return with_fields(joined, result(found)).drop(*names.values(), *own.values())
+
+
+def texts_with(docs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the readable ``text`` to a stored table that has the document key."""
+    key = F.struct(*DOCUMENT_KEY).alias("document")
+    texts = keyed_texts(docs).select(key, "text")
+    return texts.join(hashed_side(facts).select(key, "*"), "document").drop("document")
+
+
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Materialize ``rows`` and free the shuffle files that went into them.
+
+    Spark would keep those until the application next collects its garbage, so that a job of many
+    steps would need disk for all of its shuffles at once.
+    """
+    with lent_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows, folder)

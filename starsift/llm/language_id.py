@@ -56,40 +56,6 @@ class LanguageModel:
     log_probabilities: np.ndarray
     grams: CharacterGrams
 
-    @classmethod
-    def fit(cls, examples: DataFrame, grams: CharacterGrams = CharacterGrams()) -> "LanguageModel":
-        """Count the n-grams of every whole ``text`` under its ``lang``.
-
-        Rows with a null in either column, or the language ``und``, teach nothing; repeated rows
-        count each time. Tasks send only their sums, so the shuffle doesn't grow with the texts.
-        """
-        labelled = examples.where(F.col("lang") != UNDETERMINED)
-        most = MAX_MODEL_CELLS >> grams.bits
-        found = labelled.select("lang").distinct().limit(most + 1).collect()
-        if len(found) > most:
-            raise UnusableInput(f"Over {most} languages need fewer than {grams.bits} bits.")
-        languages = sorted(row.lang for row in found)
-        sums = (
-            labelled.where(F.col("text").isNotNull())
-            .select("lang", readable().alias("text"))
-            .mapInArrow(lambda rows: _count(rows, languages, grams), "cell int, hits bigint")
-            .groupBy("cell")
-            .agg(F.sum("hits").alias("hits"))
-            .toArrow()
-        )
-        counts = np.zeros((len(languages), 2**grams.bits + 1), np.float32)
-        counts.flat[sums["cell"].to_numpy()] = sums["hits"].to_numpy()
-        seen = np.flatnonzero(counts[:, :-1].any(axis=1))
-        hits, documents = counts[seen, :-1], counts[seen, -1]
-        shares = hits / hits.sum(axis=1, keepdims=True)
-        pooled = (shares.sum(axis=0) + 2.0**-grams.bits) / (len(seen) + 1)
-        return cls(
-            [languages[number] for number in seen],
-            np.log(documents / max(documents.sum(), 1)),
-            np.log((1 - _POOLED_SHARE) * shares + _POOLED_SHARE * pooled),
-            grams,
-        )
-
     def classify(self, texts: pa.Array) -> pa.StructArray:
         """The ``lang_pred`` and ``score`` of a few texts."""
         counts = SparseRows.counting(self.grams.hits(texts), len(texts), self.grams.bits)
@@ -105,6 +71,42 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
 
+def fit_language_model(
+    examples: DataFrame, grams: CharacterGrams = CharacterGrams()
+) -> LanguageModel:
+    """Count the n-grams of every whole ``text`` under its ``lang``.
+
+    Rows with a null in either column, or the language ``und``, teach nothing; repeated rows
+    count each time. Tasks send only their sums, so the shuffle doesn't grow with the texts.
+    """
+    labelled = examples.where(F.col("lang") != UNDETERMINED)
+    most = MAX_MODEL_CELLS >> grams.bits
+    found = labelled.select("lang").distinct().limit(most + 1).collect()
+    if len(found) > most:
+        raise UnusableInput(f"Over {most} languages need fewer than {grams.bits} bits.")
+    languages = sorted(row.lang for row in found)
+    sums = (
+        labelled.where(F.col("text").isNotNull())
+        .select("lang", readable().alias("text"))
+        .mapInArrow(lambda rows: _count(rows, languages, grams), "cell int, hits bigint")
+        .groupBy("cell")
+        .agg(F.sum("hits").alias("hits"))
+        .toArrow()
+    )
+    counts = np.zeros((len(languages), 2**grams.bits + 1), np.float32)
+    counts.flat[sums["cell"].to_numpy()] = sums["hits"].to_numpy()
+    seen = np.flatnonzero(counts[:, :-1].any(axis=1))
+    hits, documents = counts[seen, :-1], counts[seen, -1]
+    shares = hits / hits.sum(axis=1, keepdims=True)
+    pooled = (shares.sum(axis=0) + 2.0**-grams.bits) / (len(seen) + 1)
+    return LanguageModel(
+        [languages[number] for number in seen],
+        np.log(documents / max(documents.sum(), 1)),
+        np.log((1 - _POOLED_SHARE) * shares + _POOLED_SHARE * pooled),
+        grams,
+    )
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score``, from the whole ``text`` alone.
 

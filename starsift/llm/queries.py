@@ -4,9 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import warc
-from starsift.llm.language_id import LanguageModel, identify_language
+from starsift.llm.decontamination import find_contamination
+from starsift.llm.language_id import fit_language_model, identify_language
 from starsift.llm.line_dedup import remove_repeated_lines
 from starsift.llm.mixing import mix_sources, tempered_weights
+from starsift.llm.near_duplicates import find_near_duplicates
+from starsift.llm.passages import remove_repeated_passages
+from starsift.llm.quality_classifier import fit_quality_model, score_quality
 from starsift.llm.quality_rules import apply_quality_rules, language_references
 from starsift.llm.tables import read_corpus
 from starsift.operators.joins import join_table
@@ -28,6 +32,12 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as written or with its slots refilled."""
+    benchmark = read_corpus(spark, sf_dir, "benchmark")
+    return find_contamination(_texts(spark, sf_dir), benchmark).drop("text")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its slot in a mix that weighs sources by the root of their size."""
     docs = read_corpus(spark, sf_dir, "documents")
@@ -43,10 +53,29 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the fifth that is ``held_out``."""
     docs = read_corpus(spark, sf_dir, "documents").withColumn("held_out", _fold(5) == 0)
-    model = LanguageModel.fit(docs.where(~F.col("held_out")))
+    model = fit_language_model(docs.where(~F.col("held_out")))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the third that is ``held_out``."""
+    docs, held_out = _texts(spark, sf_dir), _fold(3) == 1
+    model = fit_quality_model(docs, read_corpus(spark, sf_dir, "labels").where(~held_out))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.8 over four-word shingles."""
+    return find_near_duplicates(_texts(spark, sf_dir), shingle_words=4).drop("text")
+
+
+def without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without passages of 50 words or more that have occurred before."""
+    cleaned = remove_repeated_passages(_texts(spark, sf_dir)).drop("text")
+    return cleaned.withColumn("has_repeats", F.col("n_removed_words") > 0)
+
+
 def without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the lines that are within one edit of an earlier line."""
     return remove_repeated_lines(_texts(spark, sf_dir)).drop("text")
