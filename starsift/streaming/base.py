@@ -35,7 +35,11 @@ _starting = threading.Lock()
 
 
 def stream_files(
-    spark: SparkSession, landing: str, schema: Schema, max_files: int, file_format: str | None
+    spark: SparkSession,
+    landing: str,
+    schema: Schema,
+    max_files: int | None,
+    file_format: str | None,
 ) -> DataFrame:
     """The files in a folder, or a single file, as a stream. No file is skipped for its age."""
     file_format = file_format or detect_format(spark, landing)
@@ -43,7 +47,9 @@ def stream_files(
         # The file source takes a folder or a pattern, so one file becomes a pattern for itself.
         folder, slash, name = landing.rpartition("/")
         landing = f"{folder}{slash}{{{name}}}"
-    options = {**READ_OPTIONS[file_format], "maxFilesPerTrigger": max_files, "maxFileAge": "36500d"}
+    options = {**READ_OPTIONS[file_format], "maxFileAge": "36500d"}
+    if max_files:
+        options["maxFilesPerTrigger"] = max_files
     return spark.readStream.format(file_format).schema(ddl(schema)).options(**options).load(landing)
 
 
@@ -87,6 +93,9 @@ class StreamJob(ABC):
     input_schema: Schema
     output_mode = "append"
 
+    # Whether files that have landed together may be worked off in several micro-batches.
+    splits_backlog = True
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
@@ -117,6 +126,7 @@ class StreamJob(ABC):
 
         ``file_format`` is needed only while no file has landed that would show it.
         """
+        max_files = max_files if self.splits_backlog else None
         arriving = stream_files(self.spark, landing, self.input_schema, max_files, file_format)
         writer = (
             self.prepare(arriving)
