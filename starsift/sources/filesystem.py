@@ -1,7 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -22,11 +22,16 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def matches(self, within: str = "") -> list[str]:
+        """Every match, in order, of this path as a glob or of a glob ``within`` it."""
+        return [match.getPath().toString() for match in self._glob(within)]
+
     def last_match(self, within: str = "") -> str | None:
-        """The match that sorts last, of this path as a glob or of a glob ``within`` it."""
-        if within and self.is_file():
-            return None
-        matches = self._files.globStatus(self._path.suffix(f"/{within}") if within else self._path)
+        """The one of :meth:`matches` that sorts last."""
+        matches = self._glob(within)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
     def read_text(self) -> str:
@@ -40,6 +45,11 @@ class Location:
             stream.write(text.encode())
         return not self._files.exists(self._path) and self._files.rename(draft, self._path)
 
+    def rewrite_text(self, text: str) -> None:
+        """Write a small file in place. Someone reading it just then may see only a part."""
+        with closing(self._files.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
     def child_until_exit(self, prefix: str) -> str:
         """Make a new folder in this one, which is removed when the application ends."""
         child = self._create_child(prefix)
@@ -55,6 +65,12 @@ class Location:
         finally:
             self._files.delete(child, True)
 
+    def _glob(self, within: str) -> Sequence[JavaObject]:
+        if within and self.is_file():
+            return []
+        pattern = self._path.suffix(f"/{within}") if within else self._path
+        return self._files.globStatus(pattern) or []
+
     def _create_child(self, prefix: str) -> JavaObject:
         child = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
         self._files.mkdirs(child)

@@ -1,7 +1,5 @@
 """File formats, with the CSV dialect in which stages hand reviews to each other."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 # UTF-8 with a header and doubled quotes; line breaks and outer white space belong to the cell.
@@ -34,9 +32,6 @@ def reader(spark: SparkSession, file_format: str) -> DataFrameReader:
     return spark.read.format(file_format).options(**READ_OPTIONS[file_format])
 
 
-def write_new(
-    rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str] = ()
-) -> None:
+def write_new(rows: DataFrame, folder: str, file_format: str) -> None:
     """Write Parquet, JSON lines or stage CSV to a folder that does not exist yet."""
-    writer = rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
-    writer.partitionBy(*partition_by).save(folder)
+    rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(folder)

@@ -6,17 +6,20 @@ current::
 
     <location>/reviews/0000000002-9f3c.../part-*.parquet
     <location>/_versions/0000000002.json
+    <location>/_current.json
 
+The last is a copy of the newest manifest, so that other tools have one fixed path to start from.
 A job that fails or is refused publishes nothing, so readers go on seeing the version before it.
 Replaced folders are left for the owner's retention policy; nothing here deletes.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.errors import ConcurrentChange, MissingInput
@@ -24,6 +27,11 @@ from starsift.schemas import Schema, ddl
 from starsift.sources.filesystem import Location
 from starsift.sources.formats import reader, write_new
 
+# An export keeps revisions within each of its partitions, under this partition column.
+REVISION = "revision"
+
+_DATA_FOLDERS = (f"*/{'[0-9]' * 10}-*", f"*/*=*/*=*/{REVISION}=*")
+
 
 @dataclass
 class Table:
@@ -44,8 +52,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        latest = Location(spark, self.location).last_match("_versions/*.json")
-        manifest = json.loads(Location(spark, latest).read_text()) if latest else {}
+        manifest = self._newest_manifest()
         self.version: int = manifest.get("version", 0)
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self.attachments: list[str] = manifest.get("attachments", [])
@@ -68,6 +75,22 @@ class Snapshot:
             raise MissingInput(f"No data has been published at {self.location}.")
         return folders
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no longer count, for a retention job to remove.
+
+        Drafts of the next version aren't listed, since a running job may be writing them.
+        """
+        live = {folder for table in self.tables.values() for folder in table.folders}
+        live.update(self.attachments)
+        found = []
+        for pattern in _DATA_FOLDERS:
+            for path in Location(self.spark, self.location).matches(pattern):
+                folder = "/".join(path.split("/")[-len(pattern.split("/")):])
+                version = int(folder.rpartition("/")[2].removeprefix(f"{REVISION}=")[:10])
+                if folder not in live and version <= self.version:
+                    found.append(f"{self.location}/{folder}")
+        return found
+
     def read(self, name: str, newest: int | None = None) -> DataFrame:
         """A table's rows, or only those of its ``newest`` appends."""
         paths = self.paths(name)[-newest:] if newest else self.paths(name)
@@ -87,21 +110,23 @@ class Snapshot:
 
     def adopt(self, name: str, parquet_path: str, schema: Schema) -> None:
         """Take existing Parquet files as a table without copying them. They are never changed."""
-        found = Location(self.spark, parquet_path).last_match()
+        found = Location(self.spark, parquet_path).matches()
         if not found:
             raise MissingInput(f"Missing input {parquet_path}.")
-        self.tables[name] = Table("parquet", dict(schema), [found])
+        self.tables[name] = Table("parquet", dict(schema), found)
+
+    def new_revision(self) -> str:
+        """A folder name that no other attempt at the next version will use."""
+        return f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
     def new_folder(self, name: str) -> str:
-        """A relative path that no other attempt at the next version will use."""
-        return f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        """The relative path of a new revision of ``name``."""
+        return f"{name}/{self.new_revision()}"
 
-    def write_folder(
-        self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()
-    ) -> str:
+    def write_folder(self, name: str, rows: DataFrame, file_format: str) -> str:
         """Write rows to a new folder of this output and return its relative path."""
         folder = self.new_folder(name)
-        write_new(rows, f"{self.location}/{folder}", file_format, partition_by)
+        write_new(rows, f"{self.location}/{folder}", file_format)
         return folder
 
     def publish(self) -> None:
@@ -113,7 +138,24 @@ class Snapshot:
             "attachments": self.attachments,
             "notes": self.notes,
         }
-        target = Location(self.spark, f"{self.location}/_versions/{version:010d}.json")
-        if not target.create_text(json.dumps(manifest, indent=1)):
+        text = json.dumps(manifest, indent=1)
+        if not self._manifest(version).create_text(text):
             raise ConcurrentChange(f"Another job changed {self.location}; run this one again.")
         self.version = version
+        self._pointer().rewrite_text(text)
+
+    def _manifest(self, version: int) -> Location:
+        return Location(self.spark, f"{self.location}/_versions/{version:010d}.json")
+
+    def _pointer(self) -> Location:
+        return Location(self.spark, f"{self.location}/_current.json")
+
+    def _newest_manifest(self) -> dict[str, Any]:
+        """Trust the pointer, unless a writer stopped before it had finished renewing it."""
+        pointer = self._pointer()
+        with suppress(ValueError, Py4JJavaError):
+            manifest = json.loads(pointer.read_text()) if pointer.exists() else None
+            if manifest and not self._manifest(manifest["version"] + 1).exists():
+                return manifest
+        latest = Location(self.spark, self.location).last_match("_versions/*.json")
+        return json.loads(Location(self.spark, latest).read_text()) if latest else {}

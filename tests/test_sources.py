@@ -17,6 +17,7 @@ from starsift.errors import ConcurrentChange, MissingInput, StarsiftError, Unusa
 from starsift.functions.cells import MISSING_MARKS
 from starsift.schemas import RAW_REVIEWS, STORE_FEED
 from starsift.session import run_together
+from starsift.sources.filesystem import Location
 from starsift.sources.scratch import materialize, scratch_folder, scratch_scope
 from starsift.sources.snapshots import Snapshot
 from starsift.sources.stages import draft_stage, read_stage, write_stage
@@ -112,6 +113,22 @@ def test_the_slower_of_two_writers_is_turned_away(spark, tmp_path):
     assert Snapshot(spark, str(tmp_path)).read("rows").count() == 1
 
 
+def test_a_fixed_file_names_the_current_folders_and_may_lag_or_be_cut_off(spark, tmp_path):
+    output, pointer = Snapshot(spark, str(tmp_path)), tmp_path / "_current.json"
+    texts, folders = [], []
+    for size in (1, 2):
+        output.replace("rows", spark.range(size))
+        output.publish()
+        texts.append(pointer.read_text())
+        folders += output.paths("rows")
+    output.replace("rows", spark.range(3))
+    (listed,) = json.loads(texts[1])["tables"]["rows"]["folders"]
+    assert f"{tmp_path}/{listed}" == folders[1]
+    for text in (texts[1], texts[0], texts[1][:20]):
+        Location(spark, str(pointer)).rewrite_text(text)
+        assert Snapshot(spark, str(tmp_path)).superseded_folders() == folders[:1]
+
+
 def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

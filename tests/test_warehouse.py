@@ -168,3 +168,33 @@ def test_exporting_a_month_again_replaces_only_its_folders(spark, tmp_path, ware
     assert second[undated] == first[undated] and texts(second[undated]) == [("high fee",)]
     live = tuple(Snapshot(spark, output).live_folders())
     assert all(f"{output}/{folder}".startswith(live) for folder in second.values())
+
+
+def test_export_folders_keep_their_paths_and_only_changed_ones_are_written(
+    spark, tmp_path, warehouse
+):
+    store, output = Warehouse(spark, warehouse), tmp_path / "export"
+
+    def files_after(reviews):
+        run_export(store.banks(), reviews, str(output))
+        return set((output / "reviews").rglob("*.parquet"))
+
+    first = files_after(store.reviews())
+    assert files_after(store.reviews()) == first and Snapshot(spark, str(output)).version == 1
+    assert spark.read.parquet(str(output / "reviews")).count() == len(STORED)
+
+    relabelled = [(*STORED[0][:5], "NEGATIVE"), *STORED[1:]]
+    (added,) = files_after(frame(spark, STORED_REVIEWS, relabelled)) - first
+    january = output / "reviews" / "bank=1-north" / "review_month=2024-01"
+    assert added.parent.parent == january
+    (replaced,) = {str(file.parent) for file in first if file.parent.parent == january}
+    superseded = Snapshot(spark, str(output)).superseded_folders()
+    assert [folder for folder in superseded if "/reviews/" in folder] == [replaced]
+
+
+def test_a_glob_adopts_every_file(spark, tmp_path):
+    banks = write_parquet(tmp_path / "banks.parquet", BANKS, KNOWN_BANKS)
+    for row in STORED:
+        write_parquet(tmp_path / "parts" / f"{row[0]}.parquet", STORED_REVIEWS, [row])
+    adopted = Warehouse.from_files(spark, str(tmp_path / "out"), banks, f"{tmp_path}/parts/*.parquet")
+    assert rows_of(adopted.reviews(), "review_id") == [(4,), (7,), (9,)]
