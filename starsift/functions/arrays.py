@@ -41,6 +41,24 @@ def look_up(shards: Column, shard_count: int, key: Column) -> Column:
     return F.try_element_at(F.get(shards, shard_of(key, shard_count)), key)
 
 
+def largest_count(most: Column, holds: Callable[[Column], Column]) -> Column:
+    """By binary search, the last of the counts from 0 to ``most`` up to which something holds."""
+
+    def search(limit: Column) -> Column:
+        def advance(count: Column, bit: Column) -> Column:
+            further = count + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when((further <= limit) & holds(further), further).otherwise(count)
+
+        return F.aggregate(F.sequence(F.length(F.bin(limit)) - 1, F.lit(0)), F.lit(0), advance)
+
+    return let(most, search)
+
+
+def count_at_most(ascending: Column, limit: Column) -> Column:
+    """How many elements of a sorted array are at most ``limit``."""
+    return largest_count(F.size(ascending), lambda count: F.get(ascending, count - 1) <= limit)
+
+
 def run_ends(values: Column) -> Column:
     """The positions, from 1, at which the runs of equal neighbours in an array end."""
     ends = F.transform(

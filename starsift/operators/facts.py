@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.cells import present
 from starsift.functions.ratios import total
 from starsift.operators.joins import join_table
-from starsift.operators.ordering import best_per_key, lowest, number_rows
+from starsift.operators.ordering import best_per_key, lowest, number_by_keys
 from starsift.schemas import DEFAULT_SOURCE, STAGED_REVIEWS, STORED_REVIEWS
 
 # Columns that a delivery may lack, with the value that all its rows then get.
@@ -147,7 +147,8 @@ def accept(valid: DataFrame) -> DataFrame:
 
 def assign_ids(accepted: DataFrame, after: int = 0) -> DataFrame:
     """Number accepted rows on from ``after`` without gaps, as rows of the review table."""
-    return number_rows(accepted, ["batch_id", "row_no"], "review_id", after).select(*STORED_REVIEWS)
+    numbered = number_by_keys(accepted, ["batch_id", "row_no"], "review_id", after)
+    return numbered.select(*STORED_REVIEWS)
 
 
 def latest_offers(accepted: DataFrame) -> DataFrame:

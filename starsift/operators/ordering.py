@@ -1,15 +1,19 @@
 """Numbering and picking rows by order, without gathering a table or a hot key in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import constant
+from starsift.functions.arrays import constant, count_at_most
 from starsift.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# Ranges reach tasks by hash, which evens out if there are several for each.
+_RANGES_PER_TASK = 3
+
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Put a first column ``name`` that counts on from ``after`` without gaps, in ``order``.
@@ -31,6 +35,30 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     return placed.select(number.alias(name), *rows.columns)
 
 
+def number_by_keys(rows: DataFrame, keys: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """As :func:`number_rows` for ascending integer ``keys``, without storing a copy of the rows.
+
+    The key columns alone are cut into ranges of about equal size, whatever their gaps, and counted.
+    Each row then finds its range and is ranked within it. Rows with equal keys get their numbers in
+    no fixed order, so write such a result once before using it twice.
+    """
+    key = F.struct(*(F.col(column).cast("bigint").alias(column) for column in keys))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = sorted(
+        rows.select(*keys)
+        .repartitionByRange(_RANGES_PER_TASK * tasks, *keys)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(key).alias("first"), F.count("*").alias("size"))
+        .collect()
+    )
+    layout = ", ".join(f"{column}: bigint" for column in keys)
+    firsts = constant([one.first.asDict() for one in ranges[1:]], f"array<struct<{layout}>>")
+    starts = constant(list(accumulate((one.size for one in ranges), initial=after)), "array<bigint>")
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy(*keys))
+    placed = rows.withColumn("_range", count_at_most(firsts, key))
+    return placed.select((F.get(starts, "_range") + rank).alias(name), *rows.columns)
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Order, limit: int, name: str
 ) -> DataFrame:

@@ -82,6 +82,12 @@ def coverage(counts: DataFrame) -> DataFrame:
     )
 
 
+def sentiment_totals(counts: DataFrame) -> DataFrame:
+    """The labelled reviews of all banks together, per label."""
+    labelled = counts.where(present("sentiment_label"))
+    return labelled.groupBy("sentiment_label").agg(total("review_count").alias("review_count"))
+
+
 def sentiment_matrix(counts: DataFrame) -> DataFrame:
     """Each bank's labelled reviews: positive, negative and any other label."""
     return (
@@ -124,31 +130,42 @@ def per_bank(
     )
 
 
-def review_counts(banks: DataFrame, reviews: DataFrame) -> DataFrame:
+def stored_tally(reviews: DataFrame) -> DataFrame:
+    """Sums per bank and sentiment label: the one pass over stored reviews that all checks need."""
+    return reviews.groupBy("bank_id", "sentiment_label").agg(
+        F.count("*").alias("review_count"),
+        F.count("review_text").alias("texts"),
+        F.count("rating").alias("ratings"),
+        F.sum("rating").alias("stars"),
+    )
+
+
+def review_counts(banks: DataFrame, tally: DataFrame) -> DataFrame:
     """The number of stored reviews of every bank, empty banks included."""
-    return per_bank(banks, reviews, {"review_count": F.count("*")}).drop("bank_id")
+    return per_bank(banks, tally, {"review_count": F.sum("review_count")}).drop("bank_id")
 
 
-def mean_ratings(banks: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The mean rating of each bank that has reviews."""
-    means = reviews.groupBy("bank_id").agg(mean_stars().alias("avg_rating"))
+def mean_ratings(banks: DataFrame, tally: DataFrame) -> DataFrame:
+    """The exact mean rating, rounded half up to 2 places, of each bank that has reviews."""
+    mean = rounded_ratio(F.sum("stars"), F.sum("ratings"), 2)
+    means = tally.groupBy("bank_id").agg(mean.alias("avg_rating"))
     return means.join(banks, "bank_id").select("bank_name", "avg_rating")
 
 
-def null_counts(reviews: DataFrame) -> DataFrame:
+def null_counts(tally: DataFrame) -> DataFrame:
     """One row: the stored reviews, and those without a text, a rating or a label."""
-    return reviews.agg(
-        F.count("*").alias("total_reviews"),
-        F.count_if(F.col("review_text").isNull()).alias("null_text"),
-        F.count_if(F.col("rating").isNull()).alias("null_rating"),
-        F.count_if(F.col("sentiment_label").isNull()).alias("null_sentiment"),
+    everything = total("review_count")
+    return tally.agg(
+        everything.alias("total_reviews"),
+        (everything - total("texts")).alias("null_text"),
+        (everything - total("ratings")).alias("null_rating"),
+        _reviews_where(F.col("sentiment_label").isNull()).alias("null_sentiment"),
     )
 
 
-def label_distribution(banks: DataFrame, reviews: DataFrame) -> DataFrame:
+def label_distribution(banks: DataFrame, tally: DataFrame) -> DataFrame:
     """Stored reviews per bank and sentiment label; a null label is a group of its own."""
-    counts = reviews.groupBy("bank_id", "sentiment_label").agg(F.count("*").alias("review_count"))
-    return counts.join(banks, "bank_id").select("bank_name", "sentiment_label", "review_count")
+    return tally.join(banks, "bank_id").select("bank_name", "sentiment_label", "review_count")
 
 
 def contents_per_bank(banks: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -166,10 +183,11 @@ def contents_per_bank(banks: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def verification(banks: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
-    """The four checks that follow every load."""
+    """The four checks that follow every load, from one scan of the reviews."""
+    tally = materialize(stored_tally(reviews))
     return {
-        "reviews_per_bank": review_counts(banks, reviews),
-        "mean_ratings": mean_ratings(banks, reviews),
-        "nulls": null_counts(reviews),
-        "labels": label_distribution(banks, reviews),
+        "reviews_per_bank": review_counts(banks, tally),
+        "mean_ratings": mean_ratings(banks, tally),
+        "nulls": null_counts(tally),
+        "labels": label_distribution(banks, tally),
     }

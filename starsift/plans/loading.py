@@ -30,6 +30,11 @@ def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "banks"), read_table(spark, data_dir, "stored_reviews")
 
 
+def _tallied(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    banks, reviews = _stored(spark, data_dir)
+    return banks, summaries.stored_tally(reviews)
+
+
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from the valid analysed batches and return its review table."""
     return load.run_load(spark, *_load_inputs(data_dir), scratch_folder(spark, "warehouse")).rows
@@ -89,22 +94,23 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_per_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored reviews of every bank, empty banks included."""
-    return summaries.review_counts(*_stored(spark, data_dir))
+    return summaries.review_counts(*_tallied(spark, data_dir))
 
 
 def avg_rating_per_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating of each bank that has stored reviews."""
-    return summaries.mean_ratings(*_stored(spark, data_dir))
+    return summaries.mean_ratings(*_tallied(spark, data_dir))
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored reviews lack a text, a rating or a sentiment label."""
-    return summaries.null_counts(read_table(spark, data_dir, "stored_reviews"))
+    reviews = read_table(spark, data_dir, "stored_reviews")
+    return summaries.null_counts(summaries.stored_tally(reviews))
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored reviews per bank and sentiment label."""
-    return summaries.label_distribution(*_stored(spark, data_dir))
+    return summaries.label_distribution(*_tallied(spark, data_dir))
 
 
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
