@@ -18,7 +18,7 @@ def _text(field: str) -> str:
 _PAGE_TABLES = rf"""
 bodies AS (
     SELECT *, CASE WHEN http_status = 200 AND json_valid(body) THEN body::JSON END AS parsed
-    FROM feed_pages WHERE lang = 'en'),
+    FROM feed_pages),
 judged AS (
     SELECT *, json_extract(parsed, '$[*]') AS items,
         coalesce(json_type(parsed) = 'ARRAY'
@@ -34,14 +34,14 @@ records AS (
             AND NOT starts_with(item ->> '$.at', '0000')
             THEN TRY_CAST(item ->> '$.at' AS TIMESTAMP) END AS posted_at
     FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS record_no
-          FROM judged WHERE good))"""
+          FROM judged WHERE good AND lang = 'en'))"""
 
 FEED_SCAN = f"WITH {_PAGE_TABLES} SELECT * EXCLUDE (crawl_id) FROM records"
 
 COLLECT_FROM_PAGES = f"""
 WITH {_PAGE_TABLES},
 usable AS (
-    SELECT crawl_id, app_id, country FROM judged WHERE country IN ('et', 'us')
+    SELECT crawl_id, app_id, country FROM judged WHERE lang = 'en' AND country IN ('et', 'us')
     GROUP BY ALL HAVING bool_and(good) AND sum(len(items)) > 0),
 chosen AS (SELECT crawl_id, app_id, min(country) AS country FROM usable GROUP BY ALL)
 SELECT bank, page_id, record_no, crawl_id, country, content AS review, score AS rating, posted_at,
@@ -51,13 +51,13 @@ FROM records JOIN chosen USING (crawl_id, app_id, country) JOIN app_registry USI
 CRAWL_HEALTH = f"""
 WITH {_PAGE_TABLES},
 crawls AS (
-    SELECT crawl_id, app_id, country, count(*) AS fetched, count(*) FILTER (NOT good) AS bad,
+    SELECT app_id, country, lang, count(*) AS fetched, count(*) FILTER (NOT good) AS bad,
         coalesce(sum(len(items)) FILTER (good), 0) AS held
-    FROM judged GROUP BY crawl_id, app_id, country)
-SELECT app_id, country, count(*) AS crawl_count, count(*) FILTER (bad > 0) AS failed_crawls,
+    FROM judged GROUP BY crawl_id, app_id, country, lang)
+SELECT app_id, country, lang, count(*) AS crawl_count, count(*) FILTER (bad > 0) AS failed_crawls,
     count(*) FILTER (bad = 0 AND held = 0) AS empty_crawls, sum(fetched)::BIGINT AS page_count,
     sum(bad)::BIGINT AS bad_pages, coalesce(sum(held) FILTER (bad > 0), 0)::BIGINT AS lost_records
-FROM crawls GROUP BY app_id, country"""
+FROM crawls GROUP BY app_id, country, lang"""
 
 REGION_FALLBACK = """
 SELECT bank, app_id, et_rows, us_rows,

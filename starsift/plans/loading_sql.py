@@ -49,8 +49,7 @@ known AS (SELECT *, regexp_replace(lower(bank_name), '[^\pL\pN]', '', 'g') AS b
 near AS (
     SELECT DISTINCT bank, bank_id, bank_name, (a <> b)::INTEGER AS edits
     FROM unknown, known, range(length(a) + 1) AS places(i)
-    WHERE length(a) BETWEEN 2 AND 101 AND a[:i] = b[:i]
-        AND (a[i + 2:] IN (b[i + 1:], b[i + 2:]) OR a[i + 1:] = b[i + 2:]))
+    WHERE a[:i] = b[:i] AND (a[i + 2:] IN (b[i + 1:], b[i + 2:]) OR a[i + 1:] = b[i + 2:]))
 SELECT bank, skipped_rows, bank_id, bank_name, edits FROM unknown LEFT JOIN near USING (bank)
 QUALIFY row_number() OVER (PARTITION BY bank ORDER BY edits, bank_name, bank_id) = 1"""
 

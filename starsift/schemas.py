@@ -40,6 +40,19 @@ COLLECTED_REVIEWS: Schema = {
     "source": "string",
 }
 
+PAGE_REVIEWS: Schema = {
+    "ingest_seq": "bigint",
+    "bank": "string",
+    "page_id": "bigint",
+    "record_no": "bigint",
+    "crawl_id": "bigint",
+    "country": "string",
+    "review": "string",
+    "rating": "int",
+    "posted_at": "timestamp_ntz",
+    "source": "string",
+}
+
 RAW_REVIEWS: Schema = {
     "ingest_seq": "bigint",
     "review": "string",
