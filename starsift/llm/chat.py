@@ -115,9 +115,10 @@ def format_conversations(
     turn_no = F.coalesce("turns_before", F.lit(0)) + F.row_number().over(in_order) - 1
 
     trained = role.isin(*template.trained_roles)
-    one_line_role = F.replace(template.escaped(role), F.lit("\n"), F.lit("\\\n"))
+    role_line = template.escaped(F.concat(role, F.lit("\n")))
+    header = F.concat(F.lit(template.turn_start), F.regexp_replace(role_line, r"\n(?!\z)", r"\\$0"))
     parts = {
-        "header": (F.concat(F.lit(template.turn_start), one_line_role, F.lit("\n")), F.lit(False)),
+        "header": (header, F.lit(False)),
         "content": (template.escaped(F.col("text")), trained),
         "footer": (F.lit(f"{template.turn_end}\n"), trained & F.lit(template.train_on_turn_end)),
     }
@@ -172,7 +173,7 @@ def read_back(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
 
 def _chunk_borders(rows: DataFrame) -> DataFrame:
-    """For conversations of several chunks: what comes before each chunk, and whether more follow."""
+    """For conversations of several chunks: what comes before each, and whether more follow."""
     in_order = Window.partitionBy("conversation").orderBy("chunk")
     return (
         rows.groupBy("conversation", "chunk")
