@@ -5,16 +5,23 @@ template, and joined by hash. A bit filter of the benchmark's hashes, of bounded
 join nearly all windows of the corpus and never hides a match.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import Batches, in_pieces, offsets_of, rows_about
-from starsift.llm.documents import DOCUMENT_KEY, keyed_texts, readable, store, with_facts
-from starsift.llm.hashing import SpanHasher
+from starsift.llm.batches import Batches, in_pieces, rows_about
+from starsift.llm.documents import (
+    DOCUMENT_KEY,
+    key_layout,
+    keyed_texts,
+    readable,
+    store,
+    with_facts,
+)
 from starsift.llm.templates import SlotWords, Templates
 from starsift.operators.joins import join_table
 
@@ -26,9 +33,6 @@ _FILTER_BITS_PER_WINDOW = 4096
 _WINDOW = "position int, verbatim boolean, digest bigint, refs array<int>"
 _COUNTS = ("verbatim_windows", "template_windows", "inconsistent_windows")
 
-# Given a batch, a width, the windows' starts and their hashes, says which windows to pass on.
-Choice = Callable[[Templates, int, np.ndarray, np.ndarray], np.ndarray]
-
 
 def find_contamination(
     docs: DataFrame,
@@ -52,14 +56,9 @@ def find_contamination(
     items = store(_item_windows(benchmark, window, min_item_tokens, slot_words))
     widths = sorted(row.width for row in items.select("width").distinct().collect())
     known = spark.sparkContext.broadcast(_bit_filter(items))
-
-    def may_match(_: Templates, __: int, ___: np.ndarray, digests: np.ndarray) -> np.ndarray:
-        bits = known.value
-        return (bits[(digests >> 6) & (len(bits) - 1)] >> (digests & 63) & 1).astype(bool)
-
     windows = keyed_texts(docs).mapInArrow(
-        lambda batches: _windows(batches, widths, slot_words, may_match),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint, {_WINDOW}",
+        lambda batches: _likely_windows(batches, widths, slot_words, known.value),
+        f"{key_layout(docs)}, {_WINDOW}",
     )
     matches = join_table(windows, items, ["verbatim", "digest"])
     return with_facts(docs, store(_per_document(matches)), _verdict)
@@ -69,16 +68,13 @@ def _item_windows(
     benchmark: DataFrame, window: int, min_item_tokens: int, slot_words: SlotWords
 ) -> DataFrame:
     """The benchmark's distinct windows. Wording that many items share becomes one row."""
-
-    def fits(texts: Templates, width: int, starts: np.ndarray, _: np.ndarray) -> np.ndarray:
-        return np.minimum(texts.tokens.counts[texts.tokens.owners[starts]], window) == width
-
     widths = list(range(min(min_item_tokens, window), window + 1))
     templated = ~F.col("verbatim")
     return (
         benchmark.select(F.col("item_id").cast("bigint"), readable().alias("text"))
         .mapInArrow(
-            lambda batches: _windows(batches, widths, slot_words, fits), f"item_id bigint, {_WINDOW}"
+            lambda batches: _widest_windows(batches, widths, slot_words),
+            f"item_id bigint, {_WINDOW}",
         )
         .groupBy(
             "verbatim",
@@ -102,37 +98,45 @@ def _bit_filter(items: DataFrame) -> np.ndarray:
     return words
 
 
-def _windows(batches: Batches, widths: list[int], slot_words: SlotWords, choose: Choice) -> Batches:
+def _widest_windows(batches: Batches, widths: list[int], slot_words: SlotWords) -> Batches:
+    """Each text's windows of the greatest width that it can fill."""
     for batch in in_pieces(batches):
         texts = Templates.of(batch["text"], slot_words)
-        for verbatim in (True, False):
-            hasher = SpanHasher(texts.literal if verbatim else texts.canonical)
-            for width in widths:
-                starts = texts.tokens.window_starts(width)
-                starts = starts[choose(texts, width, starts, hasher(starts, starts + width))]
-                tokens = starts[:, None] + np.arange(width)
-                if not verbatim:
-                    tokens = tokens[2 * texts.is_slot[tokens].sum(axis=1) <= width]
-                if len(tokens):
-                    yield _window_rows(batch.drop_columns("text"), texts, hasher, tokens, verbatim)
+        fitting = np.minimum(texts.tokens.counts, max(widths))[texts.tokens.owners]
+        for width, verbatim in product(widths, (True, False)):
+            starts = texts.tokens.window_starts(width)
+            yield from _window_rows(batch, texts, starts[fitting[starts] == width], width, verbatim)
+
+
+def _likely_windows(
+    batches: Batches, widths: list[int], slot_words: SlotWords, bits: np.ndarray
+) -> Batches:
+    """The windows of all widths that pass the bit filter."""
+    for batch in in_pieces(batches):
+        texts = Templates.of(batch["text"], slot_words)
+        for width, verbatim in product(widths, (True, False)):
+            starts = texts.tokens.window_starts(width)
+            digests = texts.digests(starts, width, verbatim)
+            passes = bits[(digests >> 6) & (len(bits) - 1)] >> (digests & 63) & 1
+            yield from _window_rows(batch, texts, starts[passes == 1], width, verbatim)
 
 
 def _window_rows(
-    keys: pa.RecordBatch, texts: Templates, hasher: SpanHasher, tokens: np.ndarray, verbatim: bool
-) -> pa.RecordBatch:
-    count, width = tokens.shape
-    starts = tokens[:, 0]
-    owners = texts.tokens.owners[starts]
-    return rows_about(
-        keys,
-        owners,
-        position=(starts - texts.tokens.offsets[owners]).astype(np.int32),
-        verbatim=np.full(count, verbatim),
-        digest=hasher(starts, starts + width),
-        refs=pa.ListArray.from_arrays(
-            offsets_of(np.full(count, width)), texts.back_references[tokens].ravel()
-        ),
-    )
+    batch: pa.RecordBatch, texts: Templates, starts: np.ndarray, width: int, verbatim: bool
+) -> Batches:
+    tokens = starts[:, None] + np.arange(width)
+    if not verbatim:
+        tokens = tokens[2 * texts.is_slot[tokens].sum(axis=1) <= width]
+    if len(starts := tokens[:, 0]):
+        owners, refs = texts.tokens.owners[starts], texts.back_references[tokens].ravel()
+        yield rows_about(
+            batch.drop_columns("text"),
+            owners,
+            position=(starts - texts.tokens.offsets[owners]).astype(np.int32),
+            verbatim=np.full(len(starts), verbatim),
+            digest=texts.digests(starts, width, verbatim),
+            refs=pa.ListArray.from_arrays(np.arange(len(starts) + 1) * width, refs),
+        )
 
 
 def _per_document(matches: DataFrame) -> DataFrame:

@@ -21,6 +21,11 @@ def document_key() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id"), "text_key": F.xxhash64("text")}
 
 
+def key_layout(docs: DataFrame) -> str:
+    """The columns of :data:`DOCUMENT_KEY` with their types, for a task's output."""
+    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint"
+
+
 def readable(text: Column | str = "text") -> Column:
     """The text as operators read it: null is empty, and bytes that aren't UTF-8 are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

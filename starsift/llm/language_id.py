@@ -2,7 +2,7 @@
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,9 @@ from starsift.llm.hashing import GOLDEN, SparseRows
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 
-# Languages times buckets. As 4-byte floats, the broadcast matrix stays within 128 MB.
-MAX_MODEL_CELLS = 2**25
+# The broadcast matrix has at most 2^25 cells, or 128 MB. Very many languages get fewer buckets each.
+_MODEL_BITS = 25
+_MAX_LANGUAGES = 30_000
 
 # Each language's n-gram distribution is blended with this share of all languages' distribution.
 # Unlike adding a constant to each count, that doesn't favour languages with little training text.
@@ -80,11 +81,11 @@ def fit_language_model(
     count each time. Tasks send only their sums, so the shuffle doesn't grow with the texts.
     """
     labelled = examples.where(F.col("lang") != UNDETERMINED)
-    most = MAX_MODEL_CELLS >> grams.bits
-    found = labelled.select("lang").distinct().limit(most + 1).collect()
-    if len(found) > most:
-        raise UnusableInput(f"Over {most} languages need fewer than {grams.bits} bits.")
+    found = labelled.select("lang").distinct().limit(_MAX_LANGUAGES + 1).collect()
+    if len(found) > _MAX_LANGUAGES:
+        raise UnusableInput("The column lang has more values than there are languages.")
     languages = sorted(row.lang for row in found)
+    grams = replace(grams, bits=min(grams.bits, _MODEL_BITS - len(languages).bit_length()))
     sums = (
         labelled.where(F.col("text").isNotNull())
         .select("lang", readable().alias("text"))

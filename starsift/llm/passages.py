@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starsift.llm.batches import Batches, in_pieces, offsets_of, ranges, rows_about, run_bounds
 from starsift.llm.documents import (
     DOCUMENT_KEY,
+    key_layout,
     keyed_texts,
     readable,
     store,
@@ -58,12 +59,10 @@ def remove_repeated_passages(
     under one id rank by their hash. Repeated rows are one document and get the same result.
     """
     cutter = _Cutter(UNIT_ENDS[unit], min_words, window_words)
-    key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key bigint"
-    units = keyed_texts(docs).mapInArrow(
-        cutter.units, f"{key}, is_anchor boolean, start int, size int, digest bigint"
-    )
+    placed = f"{key_layout(docs)}, start int, digest bigint"
+    units = keyed_texts(docs).mapInArrow(cutter.units, f"{placed}, size int, is_anchor boolean")
     repeats = store(_repeats_per_document(store(units), min_words))
-    windows = texts_with(docs, repeats).mapInArrow(cutter.windows, f"{key}, start int, digest bigint")
+    windows = texts_with(docs, repeats).mapInArrow(cutter.windows, placed)
 
     # Listing the windows that are first of their kind needs no join on digests, which may be hot.
     document = F.struct(*DOCUMENT_KEY).alias("document")
@@ -141,10 +140,10 @@ class _Cutter:
                 yield rows_about(
                     batch.select(DOCUMENT_KEY),
                     owners,
-                    is_anchor=np.full(len(starts), is_anchor),
                     start=(starts - words.offsets[owners]).astype(np.int32),
-                    size=sizes.astype(np.int32),
                     digest=digests,
+                    size=sizes.astype(np.int32),
+                    is_anchor=np.full(len(starts), is_anchor),
                 )
 
     def windows(self, batches: Batches) -> Batches:
@@ -162,7 +161,9 @@ class _Cutter:
             keys = batch.select(DOCUMENT_KEY)
             yield rows_about(keys, owners, start=starts.astype(np.int32), digest=digests)
 
-    def cut(self, texts: pa.Array, units: pa.Array, anchored: pa.Array, firsts: pa.Array) -> pa.Array:
+    def cut(
+        self, texts: pa.Array, units: pa.Array, anchored: pa.Array, firsts: pa.Array
+    ) -> pa.Array:
         """What is left of each text, its cuts and their words. A null text has nothing to cut."""
         span = pa.struct({"start": pa.int32(), "end": pa.int32()})
         outcomes = (

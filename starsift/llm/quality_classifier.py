@@ -66,7 +66,7 @@ class WordGrams:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learner's settings. A weight's rate is ``alpha / (beta + root of its squared gradients)``.
+    """The learner. A weight's rate is ``alpha / (beta + root of its squared gradients)``.
 
     Its state has two rows: the adjusted sums of gradients, and the sums of their squares.
     """

@@ -26,9 +26,15 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     records = materialize(records.withColumn("payload_bytes", size).drop("payload"))
     responses = records.where(F.col("record_type") == "response")
     revisits = records.where(F.col("record_type") == "revisit").drop("payload_bytes")
-    originals = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes")
-    return responses.unionByName(join_table(revisits, originals, "refers_to")).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    key = ["refers_to", "payload_digest"]
+    originals = join_table(
+        responses.withColumn("refers_to", F.col("page_id")),
+        materialize(revisits.select(key).distinct()),
+        key,
+    )
+    sizes = materialize(originals.select(*key, "payload_bytes").distinct())
+    return responses.unionByName(join_table(revisits, sizes, key)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 

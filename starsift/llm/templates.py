@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starsift.llm.hashing import Words, hash_strings
+from starsift.llm.hashing import SpanHasher, Words, hash_strings
 
 # A number with its separators, a run of letters, or the sign of a unit. Anything else only parts
 # tokens, so "$1,200." is two of them.
@@ -46,7 +46,7 @@ class SlotWords:
 
 @dataclass(frozen=True)
 class Templates:
-    """For each token of several texts, the hash of its ``literal`` and of its ``canonical`` form."""
+    """For each token of several texts, the hashes of its ``literal`` and ``canonical`` form."""
 
     tokens: Words
     literal: np.ndarray
@@ -76,6 +76,14 @@ class Templates:
         )
         return cls(tokens, literal[tokens.codes], canonical[tokens.codes])
 
+    def digests(self, starts: np.ndarray, width: int, verbatim: bool) -> np.ndarray:
+        """The hashes of windows of tokens, either as they are written or as templates."""
+        return self._hashers[verbatim](starts, starts + width)
+
+    @cached_property
+    def _hashers(self) -> dict[bool, SpanHasher]:
+        return {True: SpanHasher(self.literal), False: SpanHasher(self.canonical)}
+
     @cached_property
     def is_slot(self) -> np.ndarray:
         return self.literal != self.canonical
