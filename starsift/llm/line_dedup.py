@@ -8,11 +8,13 @@ with the earliest of them and never with all.
 Everything here is built from Spark's own functions and runs in the JVM.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import let
-from starsift.llm.documents import DOCUMENT_KEY, hashed_side, keyed_texts, readable, with_facts
+from starsift.functions.arrays import largest_count, let
+from starsift.llm.documents import DOCUMENT_KEY, keyed_texts, readable, texts_with, with_facts
 from starsift.operators.joins import join_table
 from starsift.sources.scratch import materialize
 
@@ -120,20 +122,14 @@ def _sharing_a_segment(firsts: DataFrame) -> DataFrame:
 
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Each ``place`` once, with its ``line``."""
-    document = F.struct(*DOCUMENT_KEY).alias("document")
-    wanted = materialize(_line_numbers(places).select(document, "line_nos"))
 
     def picked(lines: Column) -> Column:
         return F.transform(
             "line_nos", lambda at: F.struct(at.alias("line_no"), _trimmed(lines[at]).alias("line"))
         )
 
-    found = (
-        keyed_texts(docs)
-        .select(document, "text")
-        .join(hashed_side(wanted), "document")
-        .select("document.*", F.inline(let(_lines(F.col("text")), picked)))
-    )
+    wanted = texts_with(docs, materialize(_line_numbers(places)))
+    found = wanted.select(*DOCUMENT_KEY, F.inline(let(_lines(F.col("text")), picked)))
     return _placed(found, "line").distinct()
 
 
@@ -150,11 +146,27 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
     earlier_lines = lines.toDF("earlier", "earlier_line")
     return (
         join_table(join_table(candidates, lines, "place"), earlier_lines, "earlier")
-        .where(F.levenshtein("line", "earlier_line", max_edits) >= 0)
+        .where(_within(F.col("line"), F.col("earlier_line"), max_edits))
         .select("place")
     )
 
 
+def _within(left: Column, right: Column, max_edits: int) -> Column:
+    """Whether two lines are within ``max_edits``, judged without their common start and end.
+
+    Spark's edit distance takes quadratic time even with a limit, which long lines can't afford.
+    """
+
+    def without_common(pair: Column, end: Callable, other_end: Callable) -> Column:
+        shorter = F.least(F.length(pair[0]), F.length(pair[1]))
+        size = largest_count(shorter, lambda count: end(pair[0], count) == end(pair[1], count))
+        return let(size, lambda n: F.transform(pair, lambda one: other_end(one, F.length(one) - n)))
+
+    rests = let(F.array(left, right), lambda pair: without_common(pair, F.left, F.right))
+    middles = let(rests, lambda pair: without_common(pair, F.right, F.left))
+    return let(middles, lambda pair: F.levenshtein(pair[0], pair[1], max_edits) >= 0)
+
+
 def _variants(lines: DataFrame, gaps: int) -> DataFrame:
     """A row with the hashed ``variant`` for every way to cut ``gaps`` gaps into a line.
 
