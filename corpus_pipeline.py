@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return just the columns of a documents table, and an empty table stays empty. Nulls,
 ties and repeated rows are treated as the stage's operator in :mod:`starsift.llm` describes.
+
+To write the mix to a new folder: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from starsift.llm.mixing import mix_sources, tempered_weights
 from starsift.llm.near_duplicates import find_near_duplicates
 from starsift.llm.tables import read_corpus
 from starsift.operators.sizing import spread
+from starsift.session import build_session
 from starsift.sources.scratch import scratch_folder, scratch_scope
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -82,3 +87,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = spread(store(stage(spark, docs, sf_dir), output))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix, as Parquet in training order")
+    args = parser.parse_args()
+    run(build_session(), args.data).orderBy("slot", "doc_id").write.parquet(args.output)
