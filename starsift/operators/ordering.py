@@ -53,7 +53,7 @@ def number_by_keys(rows: DataFrame, keys: Sequence[str], name: str, after: int =
     )
     layout = ", ".join(f"{column}: bigint" for column in keys)
     firsts = constant([one.first.asDict() for one in ranges[1:]], f"array<struct<{layout}>>")
-    starts = constant(list(accumulate((one.size for one in ranges), initial=after)), "array<bigint>")
+    starts = constant([*accumulate((one.size for one in ranges), initial=after)], "array<bigint>")
     rank = F.row_number().over(Window.partitionBy("_range").orderBy(*keys))
     placed = rows.withColumn("_range", count_at_most(firsts, key))
     return placed.select((F.get(starts, "_range") + rank).alias(name), *rows.columns)

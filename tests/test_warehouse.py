@@ -196,5 +196,5 @@ def test_a_glob_adopts_every_file(spark, tmp_path):
     banks = write_parquet(tmp_path / "banks.parquet", BANKS, KNOWN_BANKS)
     for row in STORED:
         write_parquet(tmp_path / "parts" / f"{row[0]}.parquet", STORED_REVIEWS, [row])
-    adopted = Warehouse.from_files(spark, str(tmp_path / "out"), banks, f"{tmp_path}/parts/*.parquet")
+    adopted = Warehouse.from_files(spark, str(tmp_path / "out"), banks, f"{tmp_path}/parts/*")
     assert rows_of(adopted.reviews(), "review_id") == [(4,), (7,), (9,)]
