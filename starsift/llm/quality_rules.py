@@ -8,6 +8,7 @@ no text is shuffled.
 
 from dataclasses import dataclass
 from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,23 +24,26 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # White space other than the space itself, and the signs that markup and spam leave behind.
 _BREAKS = "\t\n\x0b\x0c\r"
-_SYMBOL = "[#*$%&|<>]"
+_SYMBOLS = "#*$%&|<>"
 
-# Most of any text is small or caseless letters and white space, which are two classes. These are
-# the others: capitals, digits and the punctuation of sentences. What is left makes a last class.
-_PLAIN = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]++"
+# The classes are white space, small or caseless letters, these three, and whatever is left.
+_LETTER = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 _MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", "[.,;:'\"()\\-’“”«»。、，]")
 _CLASS_COUNT = len(_MARKED_CLASSES) + 3
 
+# Java looks listed characters up in a table, so removing these first leaves little for the slower
+# Unicode classes to test.
+_PLAIN = f"[{ascii_lowercase} {_BREAKS}]+"
+
 
 @dataclass(frozen=True)
 class Limits:
-    """When a text fails. A histogram of fewer than ``min_chars`` or ``min_tokens`` isn't judged."""
+    """When a text fails, and how many characters or words a histogram needs to be judged."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_chars: int = 100
-    min_tokens: int = 30
+    min_judged_chars: int = 100
+    min_judged_words: int = 30
     max_char_distance: float = 0.18
     max_word_distance: float = 0.22
 
@@ -48,8 +52,9 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> Da
     """One row per ``lang`` with its histograms over all of ``docs``; null is a language of its own.
 
     ``char_counts`` is each character class's median count per thousand characters, which the junk
-    in a corpus hardly shifts. ``word_counts`` counts each of the language's ``common_words``, ties
-    going to the word that sorts first, and lastly all other words together.
+    in a corpus hardly shifts. ``word_counts`` counts each of the language's ``common_words``, and
+    lastly all other words together. Those are its commonest words as written, leaving out any with
+    a comma; ties go to the word that sorts first.
     """
     texts = docs.select("lang", readable().alias("text"))
     # Spark's exact median counts distinct values, of which rounding leaves at most 1,001.
@@ -63,9 +68,10 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> Da
     # Each text also lists a null word that weighs as much as all its words, to total them.
     weight = F.when(F.col("word").isNull(), F.col("size")).otherwise(1)
     counts = (
-        texts.select("lang", F.explode_outer(F.array(_tokens(F.col("text")))).alias("tokens"))
-        .select("lang", F.size("tokens").alias("size"), "tokens")
-        .select("lang", "size", F.explode_outer(F.array_append("tokens", None)).alias("word"))
+        texts.select("lang", F.explode_outer(F.array(_words(F.col("text")))).alias("words"))
+        .select("lang", F.size("words").alias("size"), "words")
+        .select("lang", "size", F.explode_outer(F.array_append("words", None)).alias("word"))
+        .where(F.col("word").isNull() | ~F.col("word").contains(","))
         .groupBy("lang", "word")
         .agg(F.sum(weight).alias("count"))
     )
@@ -90,82 +96,82 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Judge each whole ``text`` against the :func:`language_references` row of its ``lang``.
 
-    Adds the columns of :func:`text_counts`; ``base_failed``, for too few or mostly repeated words;
-    ``char_distance`` and ``word_distance``, from 0 to 1; and ``kept``. A short text strays from its
-    language by chance, so the limit on a distance widens by what sampling alone explains.
+    Words are the runs of characters between ASCII white space. Adds ``n_words``; their code points
+    ``word_chars``; ``n_symbols``; ``n_dup_lines``, the lines with a word that equal an earlier one;
+    ``n_repeat_words``, the words in any three consecutive words that the text has more than once;
+    ``base_failed``, for too few or mostly repeated words; ``char_distance`` and ``word_distance``,
+    from 0 to 1; and ``kept``. A short text strays from its language by chance, so the limit on a
+    distance widens by what sampling alone explains.
 
     A distance is null, and no ground for rejection, if the text is below the minimum length or its
     language has no reference. For a null language only the characters are compared, since such
     texts share no common words. A null text has no words and fails. Rows are judged one by one, so
     repeated rows get equal results.
     """
-    key, name = spare_name(docs, "language"), spare_name(docs, "reference")
+    stems = ("language", "reference", "text", "words", "windows")
+    key, reference, text, words, windows = working = [spare_name(docs, stem) for stem in stems]
     language = F.struct(F.col("lang").alias("lang"))
-    table = materialize(references.select(language.alias(key), F.struct("*").alias(name)))
-    joined = join_table(docs.withColumn(key, language), table, key, "left")
-    reference, text = F.col(name), readable()
-
-    def verdict(counts: Column, chars: Column, words: Column) -> Column:
-        repeats = 100 * counts["n_repeat_words"] > limits.max_repeat_percent * counts["n_words"]
-        failed = (counts["n_words"] < limits.min_words) | repeats
-        return F.struct(
-            *(counts[field].alias(field) for field in COUNTS),
-            failed.alias("base_failed"),
-            (~(failed | chars["too_far"] | words["too_far"])).alias("kept"),
-            chars["distance"].alias("char_distance"),
-            words["distance"].alias("word_distance"),
-        )
-
-    measures = F.struct(
-        text_counts(text).alias("counts"),
+    table = materialize(references.select(language.alias(key), F.struct("*").alias(reference)))
+    # As columns, and not values bound in a lambda, the splitting and the sorting are compiled.
+    prepared = (
+        join_table(docs.withColumn(key, language), table, key, "left")
+        .withColumn(text, readable())
+        .withColumn(words, _words(F.col(text)))
+        .withColumn(windows, _sorted_windows(F.col(words)))
+    )
+    measures = _measures(*map(F.col, (text, words, windows, reference)), limits)
+    verdict = let(measures, lambda found: _verdict(found, limits))
+    return with_fields(prepared, verdict).drop(*working)
+
+
+def jensen_shannon_distance(left: Column, right: Column) -> Column:
+    """The distance in bits between two arrays of counts, from 0 to 1. Null if one is all zeros."""
+
+    def surprise(share: Column, other: Column) -> Column:
+        return F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (share + other)))
+
+    terms = F.zip_with(_shares(left), _shares(right), lambda p, q: surprise(p, q) + surprise(q, p))
+    return F.sqrt(F.abs(_total(terms)) / 2)
+
+
+def _measures(
+    text: Column, words: Column, windows: Column, reference: Column, limits: Limits
+) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(f" {_BREAKS}")) != "")
+    counts = (
+        F.size(words),
+        F.length(text) - _occurrences(text, f" {_BREAKS}"),
+        _occurrences(text, _SYMBOLS),
+        let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
+        _words_in_repeated_windows(words, windows),
+    )
+    return F.struct(
+        *(count.cast("bigint").alias(name) for name, count in zip(COUNTS, counts)),
         _compared(
             _class_counts(text),
             reference["char_counts"],
-            limits.min_chars,
+            limits.min_judged_chars,
             limits.max_char_distance,
         ).alias("chars"),
         _compared(
-            _common_word_counts(text, reference["common_words"]),
+            _common_word_counts(words, reference["common_words"]),
             F.when(F.col("lang").isNotNull(), reference["word_counts"]),
-            limits.min_tokens,
+            limits.min_judged_words,
             limits.max_word_distance,
         ).alias("words"),
     )
-    result = let(measures, lambda found: verdict(found["counts"], found["chars"], found["words"]))
-    return with_fields(joined, result).drop(key, name)
-
-
-def text_counts(text: Column) -> Column:
-    """A struct of counts over the runs of characters between ASCII white space.
-
-    Beside ``n_words``, their code points ``word_chars``, and ``n_symbols``, it has ``n_dup_lines``,
-    the lines with a word that equal an earlier line, and ``n_repeat_words``, the words in any three
-    consecutive words that the text has more than once.
-    """
-    spaced = reduce(lambda so_far, gap: F.replace(so_far, F.lit(gap), F.lit(" ")), _BREAKS, text)
-    lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(f" {_BREAKS}")) != "")
-
-    def counts(words: Column) -> Column:
-        figures = (
-            F.size(words),
-            F.length(F.array_join(words, "")),
-            F.regexp_count(text, F.lit(_SYMBOL)),
-            let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
-            _words_in_repeated_windows(words),
-        )
-        return F.struct(*(one.cast("bigint").alias(name) for name, one in zip(COUNTS, figures)))
 
-    return let(F.array_remove(F.split(spaced, " "), ""), counts)
 
-
-def jensen_shannon_distance(left: Column, right: Column) -> Column:
-    """The distance in bits between two arrays of counts, from 0 to 1. Null if one is all zeros."""
-
-    def surprise(share: Column, other: Column) -> Column:
-        return F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (share + other)))
-
-    terms = F.zip_with(_shares(left), _shares(right), lambda p, q: surprise(p, q) + surprise(q, p))
-    return F.sqrt(F.abs(_total(terms)) / 2)
+def _verdict(found: Column, limits: Limits) -> Column:
+    repeats = 100 * found["n_repeat_words"] > limits.max_repeat_percent * found["n_words"]
+    failed = (found["n_words"] < limits.min_words) | repeats
+    return F.struct(
+        *(found[name].alias(name) for name in COUNTS),
+        failed.alias("base_failed"),
+        (~(failed | found["chars"]["too_far"] | found["words"]["too_far"])).alias("kept"),
+        found["chars"]["distance"].alias("char_distance"),
+        found["words"]["distance"].alias("word_distance"),
+    )
 
 
 def _total(values: Column) -> Column:
@@ -201,51 +207,75 @@ def _compared(counts: Column, reference: Column, min_size: int, max_distance: fl
     return let(counts, measured)
 
 
-def _class_counts(text: Column) -> Column:
-    def counts(whole: Column, marked: Column) -> Column:
-        size = F.octet_length(whole)
-        spaces = sum(size - F.octet_length(F.replace(whole, F.lit(gap))) for gap in f" {_BREAKS}")
-        plain = F.array(F.length(whole) - F.length(marked) - spaces, spaces)
-        others = F.array(*(F.regexp_count(marked, F.lit(one)) for one in _MARKED_CLASSES))
-        return F.concat(plain.cast("array<bigint>"), _with_remainder(others, F.length(marked)))
+def _words(text: Column) -> Column:
+    spaced = reduce(lambda so_far, gap: F.replace(so_far, F.lit(gap), F.lit(" ")), _BREAKS, text)
+    return F.array_remove(F.split(spaced, " "), "")
 
-    def of_text(whole: Column) -> Column:
-        return let(F.regexp_replace(whole, _PLAIN, ""), lambda marked: counts(whole, marked))
 
-    return let(text, of_text)
+def _occurrences(text: Column, ascii_characters: str) -> Column:
+    rest = reduce(lambda so_far, one: F.replace(so_far, F.lit(one)), ascii_characters, text)
+    return F.octet_length(text) - F.octet_length(rest)
 
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}]++"), 0)
+def _class_counts(text: Column) -> Column:
+    def counts(rest: Column, spaces: Column) -> Column:
+        letters = F.length(text) - spaces - F.length(F.regexp_replace(rest, _LETTER, ""))
+        marked = (F.regexp_count(rest, F.lit(one)) for one in _MARKED_CLASSES)
+        return _with_remainder(F.array(spaces, letters, *marked), F.length(text))
+
+    def from_rest(rest: Column) -> Column:
+        return let(_occurrences(text, f" {_BREAKS}"), lambda spaces: counts(rest, spaces))
+
+    return let(F.regexp_replace(text, _PLAIN, ""), from_rest)
 
 
-def _common_word_counts(text: Column, common: Column) -> Column:
+def _common_word_counts(words: Column, common: Column) -> Column:
     def counts(hits: Column) -> Column:
-        return F.transform(
-            common, lambda _, at: F.size(hits) - F.size(F.array_remove(hits, (at + 1).cast("long")))
-        )
+        size = F.size(hits)
+        return F.transform(common, lambda _, at: size - F.size(F.array_remove(hits, at + 1)))
+
+    def ranks(listed: Column) -> Column:
+        return F.array_remove(F.transform(words, lambda word: F.find_in_set(word, listed)), 0)
+
+    return _with_remainder(let(let(F.array_join(common, ","), ranks), counts), F.size(words))
+
+
+def _position_bits(words: Column) -> Column:
+    return F.coalesce(F.length(F.bin(F.size(words))), F.lit(0))
+
+
+def _sorted_windows(words: Column) -> Column:
+    """Each three-word window as its hash above its position, sorted, so that equal ones adjoin.
+
+    Plain numbers sort many times faster than structs.
+    """
+    count = F.greatest(F.size(words) - 2, F.lit(0))
+    windows = F.arrays_zip(*(F.slice(words, first, count) for first in (1, 2, 3)))
+
+    def packed(window: Column, at: Column, bits: Column) -> Column:
+        return F.call_function("shiftleft", F.xxhash64(window), bits).bitwiseOR(at)
 
-    def from_ranks(ranks: Column) -> Column:
-        return _with_remainder(let(F.array_remove(ranks, 0), counts), F.size(ranks))
+    def all_packed(bits: Column) -> Column:
+        return F.transform(windows, lambda window, at: packed(window, at, bits))
 
-    return let(F.transform(_tokens(text), lambda word: F.array_position(common, word)), from_ranks)
+    return F.sort_array(let(_position_bits(words), all_packed))
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the windows by a 64-bit hash puts equal ones side by side, in n log n steps."""
+def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
+    def positions(entry: Column, bits: Column) -> Column:
+        start = F.pmod(entry, F.call_function("shiftleft", F.lit(1), bits)).cast("int")
+        return F.sequence(start, start + 2)
 
-    def window(word: Column, at: Column) -> Column:
-        key = F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
-        return F.struct(key.alias("key"), at.alias("at"))
+    def if_equal(both: Column) -> Column:
+        return F.when(F.slice(words, both[0] + 1, 3) == F.slice(words, both[3] + 1, 3), both)
 
-    def covered(ordered: Column) -> Column:
-        def is_repeated(one: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (one["key"] == before["key"]) | (one["key"] == after["key"])
+    def covered(one: Column, other: Column, bits: Column) -> Column:
+        same_hash = F.call_function("shiftright", one.bitwiseXOR(other), bits) == 0
+        both = F.concat(positions(one, bits), positions(other, bits))
+        return F.coalesce(F.when(same_hash, let(both, if_equal)), F.array().cast("array<int>"))
 
-        starts = F.filter(ordered, is_repeated)["at"]
-        positions = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(positions))
+    def all_covered(bits: Column) -> Column:
+        following = F.slice(windows, 2, F.size(windows))
+        return F.zip_with(windows, following, lambda one, other: covered(one, other, bits))
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(firsts, window)), covered)
+    return F.size(F.array_distinct(F.flatten(let(_position_bits(words), all_covered))))
