@@ -8,23 +8,22 @@ Tasks open archives through PyArrow, which reaches shared disks, HDFS, S3 and GC
 """
 
 import gzip
-import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import chain
-from urllib.parse import quote
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from starsift.errors import UnusableInput
 from starsift.llm.batches import Batches, offsets_of, piece_bounds
+from starsift.llm.warc_records import format_record, gzip_members, parse_record
 from starsift.operators.joins import join_table
 from starsift.sources.filesystem import Location
 from starsift.sources.scratch import materialize
@@ -44,9 +43,7 @@ RECORD = """page_id bigint, url string, record_type string, refers_to bigint,
 
 _DESCRIPTION = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest"]
 _RANGE = ["archive", "offset", "length"]
-_BLANK_LINE = b"\r\n\r\n"
-_NO_URL = "about:blank"
-_REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_ROWS_AT_ONCE = 4096
 
 
 def write_archives(
@@ -70,7 +67,7 @@ def write_archives(
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     records = pages.select(
         F.col("page_id").cast("bigint").alias("page_id"),
-        "url",
+        F.make_valid_utf8("url").alias("url"),
         payload.alias("payload"),
         F.octet_length(payload).cast("bigint").alias("payload_bytes"),
         F.sha2(payload, 256).alias("payload_digest"),
@@ -106,17 +103,28 @@ def read_index(spark: SparkSession, location: str) -> DataFrame:
     return index.withColumn("archive", F.concat(F.lit(folder), "archive"))
 
 
+def index_archives(spark: SparkSession, archives: str) -> DataFrame:
+    """Index ``.warc.gz`` files from elsewhere, given as a folder or a glob, by streaming them once.
+
+    The columns are those of :func:`read_index`, null where a record doesn't say. Write the result,
+    so that later reads need no such scan.
+    """
+    files = spark.read.format("binaryFile").load(archives)
+    layout = to_arrow_schema(StructType.fromDDL(INDEX))
+    paths = files.select(F.col("_metadata.file_path").alias("archive"))
+    return paths.mapInArrow(lambda batches: _scan(batches, layout), INDEX)
+
+
 def follow_revisits(selected: DataFrame, index: DataFrame) -> DataFrame:
-    """Point the revisits among some index rows at the bytes of the response that they refer to."""
-    key = ["refers_to", "payload_digest"]
-    wanted = materialize(selected.where(F.col("refers_to").isNotNull()).select(key).distinct())
-    responses = index.where(F.col("record_type") == "response")
+    """Point the revisits among some index rows at the bytes of a response with their payload."""
+    key, is_revisit = "payload_digest", F.col("record_type") == "revisit"
+    wanted = materialize(selected.where(is_revisit).select(key).distinct())
     targets = materialize(
-        join_table(responses.withColumn("refers_to", F.col("page_id")), wanted, key, "left_semi")
+        join_table(index.where(F.col("record_type") == "response"), wanted, key, "left_semi")
         .groupBy(key)
         .agg(F.min(F.struct(*_RANGE)).alias("target"))
     )
-    moved = {part: F.coalesce(F.col("target")[part], part) for part in _RANGE}
+    moved = {part: F.coalesce(F.when(is_revisit, F.col("target")[part]), part) for part in _RANGE}
     joined = join_table(selected.select(*_DESCRIPTION, *_RANGE), targets, key, "left")
     return joined.withColumns(moved).select(*_DESCRIPTION, *_RANGE)
 
@@ -131,11 +139,12 @@ def read_records(
     """
     wanted = selected.drop("record")
     schema = StructType([*wanted.schema, StructField("record", StructType.fromDDL(RECORD))])
-    # The id lets a record that very many rows point at be shared among tasks.
+    kind = to_arrow_type(schema["record"].dataType)
+    # The id and URL let a record that very many rows point at be shared among tasks.
     return (
-        wanted.repartitionByRange("archive", "offset", "page_id")
+        wanted.repartitionByRange("archive", "offset", "page_id", "url")
         .sortWithinPartitions("archive", "offset")
-        .mapInArrow(lambda batches: _read(batches, max_gap_bytes, max_read_bytes), schema)
+        .mapInArrow(lambda batches: _read(batches, kind, max_gap_bytes, max_read_bytes), schema)
     )
 
 
@@ -171,7 +180,7 @@ def _write(batches: Batches, folder: str, date: str, archive_bytes: int) -> Batc
         name = f"{uuid.uuid4().hex}.warc.gz"
         with files.open_output_stream(f"{path}/{name}", compression=None) as archive:
             for piece in chain([first], pieces):
-                members = [gzip.compress(_format(row, date), 6) for row in piece.to_pylist()]
+                members = [gzip.compress(format_record(row, date), 6) for row in piece.to_pylist()]
                 lengths = np.array([len(member) for member in members])
                 place = [[name] * len(piece), archive.tell() + offsets_of(lengths)[:-1], lengths]
                 archive.write(b"".join(members))
@@ -181,44 +190,23 @@ def _write(batches: Batches, folder: str, date: str, archive_bytes: int) -> Batc
                     break
 
 
-def _format(page: dict, date: str) -> bytes:
-    digest = page["payload_digest"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Length: {page['payload_bytes']}\r\n"
-    block = f"{http}Content-Type: text/html; charset=utf-8".encode() + _BLANK_LINE + page["payload"]
-    fields = {
-        "WARC-Type": page["record_type"],
-        "WARC-Record-ID": _record_id(page["page_id"], page["url"], digest),
-        "WARC-Date": date,
-        "WARC-Target-URI": _target(page["url"]),
-        "WARC-Page-ID": page["page_id"],
-        "WARC-Payload-Digest": f"sha256:{digest}",
-        "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(block),
-    }
-    if page["refers_to"] is not None:
-        fields |= {
-            "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(page["refers_to"], page["refers_to_url"], digest),
-            "WARC-Refers-To-Target-URI": _target(page["refers_to_url"]),
-            "WARC-Refers-To-Date": date,
-            "WARC-Refers-To-Page-ID": page["refers_to"],
-        }
-    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
-
-
-def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url} {digest}')}>"
+def _scan(batches: Batches, layout: pa.Schema) -> Batches:
+    for uri in (uri for batch in batches for uri in batch["archive"].to_pylist()):
+        files, path = _file_system(uri)
+        with files.open_input_stream(path, compression=None, buffer_size=MAX_READ_BYTES) as archive:
+            rows = (_index_row(uri, *member) for member in gzip_members(archive))
+            for some in batched(rows, _ROWS_AT_ONCE):
+                yield pa.RecordBatch.from_pylist(list(some), layout)
 
 
-def _target(url: str | None) -> str:
-    """The URL as a header value: a line break in it must not start a header of its own."""
-    return quote(url or _NO_URL, safe="%/:?#[]@!$&'()*+,;=")
+def _index_row(archive: str, offset: int, length: int, content: bytes) -> dict:
+    row = parse_record(content)._asdict()
+    payload = row.pop("payload")
+    size = None if payload is None else len(payload)
+    return row | {"payload_bytes": size, "archive": archive, "offset": offset, "length": length}
 
 
-def _read(batches: Batches, max_gap_bytes: int, max_read_bytes: int) -> Batches:
-    names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload"]
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
+def _read(batches: Batches, kind: pa.DataType, max_gap_bytes: int, max_read_bytes: int) -> Batches:
     for batch in batches:
         places, done = zip(*(batch[part].to_pylist() for part in _RANGE)), 0
         for group in coalesce_ranges(places, max_gap_bytes, max_read_bytes):
@@ -227,22 +215,6 @@ def _read(batches: Batches, max_gap_bytes: int, max_read_bytes: int) -> Batches:
             with files.open_input_file(path) as archive:
                 data = archive.read_at(last + last_length - start, start)
             members = (data[at - start : at - start + length] for _, at, length in group)
-            records = [_parse(gzip.decompress(member)) for member in members]
-            parsed = pa.array(records, pa.struct(zip(names, kinds)))
-            yield batch.slice(done, len(group)).append_column("record", parsed)
+            records = [parse_record(gzip.decompress(member)) for member in members]
+            yield batch.slice(done, len(group)).append_column("record", pa.array(records, kind))
             done += len(group)
-
-
-def _parse(record: bytes) -> tuple:
-    head, _, rest = record.partition(_BLANK_LINE)
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    digest, payload = fields["WARC-Payload-Digest"].removeprefix("sha256:"), None
-    if fields["WARC-Type"] == "response":
-        payload = rest[: int(fields["Content-Length"])].partition(_BLANK_LINE)[2]
-        if hashlib.sha256(payload).hexdigest() != digest:
-            raise UnusableInput(f"Record {fields['WARC-Record-ID']} does not match its digest.")
-    page_id, refers_to = (
-        int(fields[name]) if name in fields else None
-        for name in ("WARC-Page-ID", "WARC-Refers-To-Page-ID")
-    )
-    return page_id, fields["WARC-Target-URI"], fields["WARC-Type"], refers_to, digest, payload
