@@ -16,15 +16,23 @@ from starsift.llm.documents import readable, with_fields
 from starsift.llm.hashing import GOLDEN, SparseRows
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.5
 
-# The broadcast matrix has at most 2^25 cells, or 128 MB. Very many languages get fewer buckets each.
+# Below this score, a text has no clear language.
+MIN_SCORE = 0.65
+
+# The broadcast matrix has at most 2^25 cells, or 128 MB. Many languages get fewer buckets each.
 _MODEL_BITS = 25
 _MAX_LANGUAGES = 30_000
 
 # Each language's n-gram distribution is blended with this share of all languages' distribution.
 # Unlike adding a constant to each count, that doesn't favour languages with little training text.
 _POOLED_SHARE = 0.01
+
+# Overlapping n-grams are far from independent, and the plain posterior is 1 for nearly any text. So
+# the score trusts one n-gram per character and no more than this many, which leaves a text that
+# mixes languages in doubt however long it is.
+_INDEPENDENT_GRAMS = 20
+
 _PIECE_BYTES = 2**17
 
 
@@ -64,9 +72,10 @@ class LanguageModel:
         if self.languages:
             known = np.diff(counts.offsets) > 0
             evidence = np.stack([counts.dot(row) for row in self.log_probabilities], axis=1)
-            # Each character is seen once per n-gram length, which would overstate the evidence.
-            joint = evidence[known] / self.grams.longest + self.log_priors
+            joint = evidence[known] + self.log_priors
             best[known] = joint.argmax(axis=1)
+            trust = _INDEPENDENT_GRAMS / counts.row_sums(counts.values)[known]
+            joint *= np.minimum(trust, 1 / self.grams.longest)[:, None]
             scores[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
@@ -109,7 +118,7 @@ def fit_language_model(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its posterior probability ``score``, from the whole ``text`` alone.
+    """Add ``lang_pred`` and its tempered posterior ``score``, from the whole ``text`` alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     knows no language. A tie goes to the language that sorts first. Equal texts get equal results.
