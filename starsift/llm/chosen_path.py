@@ -5,28 +5,36 @@ coordinates on average, and each document moves to the child that its token ther
 at the threshold stays together in one child on average, while unlike pairs soon part. A node that
 is small enough compares all its documents; a crowded one branches again.
 
-Nodes are never gathered to be counted or split, so one may hold any share of the corpus.
+Near copies would stay together however often their node branched. So where most of a crowded node
+lies close to one centre, that core leaves the tree, and whatever could be similar to any of it
+becomes a candidate at once. Nodes are never gathered, so one may hold any share of the corpus.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import let
 from starsift.llm.batches import Batches, with_whole_groups
 from starsift.llm.components import LINKS, spanning_links
 from starsift.llm.documents import store
 from starsift.llm.shingles import SKETCH_BITS, TOKENS
 from starsift.operators.joins import join_table
+from starsift.operators.ordering import top_per_group
 from starsift.sources.tables import union_all
 
 # The sketches may cause this share of the allowed misses, and the trees the rest.
 _SKETCH_SHARE = 0.01
 
+# So many documents of a crowded node vote on its centre. Any centre gives the same recall.
+_VOTERS = 15
+
 
 @dataclass(frozen=True)
 class ChosenPath:
@@ -71,11 +79,12 @@ class ChosenPath:
         ``summaries`` has a ``doc_id``, ``tokens`` and a ``sketch``. The documents of a node that is
         still crowded at the last depth are much alike; all are candidates, linked to the first.
         """
+        limit = self.max_differing_bits
+        radius, distance = limit // 2, F.col("distance")
         roots = F.transform(F.sequence(F.lit(1), F.lit(self.trees)), lambda tree: F.xxhash64(tree))
-        active = summaries.select("doc_id", "tokens", "sketch", roots.alias("nodes"))
+        members = self._children(summaries.withColumn("node", F.explode(roots)))
         leaves, links = [], []
         for depth in range(1, self.max_depth + 1):
-            members = self._children(active)
             crowded = store(
                 members.groupBy("node")
                 .agg(F.min("doc_id").alias("parent"), F.count("*").alias("size"))
@@ -84,26 +93,57 @@ class ChosenPath:
             leaves.append(join_table(members, crowded, "node", "left_anti"))
             if crowded.isEmpty():
                 break
-            staying = join_table(members, crowded, "node")
+            crowd = join_table(members, crowded, "node")
             if depth == self.max_depth:
-                links.append(staying.select("doc_id", "parent"))
-            else:
-                paths = staying.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
-                active = store(active.drop("nodes").join(paths.hint("shuffle_hash"), "doc_id"))
+                links.append(crowd.select("doc_id", "parent"))
+                break
+            crowd = store(_with_distance_to_core(store(crowd), radius))
+            links.append(crowd.where(distance <= radius + limit).select("doc_id", "parent"))
+            branching = crowd.where(distance.isNull() | (distance > radius))
+            members = store(self._children(join_table(summaries, branching, "doc_id")))
 
-        limit = self.max_differing_bits
         by_leaf = union_all(leaves).repartition("node").sortWithinPartitions("node")
         return union_all([by_leaf.mapInArrow(lambda rows: _compare(rows, limit), LINKS), *links])
 
-    def _children(self, active: DataFrame) -> DataFrame:
+    def _children(self, members: DataFrame) -> DataFrame:
         node, pick = F.col("node"), F.col("pick")
         picks = F.floor(1 / self.threshold + F.pmod(F.xxhash64(node), 2**20) / 2**20)
         token = F.get("tokens", F.pmod(F.xxhash64(node, pick), TOKENS).cast("int"))
-        return (
-            active.withColumn("node", F.explode("nodes"))
-            .withColumn("pick", F.explode_outer(F.sequence(F.lit(1), picks)))
-            .select(F.xxhash64(node, pick, token).alias("node"), "doc_id", "sketch")
-        )
+        picked = members.withColumn("pick", F.explode_outer(F.sequence(F.lit(1), picks)))
+        return picked.select(F.xxhash64(node, pick, token).alias("node"), "doc_id", "sketch")
+
+
+def _with_distance_to_core(crowd: DataFrame, radius: int) -> DataFrame:
+    """Replace each ``sketch`` by its ``distance`` from the node's centre; null without a core."""
+    voters = F.col("voters")
+
+    def most(agrees: Callable[[Column], Column]) -> Column:
+        return 2 * F.size(F.filter(voters, agrees)) > F.size(voters)
+
+    def majority(word: int) -> Column:
+        def with_bit(bits: Column, at: Column) -> Column:
+            is_set = most(lambda sketch: F.getbit(sketch[word], at) == 1)
+            return F.shiftleft(bits, 1).bitwiseOR(is_set.cast("bigint"))
+
+        return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("bigint"), with_bit)
+
+    def is_dense(centre: Column) -> Column:
+        return most(lambda sketch: _differing(sketch, centre) <= radius)
+
+    cores = store(
+        top_per_group(crowd, ["node"], [F.xxhash64("node", "doc_id")], _VOTERS, "rank")
+        .groupBy("node")
+        .agg(F.collect_list("sketch").alias("voters"))
+        .withColumn("centre", F.array(*map(majority, range(SKETCH_BITS // 64))))
+        .where(let(F.col("centre"), is_dense))
+        .drop("voters")
+    )
+    distance = _differing(F.col("sketch"), F.col("centre")).alias("distance")
+    return join_table(crowd, cores, "node", "left").select("node", "doc_id", "parent", distance)
+
+
+def _differing(left: Column, right: Column) -> Column:
+    return sum(F.bit_count(left[at].bitwiseXOR(right[at])) for at in range(SKETCH_BITS // 64))
 
 
 def _binomial(trials: int, chance: float) -> np.ndarray:
@@ -116,8 +156,8 @@ def _compare(batches: Batches, max_differing_bits: int) -> Batches:
     """Compare the sketches of all documents within each leaf, for many leaves at once."""
     for batch in with_whole_groups(batches, "node"):
         nodes, ids = batch["node"].to_numpy(), batch["doc_id"].to_numpy()
-        packed = b"".join(batch["sketch"].to_numpy(zero_copy_only=False))
-        sketches = np.frombuffer(packed, np.uint64).reshape(len(ids), -1).T.copy()
+        packed = batch["sketch"].flatten().to_numpy().view(np.uint64)
+        sketches = packed.reshape(len(ids), -1).T.copy()
         leaf_ends = np.searchsorted(nodes, nodes, side="right")
         rows, left, right = np.arange(len(ids)), [], []
         for step in count(1):

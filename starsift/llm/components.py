@@ -20,8 +20,15 @@ def components(links: DataFrame) -> DataFrame:
     doc_id, parent, least, above = map(F.col, ("doc_id", "parent", "least", "above"))
     while True:
         downward = links.select(F.greatest(doc_id, parent), F.least(doc_id, parent))
-        links = store(downward.toDF("doc_id", "parent").where(doc_id != parent).distinct())
-        lowest = store(links.groupBy("doc_id").agg(F.min(parent).alias("least")))
+        # One shuffle gives both the distinct links and, under a null parent, each one's least.
+        rows = store(
+            downward.toDF("doc_id", "parent")
+            .where(doc_id != parent)
+            .groupingSets([[doc_id, parent], [doc_id]], doc_id, parent)
+            .agg(F.min(parent).alias("least"))
+        )
+        links = rows.where(parent.isNotNull()).select(doc_id, parent)
+        lowest = rows.where(parent.isNull()).select(doc_id, least)
         joined = join_table(links, lowest, "doc_id")
         joined = join_table(joined, lowest.toDF("parent", "above"), "parent", "left")
         if joined.where((parent != least) | above.isNotNull()).isEmpty():

@@ -15,20 +15,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import Batches, offsets_of, ranges, run_bounds, with_whole_groups
+from starsift.llm.batches import Batches, run_bounds, with_whole_groups
 from starsift.llm.chosen_path import ChosenPath
 from starsift.llm.components import LINKS, components
-from starsift.llm.documents import DOCUMENT_KEY, hashed_side, keyed_texts, store, with_facts
-from starsift.llm.shingles import SUMMARY, shingle_sets, summarize
+from starsift.llm.documents import DOCUMENT_KEY, keyed_texts, store, with_facts
+from starsift.llm.shingles import SUMMARY, OverlapIndex, shingle_sets, summarize
 from starsift.operators.joins import join_table
-from starsift.operators.ordering import commonest
+from starsift.operators.ordering import best_per_key, commonest, lowest
 
 SHINGLE_WORDS = 5
 
 # A task compares two blocks of a cluster at a time. These bound its time and its memory.
-BLOCK_DOCUMENTS = 1024
+BLOCK_DOCUMENTS = 2048
 BLOCK_BYTES = 2**22
 
+# The first pass costs the same however small its blocks are, and small ones spread evenly.
+_FIRST_PASS_DOCUMENTS = 64
+
+# The second pass copies every block once per block of the other side, so it takes few large ones.
+# Still, a cluster gets up to this many if it can fill them as the first pass does.
+_MIN_SECOND_PASS_BLOCKS = 6
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -51,9 +58,9 @@ def find_near_duplicates(
         )
     )
     distinct_sets, copy_links = _without_equal_sets(summaries)
-    clusters = _with_roots(components(search.candidate_links(store(distinct_sets))))
+    clusters = _with_roots(components(search.candidate_links(distinct_sets)))
     members = store(
-        texts.join(hashed_side(store(clusters)), "doc_id")
+        texts.join(clusters.hint("shuffle_hash"), "doc_id")
         .select("doc_id", F.col("parent").alias("cluster"), "text")
         .distinct()
         .withColumn("bytes", F.octet_length("text"))
@@ -75,15 +82,9 @@ def find_near_duplicates(
 def _without_equal_sets(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One summary per distinct set, under its smallest id, and the links from the other ids."""
     sets = summaries.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    shared = store(
-        sets.groupBy("digest")
-        .agg(F.min("doc_id").alias("parent"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    copies = join_table(sets, shared, "digest")
-    firsts = copies.where(F.col("doc_id") == F.col("parent")).select(sets.columns).distinct()
-    singles = join_table(sets, shared, "digest", "left_anti")
-    return singles.unionByName(firsts), copies.select("doc_id", "parent")
+    firsts = store(best_per_key(sets, ["digest"], [lowest("doc_id")]))
+    parents = firsts.select("digest", F.col("doc_id").alias("parent"))
+    return firsts, join_table(sets, parents, "digest").select("doc_id", "parent")
 
 
 def _with_roots(linked: DataFrame) -> DataFrame:
@@ -103,30 +104,34 @@ class _Confirmer:
     block_documents: int
 
     def components_of(self, members: DataFrame, known_links: DataFrame) -> DataFrame:
-        split = store(self._block_counts(members, "blocks").where(F.col("blocks") > 1))
-        members = join_table(members, split, "cluster", "left").fillna({"blocks": 1})
-        block, last = _block_of("blocks"), F.col("blocks") - 1
+        sizes = members.groupBy("cluster").agg(
+            _block_count(min(_FIRST_PASS_DOCUMENTS, self.block_documents)).alias("first_blocks"),
+            self._second_pass_blocks().alias("blocks"),
+        )
+        split = store(sizes.where(F.col("first_blocks") > 1))
+        members = join_table(members, split, "cluster", "left").fillna({"first_blocks": 1})
+        block, last = _block_of("first_blocks"), F.col("first_blocks") - 1
         partners = F.when(block == 0, F.sequence(F.least(F.lit(1), last), last))
         paired = members.withColumn("pair", F.explode(partners.otherwise(F.array(block))))
         units = _units(paired, [F.col("pair")], F.col("doc_id"), is_probe=True)
         linked = components(self._links(units).unionByName(known_links))
         if split.isEmpty():
             return linked
-        labelled = join_table(members.where(F.col("blocks") > 1), linked, "doc_id", "left")
-        stray_units = self._stray_units(labelled.withColumn("label", F.coalesce("parent", "doc_id")))
-        further = store(self._links(stray_units))
-        return linked if further.isEmpty() else components(linked.unionByName(further))
+        labelled = join_table(members.where(last > 0), linked, "doc_id", "left")
+        labelled = labelled.withColumn("label", F.coalesce("parent", "doc_id"))
+        return _relabelled(linked, components(self._links(self._stray_units(labelled))))
 
-    def _block_counts(self, members: DataFrame, name: str) -> DataFrame:
-        needed = F.greatest(F.count("*") / self.block_documents, F.sum("bytes") / BLOCK_BYTES)
-        return members.groupBy("cluster").agg(F.ceil(needed).alias(name))
+    def _second_pass_blocks(self) -> Column:
+        spread = F.least(_block_count(_FIRST_PASS_DOCUMENTS), F.lit(_MIN_SECOND_PASS_BLOCKS))
+        return F.greatest(_block_count(self.block_documents), spread)
 
     def _stray_units(self, members: DataFrame) -> DataFrame:
         label, other = F.col("label"), F.col("other")
         sizes = members.groupBy("cluster", "label").count()
         cores = store(sizes.groupBy("cluster").agg(commonest(label, F.col("count")).alias("label")))
         strays = join_table(members, cores, ["cluster", "label"], "left_anti")
-        counts = store(self._block_counts(strays, "stray_blocks"))
+        counts = strays.groupBy("cluster").agg(self._second_pass_blocks().alias("stray_blocks"))
+        counts = store(counts)
 
         def to_each(rows: DataFrame, blocks: str) -> DataFrame:
             every = F.sequence(F.lit(0), F.col(blocks) - 1)
@@ -163,34 +168,26 @@ class _Comparer:
             yield pa.record_batch({"doc_id": before[moved], "parent": after[moved]})
 
     def _merge(self, sets: list[np.ndarray], labels: np.ndarray, is_probe: np.ndarray) -> None:
-        """Compare each probe with the sets under other labels, and unite the labels of links."""
-        sizes = np.array([len(one) for one in sets])
-        offsets = offsets_of(sizes)
-        _, codes, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        # A shingle that only one set has is in no intersection.
-        is_shared = uses[codes] > 1
-        codes, offsets = codes[is_shared], offsets_of(is_shared)[offsets]
-        shared, marked = np.diff(offsets), np.zeros(len(uses), bool)
-        waiting = np.ones(len(sets), bool)
+        """Compare each probe with all sets, and unite the labels of those that it links."""
+        index, (part, whole) = OverlapIndex(sets), self.threshold.as_integer_ratio()
         for probe in np.flatnonzero(is_probe):
-            waiting[probe] = False
-            possible = self._reaches(np.minimum(shared, shared[probe]), sizes + sizes[probe])
-            others = np.flatnonzero(waiting & possible & (labels != labels[probe]))
-            if not len(others):
-                continue
-            own = codes[offsets[probe] : offsets[probe + 1]]
-            marked[own] = True
-            hits = marked[codes[ranges(offsets[others], shared[others])]]
-            marked[own] = False
-            common = np.add.reduceat(hits, offsets_of(shared[others])[:-1], dtype=np.int64)
-            linked = others[self._reaches(common, sizes[others] + sizes[probe])]
-            united = labels[np.append(linked, probe)]
-            labels[np.isin(labels, united)] = united.min()
-
-    def _reaches(self, common: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        """Whether intersection over union is at least the threshold, in whole numbers."""
-        part, whole = self.threshold.as_integer_ratio()
-        return whole * common >= part * (both_sizes - common)
+            is_other = labels != labels[probe]
+            if not is_other.any():
+                return
+            common, either = index.overlaps(probe)
+            if len(linked := labels[is_other & (whole * common >= part * either)]):
+                united = np.append(linked, labels[probe])
+                labels[np.isin(labels, united)] = united.min()
+
+
+def _relabelled(linked: DataFrame, merges: DataFrame) -> DataFrame:
+    """Components after ``merges``, which are components of their smallest ids."""
+    moved = join_table(linked, merges.toDF("parent", "above"), "parent", "left")
+    return moved.select("doc_id", F.coalesce("above", "parent").alias("parent")).unionByName(merges)
+
+
+def _block_count(documents: int) -> Column:
+    return F.ceil(F.greatest(F.count("*") / documents, F.sum("bytes") / BLOCK_BYTES))
 
 
 def _block_of(blocks: str) -> Column:

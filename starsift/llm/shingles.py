@@ -12,7 +12,7 @@ from starsift.llm.hashing import GOLDEN, SpanHasher, Words, scramble
 
 TOKENS = 128
 SKETCH_BITS = 256
-SUMMARY = "n_shingles bigint, digest binary, tokens array<int>, sketch binary"
+SUMMARY = "n_shingles bigint, digest binary, tokens array<int>, sketch array<bigint>"
 
 _SHINGLES_AT_ONCE = 1024
 
@@ -35,6 +35,39 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
             yield shingles[run_bounds(shingles)[:-1]]
 
 
+class OverlapIndex:
+    """Exact intersections among a bounded number of sets.
+
+    Each set is kept as its difference from the shingles that most of them have. Near copies have
+    short differences, so the inverted index is short just where a plain one would be longest.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        self._sizes = np.array([len(one) for one in sets])
+        owners = np.repeat(np.arange(len(sets)), self._sizes)
+        _, codes, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        usual, is_usual = np.flatnonzero(2 * uses > len(sets)), 2 * uses[codes] > len(sets)
+        lacks = np.ones((len(sets), len(usual)), bool)
+        lacks[owners[is_usual], np.searchsorted(usual, codes[is_usual])] = False
+        lacking, lacked = np.nonzero(lacks)
+        owners = np.concatenate([owners[~is_usual], lacking])
+        codes = np.concatenate([codes[~is_usual], usual[lacked]])
+
+        self._lengths = np.bincount(owners, minlength=len(sets))
+        self._differences = np.split(codes[np.argsort(owners)], np.cumsum(self._lengths))
+        self._posting_sizes = np.bincount(codes)
+        self._posting_starts = offsets_of(self._posting_sizes)
+        self._postings = owners[np.argsort(codes)]
+
+    def overlaps(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of one set's intersection and of its union with each set."""
+        own = self._differences[number]
+        sharing = self._postings[ranges(self._posting_starts[own], self._posting_sizes[own])]
+        apart = self._lengths + len(own) - 2 * np.bincount(sharing, minlength=len(self._sizes))
+        common = (self._sizes + self._sizes[number] - apart) >> 1
+        return common, common + apart
+
+
 def summarize(batches: Batches, shingle_words: int) -> Batches:
     """Replace each row's ``text`` with the columns of :data:`SUMMARY`.
 
@@ -51,7 +84,7 @@ def summarize(batches: Batches, shingle_words: int) -> Batches:
             "n_shingles": pa.array([len(shingles) for shingles in sets], pa.int64()),
             "digest": [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
             "tokens": list(minima[:, :TOKENS].astype(np.int32)),
-            "sketch": [sketch.tobytes() for sketch in sketches],
+            "sketch": list(sketches.view(np.int64)),
         }
         keys = batch.drop_columns("text")
         yield pa.record_batch(dict(zip(keys.schema.names, keys.columns)) | summary)
