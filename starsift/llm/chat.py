@@ -98,7 +98,7 @@ def format_conversations(
 
     A null text or role is empty. A null turn comes last, equal turns sort by role and text, and
     repeated rows are a turn each. Rows with a null ``conv_id`` form one conversation. Other columns
-    are ignored.
+    are ignored, no text is shortened, and an empty table has no segments.
     """
     rows = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("id")).alias("conversation"),

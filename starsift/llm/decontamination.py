@@ -49,8 +49,10 @@ def find_contamination(
     must match whole; a null one, or one of under ``min_item_tokens``, matches nothing.
 
     Adds ``contaminated``; the counts ``verbatim_windows``, ``template_windows`` and, for matches
-    that fail the slot check, ``inconsistent_windows``; and the lowest ``item_id`` found, or null.
-    A null or empty text is clean. Repeated documents get equal results; repeated items count once.
+    that fail the slot check, ``inconsistent_windows``; and the lowest ``item_id`` found, or null. A
+    null or empty text is clean. Repeated documents get equal results; repeated items count once. A
+    text of any length is read whole. An empty table stays empty, and other columns pass through
+    unless an added one takes their name.
     """
     spark = docs.sparkSession
     items = store(_item_windows(benchmark, window, min_item_tokens, slot_words))

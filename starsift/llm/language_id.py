@@ -122,6 +122,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     knows no language. A tie goes to the language that sorts first. Equal texts get equal results.
+    An empty table stays empty, and other columns pass through unless an added one takes their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     languages, log_priors, grams = model.languages, model.log_priors, model.grams

@@ -38,7 +38,9 @@ def remove_repeated_lines(
 
     Adds ``clean_text``, ``n_lines``, ``n_removed_lines`` and ``n_new_lines``: the compared lines
     that stay. A null text stays null and has no lines. A null id ranks first, and different texts
-    under one id rank by their hash. Repeated rows are one document and get the same result.
+    under one id rank by their hash. Repeated rows are one document and get the same result. A text
+    of any length is read whole. An empty table stays empty, and other columns pass through unless
+    an added one takes their name.
     """
     if max_edits < 0 or min_chars <= max_edits:
         raise ValueError("max_edits must be at least 0 and below min_chars.")

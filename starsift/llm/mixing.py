@@ -59,6 +59,8 @@ def mix_sources(
 
     Sources without rows leave their share to the others. Equal deadlines go to the source that
     sorts first. Rows with the same or a null ``doc_id`` each count, and stand next to each other.
+    Texts play no part. An empty table stays empty, and other columns pass through unless an added
+    one takes their name.
     """
     if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
         raise ValueError("Weights must be whole numbers of at least 0, such as parts per thousand.")

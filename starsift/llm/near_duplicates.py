@@ -49,6 +49,8 @@ def find_near_duplicates(
     and ``kept``, true for the document with that id. A null text or one without words has no
     shingles and no links. Rows that share an id, repeated rows too, are one document and are kept
     or dropped together. A row with a null id is linked with nothing, has no component and is kept.
+    A text of any length is read whole. An empty table stays empty, and other columns pass through
+    unless an added one takes their name.
     """
     texts = keyed_texts(docs).withColumn("doc_id", F.col("doc_id").cast("bigint"))
     summaries = store(

@@ -56,7 +56,9 @@ def remove_repeated_passages(
     Adds ``clean_text``; ``removed_spans``, the ``start`` and exclusive ``end`` of each cut in code
     points of the original text, from 0; and ``n_removed_words``. A cut takes the white space after
     it along. Null and empty texts stay as they are. A null id ranks first, and different texts
-    under one id rank by their hash. Repeated rows are one document and get the same result.
+    under one id rank by their hash. Repeated rows are one document and get the same result. A text
+    of any length is read whole. An empty table stays empty, and other columns pass through unless
+    an added one takes their name.
     """
     cutter = _Cutter(UNIT_ENDS[unit], min_words, window_words)
     placed = f"{key_layout(docs)}, start int, digest bigint"

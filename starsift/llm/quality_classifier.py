@@ -146,6 +146,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 and else 0.
 
     Both depend on the whole ``text`` alone, so equal texts tie. A null text scores as an empty one.
+    An empty table stays empty, and other columns pass through unless an added one takes their name.
     """
     shared, grams = docs.sparkSession.sparkContext.broadcast(model.weights), model.grams
 

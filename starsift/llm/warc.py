@@ -58,7 +58,8 @@ def write_archives(
     Returns the index. Of equal payloads with at least ``min_revisit_bytes``, the one with the
     smallest id is a ``response`` and the others are ``revisit`` records that refer to it. A null
     html is an empty payload, a null URL is written as ``about:blank``, and a page without an id is
-    always a response. Repeated rows get a record each, of the same type.
+    always a response. Repeated rows get a record each, of the same type. A page of any size is
+    written whole, other columns are ignored, and an empty table gives an empty index.
 
     Every attempt of a task writes files of its own, and only one attempt's rows reach the index. So
     a lost executor may leave an unlisted file behind, but never damages or doubles a listed one.

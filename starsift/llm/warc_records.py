@@ -27,7 +27,7 @@ class Record(NamedTuple):
 
 
 def format_record(page: dict, date: str) -> bytes:
-    """A WARC 1.1 response, or a revisit if the page ``refers_to`` another. Ids are extra headers."""
+    """A WARC 1.1 response, or a revisit if the page ``refers_to`` another."""
     digest = page["payload_digest"]
     http = f"HTTP/1.1 200 OK\r\nContent-Length: {page['payload_bytes']}\r\n"
     block = f"{http}Content-Type: text/html; charset=utf-8".encode() + _BLANK_LINE + page["payload"]
