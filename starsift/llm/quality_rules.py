@@ -7,13 +7,12 @@ no text is shuffled.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import let
+from starsift.llm import histograms, text_counts
 from starsift.llm.documents import readable, spare_name, with_fields
 from starsift.operators.joins import join_table
 from starsift.operators.ordering import top_per_group
@@ -22,18 +21,8 @@ from starsift.sources.scratch import materialize
 COMMON_WORDS = 24
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# White space other than the space itself, and the signs that markup and spam leave behind.
-_BREAKS = "\t\n\x0b\x0c\r"
-_SYMBOLS = "#*$%&|<>"
-
-# The classes are white space, small or caseless letters, these three, and whatever is left.
-_LETTER = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
-_MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", "[.,;:'\"()\\-’“”«»。、，]")
-_CLASS_COUNT = len(_MARKED_CLASSES) + 3
-
-# Java looks listed characters up in a table, so removing these first leaves little for the slower
-# Unicode classes to test.
-_PLAIN = f"[{ascii_lowercase} {_BREAKS}]+"
+_SHORT_WORD_BYTES = 6
+_WORD_BUCKETS = 2**12
 
 
 @dataclass(frozen=True)
@@ -58,28 +47,18 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> Da
     """
     texts = docs.select("lang", readable().alias("text"))
     # Spark's exact median counts distinct values, of which rounding leaves at most 1,001.
-    medians = [F.median(F.round(1000 * F.col("shares")[at])) for at in range(_CLASS_COUNT)]
-    shares = _shares(_class_counts(F.col("text")))
+    classes = range(text_counts.CLASS_COUNT)
+    medians = [F.median(F.round(1000 * F.col("shares")[at])) for at in classes]
+    shares = histograms.shares(text_counts.class_counts(F.col("text")))
     characters = (
         texts.select("lang", F.explode_outer(F.array(shares)).alias("shares"))
         .groupBy("lang")
         .agg(F.array(*medians).alias("char_counts"))
     )
-    # Each text also lists a null word that weighs as much as all its words, to total them.
-    weight = F.when(F.col("word").isNull(), F.col("size")).otherwise(1)
-    counts = (
-        texts.select("lang", F.explode_outer(F.array(_words(F.col("text")))).alias("words"))
-        .select("lang", F.size("words").alias("size"), "words")
-        .select("lang", "size", F.explode_outer(F.array_append("words", None)).alias("word"))
-        .where(F.col("word").isNull() | ~F.col("word").contains(","))
-        .groupBy("lang", "word")
-        .agg(F.sum(weight).alias("count"))
-    )
-    order = [F.desc("count"), F.asc_nulls_first("word")]
     ranked = F.sort_array(F.collect_list(F.struct("rank", "word", "count")))
-    common = F.slice("ranked", 2, common_words)
+    everything, common = F.col("ranked")[0], F.slice("ranked", 2, common_words)
     words = (
-        top_per_group(counts, ["lang"], order, common_words + 1, "rank")
+        _commonest_words(texts, common_words)
         .groupBy(F.col("lang").alias("of_lang"))
         .agg(ranked.alias("ranked"))
     )
@@ -87,7 +66,7 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> Da
         "lang",
         "char_counts",
         common["word"].alias("common_words"),
-        _with_remainder(common["count"], F.col("ranked")[0]["count"]).alias("word_counts"),
+        histograms.with_remainder(common["count"], everything["count"]).alias("word_counts"),
     )
 
 
@@ -106,91 +85,110 @@ def apply_quality_rules(
     A distance is null, and no ground for rejection, if the text is below the minimum length or its
     language has no reference. For a null language only the characters are compared, since such
     texts share no common words. A null text has no words and fails. Rows are judged one by one, so
-    repeated rows get equal results.
+    repeated rows get equal results. An empty table stays empty, and other columns pass through
+    unless an added one takes their name.
     """
-    stems = ("language", "reference", "text", "words", "windows")
-    key, reference, text, words, windows = working = [spare_name(docs, stem) for stem in stems]
+    stems = ("language", "reference", "text", "coded")
+    names = {stem: spare_name(docs, stem) for stem in stems}
+    _, reference, text, coded = map(F.col, names.values())
     language = F.struct(F.col("lang").alias("lang"))
-    table = materialize(references.select(language.alias(key), F.struct("*").alias(reference)))
-    # As columns, and not values bound in a lambda, the splitting and the sorting are compiled.
-    prepared = (
-        join_table(docs.withColumn(key, language), table, key, "left")
-        .withColumn(text, readable())
-        .withColumn(words, _words(F.col(text)))
-        .withColumn(windows, _sorted_windows(F.col(words)))
-    )
-    measures = _measures(*map(F.col, (text, words, windows, reference)), limits)
-    verdict = let(measures, lambda found: _verdict(found, limits))
-    return with_fields(prepared, verdict).drop(*working)
-
-
-def jensen_shannon_distance(left: Column, right: Column) -> Column:
-    """The distance in bits between two arrays of counts, from 0 to 1. Null if one is all zeros."""
-
-    def surprise(share: Column, other: Column) -> Column:
-        return F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (share + other)))
-
-    terms = F.zip_with(_shares(left), _shares(right), lambda p, q: surprise(p, q) + surprise(q, p))
-    return F.sqrt(F.abs(_total(terms)) / 2)
-
-
-def _measures(
-    text: Column, words: Column, windows: Column, reference: Column, limits: Limits
-) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(f" {_BREAKS}")) != "")
-    counts = (
-        F.size(words),
-        F.length(text) - _occurrences(text, f" {_BREAKS}"),
-        _occurrences(text, _SYMBOLS),
-        let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))),
-        _words_in_repeated_windows(words, windows),
+    keyed = references.select(language, F.struct("*"))
+    table = materialize(keyed.toDF(names["language"], names["reference"]))
+    common_words = table.agg(F.max(F.size(reference["common_words"]))).first()[0] or 0
+
+    def as_numbers(words: Column) -> Column:
+        ranks = text_counts.common_ranks(words, reference["common_words"])
+        return F.struct(text_counts.packed_windows(words).alias("windows"), ranks.alias("ranks"))
+
+    # The words become numbers at once. Spark compiles the work on those only outside any lambda.
+    windows, ranks = coded["windows"], coded["ranks"]
+    ordered = F.struct(
+        F.sort_array(windows).alias("windows"), F.array_remove(ranks, 0).alias("ranks")
     )
-    return F.struct(
-        *(count.cast("bigint").alias(name) for name, count in zip(COUNTS, counts)),
-        _compared(
-            _class_counts(text),
-            reference["char_counts"],
-            limits.min_judged_chars,
-            limits.max_char_distance,
-        ).alias("chars"),
-        _compared(
-            _common_word_counts(words, reference["common_words"]),
-            F.when(F.col("lang").isNotNull(), reference["word_counts"]),
-            limits.min_judged_words,
-            limits.max_word_distance,
-        ).alias("words"),
+    uses = histograms.of_ranks(ranks, common_words)
+    counted = F.struct(windows.alias("windows"), uses.alias("uses"))
+    prepared = (
+        join_table(docs.withColumn(names["language"], language), table, names["language"], "left")
+        .withColumn(names["text"], readable())
+        .withColumn(names["coded"], let(text_counts.words_of(text), as_numbers))
+        .withColumn(names["coded"], ordered)
+        .withColumn(names["coded"], counted)
     )
-
-
-def _verdict(found: Column, limits: Limits) -> Column:
-    repeats = 100 * found["n_repeat_words"] > limits.max_repeat_percent * found["n_words"]
-    failed = (found["n_words"] < limits.min_words) | repeats
-    return F.struct(
-        *(found[name].alias(name) for name in COUNTS),
-        failed.alias("base_failed"),
-        (~(failed | found["chars"]["too_far"] | found["words"]["too_far"])).alias("kept"),
-        found["chars"]["distance"].alias("char_distance"),
-        found["words"]["distance"].alias("word_distance"),
+    word_counts = F.slice(coded["uses"], 1, F.array_size(reference["common_words"]))
+    measures = F.struct(
+        F.size(windows).alias("n_words"),
+        text_counts.duplicate_lines(text).alias("n_dup_lines"),
+        text_counts.words_in_repeated_windows(text, windows).alias("n_repeat_words"),
+        text_counts.class_counts(text).alias("char_counts"),
+        histograms.with_remainder(word_counts, F.size(windows)).alias("word_counts"),
     )
+    verdict = let(measures, lambda found: _verdict(found, reference, limits))
+    return with_fields(prepared, verdict).drop(*names.values())
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def _shares(counts: Column) -> Column:
-    def divided(known: Column) -> Column:
-        return let(_total(known), lambda size: F.transform(known, lambda n: F.try_divide(n, size)))
-
-    return let(counts, divided)
-
+def _commonest_words(texts: DataFrame, limit: int) -> DataFrame:
+    """Per language, at ``rank`` 0 the ``count`` of all words, and then its ``limit`` commonest.
 
-def _with_remainder(counts: Column, total: Column) -> Column:
-    """The counts, and lastly what they leave of the total."""
-    return let(
-        counts.cast("array<bigint>"),
-        lambda known: F.array_append(known, (total - _total(known)).cast("bigint")),
+    Nearly all distinct words are long, and hardly any common one is. So long words are at first
+    counted only by hash bucket, and by name only if their bucket is full enough to hide a winner.
+    """
+    word, count = F.col("word"), F.col("count")
+    spaced = texts.withColumn("text", text_counts.single_line(F.col("text")))
+    words = text_counts.split_words(F.col("text"))
+    uses = spaced.select("lang", F.explode_outer(words).alias("word"))
+    bucket = F.when(F.octet_length(word) > _SHORT_WORD_BYTES, F.pmod(F.hash(word), _WORD_BUCKETS))
+    uses = uses.withColumn("bucket", bucket)
+    short_word = F.when(F.col("bucket").isNull(), word).alias("word")
+    grouped = uses.groupBy("lang", "bucket", short_word)
+    counts = materialize(grouped.agg(F.count(word).alias("count")))
+
+    def leading(named: DataFrame) -> DataFrame:
+        eligible = named.where(~word.contains(",")).select("lang", word, count)
+        return top_per_group(eligible, ["lang"], [count.desc(), word], limit, "rank")
+
+    winners = materialize(leading(counts))
+    key = F.struct("lang").alias("key")
+    bars = winners.where(F.col("rank") == limit).select(key, count.alias("bar"))
+    buckets = join_table(counts.where("bucket IS NOT NULL").select(key, "*"), bars, "key", "left")
+    doubtful = materialize(buckets.where(count >= F.coalesce("bar", F.lit(0))))
+    if not doubtful.isEmpty():
+        hidden = join_table(uses.select(key, "*"), doubtful, ["key", "bucket"], "left_semi")
+        winners = leading(hidden.groupBy("lang", word).count().unionByName(winners.drop("rank")))
+    totals = counts.groupBy("lang").agg(F.sum(count).alias("count"), F.lit(0).alias("rank"))
+    return winners.unionByName(totals, allowMissingColumns=True)
+
+
+def _verdict(found: Column, reference: Column, limits: Limits) -> Column:
+    classes = found["char_counts"]
+    figures = (
+        found["n_words"],
+        histograms.total(classes) - classes[text_counts.SPACES],
+        classes[text_counts.SYMBOLS],
+        found["n_dup_lines"],
+        found["n_repeat_words"],
+    )
+    counts = {name: figure.cast("bigint") for name, figure in zip(COUNTS, figures)}
+    repeats = 100 * counts["n_repeat_words"] > limits.max_repeat_percent * counts["n_words"]
+    failed = (counts["n_words"] < limits.min_words) | repeats
+
+    def judged(compared: Column) -> Column:
+        chars, words = compared[0], compared[1]
+        return F.struct(
+            *(count.alias(name) for name, count in counts.items()),
+            failed.alias("base_failed"),
+            (~(failed | chars["too_far"] | words["too_far"])).alias("kept"),
+            chars["distance"].alias("char_distance"),
+            words["distance"].alias("word_distance"),
+        )
+
+    usual_chars = reference["char_counts"]
+    usual_words = F.when(reference["lang"].isNotNull(), reference["word_counts"])
+    own_words = found["word_counts"]
+    comparisons = F.array(
+        _compared(classes, usual_chars, limits.min_judged_chars, limits.max_char_distance),
+        _compared(own_words, usual_words, limits.min_judged_words, limits.max_word_distance),
     )
+    return let(comparisons, judged)
 
 
 def _compared(counts: Column, reference: Column, min_size: int, max_distance: float) -> Column:
@@ -201,81 +199,8 @@ def _compared(counts: Column, reference: Column, min_size: int, max_distance: fl
         return F.struct(distance.alias("distance"), too_far.alias("too_far"))
 
     def measured(own: Column) -> Column:
-        distance = F.when(_total(own) >= min_size, jensen_shannon_distance(own, reference))
-        return let(distance, lambda known: judged(_total(own), F.size(own), known))
+        size = histograms.total(own)
+        distance = F.when(size >= min_size, histograms.jensen_shannon_distance(own, reference))
+        return let(distance, lambda known: judged(size, F.size(own), known))
 
     return let(counts, measured)
-
-
-def _words(text: Column) -> Column:
-    spaced = reduce(lambda so_far, gap: F.replace(so_far, F.lit(gap), F.lit(" ")), _BREAKS, text)
-    return F.array_remove(F.split(spaced, " "), "")
-
-
-def _occurrences(text: Column, ascii_characters: str) -> Column:
-    rest = reduce(lambda so_far, one: F.replace(so_far, F.lit(one)), ascii_characters, text)
-    return F.octet_length(text) - F.octet_length(rest)
-
-
-def _class_counts(text: Column) -> Column:
-    def counts(rest: Column, spaces: Column) -> Column:
-        letters = F.length(text) - spaces - F.length(F.regexp_replace(rest, _LETTER, ""))
-        marked = (F.regexp_count(rest, F.lit(one)) for one in _MARKED_CLASSES)
-        return _with_remainder(F.array(spaces, letters, *marked), F.length(text))
-
-    def from_rest(rest: Column) -> Column:
-        return let(_occurrences(text, f" {_BREAKS}"), lambda spaces: counts(rest, spaces))
-
-    return let(F.regexp_replace(text, _PLAIN, ""), from_rest)
-
-
-def _common_word_counts(words: Column, common: Column) -> Column:
-    def counts(hits: Column) -> Column:
-        size = F.size(hits)
-        return F.transform(common, lambda _, at: size - F.size(F.array_remove(hits, at + 1)))
-
-    def ranks(listed: Column) -> Column:
-        return F.array_remove(F.transform(words, lambda word: F.find_in_set(word, listed)), 0)
-
-    return _with_remainder(let(let(F.array_join(common, ","), ranks), counts), F.size(words))
-
-
-def _position_bits(words: Column) -> Column:
-    return F.coalesce(F.length(F.bin(F.size(words))), F.lit(0))
-
-
-def _sorted_windows(words: Column) -> Column:
-    """Each three-word window as its hash above its position, sorted, so that equal ones adjoin.
-
-    Plain numbers sort many times faster than structs.
-    """
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    windows = F.arrays_zip(*(F.slice(words, first, count) for first in (1, 2, 3)))
-
-    def packed(window: Column, at: Column, bits: Column) -> Column:
-        return F.call_function("shiftleft", F.xxhash64(window), bits).bitwiseOR(at)
-
-    def all_packed(bits: Column) -> Column:
-        return F.transform(windows, lambda window, at: packed(window, at, bits))
-
-    return F.sort_array(let(_position_bits(words), all_packed))
-
-
-def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
-    def positions(entry: Column, bits: Column) -> Column:
-        start = F.pmod(entry, F.call_function("shiftleft", F.lit(1), bits)).cast("int")
-        return F.sequence(start, start + 2)
-
-    def if_equal(both: Column) -> Column:
-        return F.when(F.slice(words, both[0] + 1, 3) == F.slice(words, both[3] + 1, 3), both)
-
-    def covered(one: Column, other: Column, bits: Column) -> Column:
-        same_hash = F.call_function("shiftright", one.bitwiseXOR(other), bits) == 0
-        both = F.concat(positions(one, bits), positions(other, bits))
-        return F.coalesce(F.when(same_hash, let(both, if_equal)), F.array().cast("array<int>"))
-
-    def all_covered(bits: Column) -> Column:
-        following = F.slice(windows, 2, F.size(windows))
-        return F.zip_with(windows, following, lambda one, other: covered(one, other, bits))
-
-    return F.size(F.array_distinct(F.flatten(let(_position_bits(words), all_covered))))

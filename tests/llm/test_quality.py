@@ -11,13 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.llm import queries
+from starsift.llm.histograms import jensen_shannon_distance
 from starsift.llm.quality_classifier import Ftrl, WordGrams, fit_quality_model, score_quality
-from starsift.llm.quality_rules import (
-    COUNTS,
-    apply_quality_rules,
-    jensen_shannon_distance,
-    language_references,
-)
+from starsift.llm.quality_rules import COUNTS, apply_quality_rules, language_references
 from starsift.llm.tables import TABLES, read_corpus
 from tests.llm.support import collect_with_clashes, documents, prose, table, with_clashes, words
 from tests.support import plan_of, rows_of
@@ -77,6 +73,22 @@ def test_texts_unlike_their_language_fail_unless_too_short_to_tell(spark):
     assert apply_quality_rules(nothing, language_references(nothing)).isEmpty()
 
 
+def test_common_words_are_exact_whatever_their_length(spark):
+    dice = random.Random(4)
+    texts = {
+        "long": sentences(dice, 3000, ("nevertheless", "notwithstanding", "so", "so,")),
+        "few": "extraordinarily brief",
+        None: "b a b a c d",
+    }
+    docs = documents(spark, [(0, text, lang) for lang, text in texts.items()])
+    for row in language_references(docs, common_words=3).collect():
+        uses = Counter(texts[row.lang].split())
+        common = sorted((word for word in uses if "," not in word), key=lambda w: (-uses[w], w))[:3]
+        counts = [uses[word] for word in common]
+        assert row.common_words == common
+        assert row.word_counts == [*counts, uses.total() - sum(counts)]
+
+
 def test_jensen_shannon_distance_on_known_cases(spark):
     pairs = [([2, 2], [5, 5]), ([3, 0], [0, 1]), ([1, 0], [1, 1]), ([0, 0], [1, 1])]
     distances = [jensen_shannon_distance(F.lit(left), F.lit(right)) for left, right in pairs]
