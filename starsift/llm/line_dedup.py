@@ -8,7 +8,9 @@ with the earliest of them and never with all.
 Everything here is built from Spark's own functions and runs in the JVM.
 """
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ MAX_EDITS = 1
 MIN_CHARS = 10
 
 _PLACE = [*DOCUMENT_KEY, "line_no"]
+_PADDING = " \t\r"
 
 # No line holds a line break, so one can stand for a gap.
 _GAP = "\n"
@@ -59,7 +62,10 @@ def _lines(text: Column) -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+    # Trimming listed characters from the right decodes the whole line, so most lines skip it.
+    is_padded = reduce(operator.or_, map(line.endswith, _PADDING))
+    padding = F.lit(_PADDING)
+    return F.ltrim(F.when(is_padded, F.rtrim(line, padding)).otherwise(line), padding)
 
 
 def _placed(rows: DataFrame, *others: str) -> DataFrame:
