@@ -130,9 +130,9 @@ def per_bank(
     )
 
 
-def stored_tally(reviews: DataFrame) -> DataFrame:
-    """Sums per bank and sentiment label: the one pass over stored reviews that all checks need."""
-    return reviews.groupBy("bank_id", "sentiment_label").agg(
+def stored_tally(reviews: DataFrame, *keys: str) -> DataFrame:
+    """The sums that the checks below take. By bank and sentiment label, one tally serves all."""
+    return reviews.groupBy(*keys).agg(
         F.count("*").alias("review_count"),
         F.count("review_text").alias("texts"),
         F.count("rating").alias("ratings"),
@@ -184,7 +184,7 @@ def contents_per_bank(banks: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def verification(banks: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
     """The four checks that follow every load, from one scan of the reviews."""
-    tally = materialize(stored_tally(reviews))
+    tally = materialize(stored_tally(reviews, "bank_id", "sentiment_label"))
     return {
         "reviews_per_bank": review_counts(banks, tally),
         "mean_ratings": mean_ratings(banks, tally),

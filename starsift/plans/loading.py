@@ -30,9 +30,9 @@ def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "banks"), read_table(spark, data_dir, "stored_reviews")
 
 
-def _tallied(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _tallied(spark: SparkSession, data_dir: str, *keys: str) -> tuple[DataFrame, DataFrame]:
     banks, reviews = _stored(spark, data_dir)
-    return banks, summaries.stored_tally(reviews)
+    return banks, summaries.stored_tally(reviews, "bank_id", *keys)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored reviews per bank and sentiment label."""
-    return summaries.label_distribution(*_tallied(spark, data_dir))
+    return summaries.label_distribution(*_tallied(spark, data_dir, "sentiment_label"))
 
 
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
