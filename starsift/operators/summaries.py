@@ -136,6 +136,7 @@ def stored_tally(reviews: DataFrame, *keys: str) -> DataFrame:
         F.count("*").alias("review_count"),
         F.count("review_text").alias("texts"),
         F.count("rating").alias("ratings"),
+        F.count("sentiment_label").alias("labels"),
         F.sum("rating").alias("stars"),
     )
 
@@ -159,7 +160,7 @@ def null_counts(tally: DataFrame) -> DataFrame:
         everything.alias("total_reviews"),
         (everything - total("texts")).alias("null_text"),
         (everything - total("ratings")).alias("null_rating"),
-        _reviews_where(F.col("sentiment_label").isNull()).alias("null_sentiment"),
+        (everything - total("labels")).alias("null_sentiment"),
     )
 
 
