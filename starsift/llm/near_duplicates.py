@@ -19,6 +19,7 @@ from starsift.llm.batches import Batches, run_bounds, with_whole_groups
 from starsift.llm.chosen_path import ChosenPath
 from starsift.llm.components import LINKS, components
 from starsift.llm.documents import DOCUMENT_KEY, keyed_texts, store, with_facts
+from starsift.llm.partner_sizes import partner_sizes
 from starsift.llm.shingles import SUMMARY, OverlapIndex, shingle_sets, summarize
 from starsift.operators.joins import join_table
 from starsift.operators.ordering import best_per_key, commonest, lowest
@@ -33,9 +34,13 @@ BLOCK_BYTES = 2**22
 _FIRST_PASS_DOCUMENTS = 64
 
 # The second pass copies every block once per block of the other side, so it takes few large ones.
-# Still, a cluster gets up to this many if it can fill them as the first pass does.
+# Still, a band gets up to this many if it can fill them as the first pass does.
 _MIN_SECOND_PASS_BLOCKS = 6
 
+# A band holds the members of a cluster whose sets have the same size to within this factor.
+_BAND_RATIO = 1.05
+_BAND = ["cluster", "band"]
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -99,17 +104,15 @@ class _Confirmer:
 
     Every block of a cluster is first compared with its first block. That is all for a small
     cluster, and it unites the bulk of a large group of copies. Only the strays outside a cluster's
-    largest component are then compared with all its blocks.
+    largest component are compared again, and only with the bands that their partners can be in.
     """
 
     comparer: "_Comparer"
     block_documents: int
 
     def components_of(self, members: DataFrame, known_links: DataFrame) -> DataFrame:
-        sizes = members.groupBy("cluster").agg(
-            _block_count(min(_FIRST_PASS_DOCUMENTS, self.block_documents)).alias("first_blocks"),
-            self._second_pass_blocks().alias("blocks"),
-        )
+        first_blocks = _block_count(min(_FIRST_PASS_DOCUMENTS, self.block_documents))
+        sizes = members.groupBy("cluster").agg(first_blocks.alias("first_blocks"))
         split = store(sizes.where(F.col("first_blocks") > 1))
         members = join_table(members, split, "cluster", "left").fillna({"first_blocks": 1})
         block, last = _block_of("first_blocks"), F.col("first_blocks") - 1
@@ -121,27 +124,42 @@ class _Confirmer:
             return linked
         labelled = join_table(members.where(last > 0), linked, "doc_id", "left")
         labelled = labelled.withColumn("label", F.coalesce("parent", "doc_id"))
-        return _relabelled(linked, components(self._links(self._stray_units(labelled))))
+        units = self._stray_units(self._with_partner_sizes(labelled))
+        return linked if units is None else _relabelled(linked, components(self._links(units)))
 
     def _second_pass_blocks(self) -> Column:
         spread = F.least(_block_count(_FIRST_PASS_DOCUMENTS), F.lit(_MIN_SECOND_PASS_BLOCKS))
         return F.greatest(_block_count(self.block_documents), spread)
 
-    def _stray_units(self, members: DataFrame) -> DataFrame:
-        label, other = F.col("label"), F.col("other")
+    def _with_partner_sizes(self, members: DataFrame) -> DataFrame:
+        """The members that can have a partner at all."""
+        members = members.withColumn("member", F.xxhash64("doc_id", "text"))
+        sizes = partner_sizes(members, self.comparer.shingle_words, self.comparer.threshold)
+        possible = store(sizes.where(F.col("least") <= F.col("most")))
+        return store(join_table(members, possible, "member"))
+
+    def _stray_units(self, members: DataFrame) -> DataFrame | None:
+        """Blocks of strays paired with blocks of their possible partners, if they have any."""
+        label, other, least, most = map(F.col, ("label", "other", "least", "most"))
         sizes = members.groupBy("cluster", "label").count()
         cores = store(sizes.groupBy("cluster").agg(commonest(label, F.col("count")).alias("label")))
+        banded = members.withColumn("band", _band_of(F.col("size")))
+        blocks = self._second_pass_blocks()
+        bands = banded.groupBy(_BAND).agg(blocks.alias("blocks"), F.min("size").alias("smallest"))
         strays = join_table(members, cores, ["cluster", "label"], "left_anti")
-        counts = strays.groupBy("cluster").agg(self._second_pass_blocks().alias("stray_blocks"))
-        counts = store(counts)
+        visits = strays.withColumn("band", F.explode(F.sequence(_band_of(least), _band_of(most))))
+        visits = join_table(visits, store(bands), _BAND).where(F.col("smallest") <= most)
+        visited = store(visits.groupBy(*_BAND, "blocks").agg(blocks.alias("stray_blocks")))
+        if visited.isEmpty():
+            return None
 
-        def to_each(rows: DataFrame, blocks: str) -> DataFrame:
-            every = F.sequence(F.lit(0), F.col(blocks) - 1)
-            return join_table(rows, counts, "cluster").withColumn("other", F.explode(every))
+        def to_each(rows: DataFrame, count: str) -> DataFrame:
+            every = F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+            return join_table(rows.drop("blocks"), visited, _BAND).withColumn("other", every)
 
-        probes = _units(to_each(strays, "blocks"), [_block_of("stray_blocks"), other], label, True)
-        rest = _units(to_each(members, "stray_blocks"), [other, _block_of("blocks")], label, False)
-        return probes.unionByName(rest)
+        probes = to_each(visits, "blocks"), ["band", _block_of("stray_blocks"), other]
+        rest = to_each(banded, "stray_blocks"), ["band", other, _block_of("blocks")]
+        return _units(*probes, label, True).unionByName(_units(*rest, label, False))
 
     def _links(self, units: DataFrame) -> DataFrame:
         tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -192,11 +210,15 @@ def _block_count(documents: int) -> Column:
     return F.ceil(F.greatest(F.count("*") / documents, F.sum("bytes") / BLOCK_BYTES))
 
 
+def _band_of(size: Column) -> Column:
+    return F.floor(F.log(_BAND_RATIO, size))
+
+
 def _block_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
-def _units(rows: DataFrame, blocks: list[Column], label: Column, is_probe: bool) -> DataFrame:
+def _units(rows: DataFrame, blocks: list[Column | str], label: Column, is_probe: bool) -> DataFrame:
     """The rows of a cluster that have the same ``blocks`` form a unit and meet in one task."""
     unit = F.xxhash64("cluster", *blocks).alias("unit")
     return rows.select(unit, label.alias("label"), F.lit(is_probe).alias("is_probe"), "text")

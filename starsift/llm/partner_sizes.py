@@ -1,0 +1,53 @@
+"""An exact filter for similarity joins: the sizes that a set's partners can have.
+
+A shingle that no other document has is in no intersection. So the more of those a document has, the
+smaller a partner must be to reach the threshold with it. Pages that share a template and differ in
+words of their own are ruled out this way, in linear time and without being compared.
+"""
+
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsift.llm.batches import Batches, in_pieces, rows_about
+from starsift.llm.shingles import shingle_sets
+
+
+def partner_sizes(members: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """Each ``member``'s set ``size``, and the ``least`` and ``most`` that a similar member's is.
+
+    ``members`` has a ``text`` under a unique integer ``member``. One whose ``most`` is below its
+    ``least`` is similar to no other.
+    """
+    member, size, shingle = F.col("member"), F.col("size"), F.col("shingle")
+    part, whole = threshold.as_integer_ratio()
+    shared = size - F.count(shingle)
+    return (
+        members.select(member, "text")
+        .mapInArrow(
+            lambda batches: _uses(batches, shingle_words),
+            "member bigint, size bigint, shingle bigint, uses bigint",
+        )
+        .groupBy(shingle, F.when(shingle.isNull(), member))
+        .agg(F.min(member).alias("member"), F.min(size).alias("size"), F.sum("uses").alias("uses"))
+        .where(F.col("uses") == 1)
+        .groupBy(member, size)
+        .agg(
+            F.call_function("div", size * part + whole - 1, F.lit(whole)).alias("least"),
+            (F.call_function("div", shared * (part + whole), F.lit(part)) - size).alias("most"),
+        )
+    )
+
+
+def _uses(batches: Batches, shingle_words: int) -> Batches:
+    """Each distinct shingle of a few texts with one of its owners, and a null one for each text."""
+    for batch in in_pieces(batches):
+        sets = list(shingle_sets(batch["text"], shingle_words))
+        rows, sizes = np.arange(len(sets)), np.array([len(one) for one in sets])
+        keys = pa.record_batch({"member": batch["member"], "size": sizes})
+        shingles, at, uses = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        yield rows_about(keys, np.repeat(rows, sizes)[at], shingle=shingles, uses=uses)
+        yield rows_about(keys, rows, shingle=pa.nulls(len(rows), "int64"), uses=np.ones_like(rows))
