@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import let
 from starsift.llm.batches import Batches, with_whole_groups
-from starsift.llm.components import LINKS, spanning_links
+from starsift.llm.components import LINKS, spanning_links, unite
 from starsift.llm.documents import store
 from starsift.llm.shingles import SKETCH_BITS, TOKENS
 from starsift.operators.joins import join_table
@@ -35,6 +35,10 @@ _SKETCH_SHARE = 0.01
 # So many documents of a crowded node vote on its centre. Any centre gives the same recall.
 _VOTERS = 15
 
+# Documents that are still together after branching part only slowly, and every level costs two
+# shuffles. So deeper leaves may be larger, by up to this factor.
+_MAX_LEAF_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class ChosenPath:
@@ -88,7 +92,7 @@ class ChosenPath:
             crowded = store(
                 members.groupBy("node")
                 .agg(F.min("doc_id").alias("parent"), F.count("*").alias("size"))
-                .where(F.col("size") > self.leaf_size)
+                .where(F.col("size") > self.leaf_size * min(depth**2, _MAX_LEAF_GROWTH))
             )
             leaves.append(join_table(members, crowded, "node", "left_anti"))
             if crowded.isEmpty():
@@ -153,21 +157,23 @@ def _binomial(trials: int, chance: float) -> np.ndarray:
 
 
 def _compare(batches: Batches, max_differing_bits: int) -> Batches:
-    """Compare the sketches of all documents within each leaf, for many leaves at once."""
+    """Compare the sketches of all documents within each leaf, for many leaves at once.
+
+    Close documents are united as they are found, so memory grows with a leaf and not its pairs.
+    """
     for batch in with_whole_groups(batches, "node"):
         nodes, ids = batch["node"].to_numpy(), batch["doc_id"].to_numpy()
         packed = batch["sketch"].flatten().to_numpy().view(np.uint64)
         sketches = packed.reshape(len(ids), -1).T.copy()
         leaf_ends = np.searchsorted(nodes, nodes, side="right")
-        rows, left, right = np.arange(len(ids)), [], []
+        rows, roots = np.arange(len(ids)), np.arange(len(ids))
         for step in count(1):
             rows = rows[rows + step < leaf_ends[rows]]
             differing = np.zeros(len(rows), np.uint16)
             for word in sketches:
                 differing += np.bitwise_count(word[rows] ^ word[rows + step])
             close = rows[differing <= max_differing_bits]
-            left.append(ids[close])
-            right.append(ids[close + step])
+            unite(roots, close, close + step)
             if not len(rows):
                 break
-        yield pa.record_batch(spanning_links(np.concatenate(left), np.concatenate(right)))
+        yield pa.record_batch(spanning_links(ids, ids[roots]))

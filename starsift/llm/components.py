@@ -42,10 +42,16 @@ def components(links: DataFrame) -> DataFrame:
 def spanning_links(left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
     """Inside a task, reduce links to at most one per document that connect the same documents."""
     ids, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    others, roots = np.roll(ends, len(left)), np.arange(len(ids))
-    while (roots[ends] != roots[others]).any():
-        np.minimum.at(roots, roots[ends], roots[others])
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
+    roots = np.arange(len(ids))
+    unite(roots, ends[: len(left)], ends[len(left) :])
     linked = ids != ids[roots]
     return {"doc_id": ids[linked], "parent": ids[roots][linked]}
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Add links between positions, so that ``roots`` again has the first that each one reaches."""
+    while (roots[left] != roots[right]).any():
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots != roots[roots]).any():
+            roots[:] = roots[roots]
