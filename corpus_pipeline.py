@@ -62,8 +62,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents, each with its ``slot``, that fill a mix weighted by root of source size."""
-    return mix_sources(docs, tempered_weights(docs)).where("selected").drop("selected")
+    """Every document with its ``slot`` in a mix weighted by root of source size.
+
+    A source that has run out leaves its slots empty, so in the order of the slots the others go on
+    in the ratio of their weights. ``target_share`` is a source's share of all slots, empty or not.
+    """
+    return mix_sources(docs, tempered_weights(docs)).drop("selected")
 
 
 STAGES = [

@@ -58,5 +58,19 @@ def test_each_stage_removes_just_its_own_cases(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, data)) == rows_of(docs)
 
 
+def test_a_source_that_runs_out_does_not_end_the_mix(spark):
+    sources = ["web"] * 22_500 + ["books"] * 10_000 + [None]
+    docs = documents(spark, [(at, None, None, source) for at, source in enumerate(sources)])
+    rows = corpus_pipeline.mix(spark, docs, "unused").collect()
+    assert len(rows) == len(sources)
+    assert {row.doc_id for row in rows} == set(range(len(sources)))
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+    order = [source for _, source in sorted({(row.slot, row.source) for row in rows})]
+    assert len(order) == len({row.slot for row in rows})
+    later = order[order.index(None) + 1 :][:2000]
+    assert abs(later.count("web") - 1200) <= 2 and abs(later.count("books") - 800) <= 2
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).isEmpty()
