@@ -25,6 +25,7 @@ MIN_CHARS = 10
 
 _PLACE = [*DOCUMENT_KEY, "line_no"]
 _PADDING = " \t\r"
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 
 # No line holds a line break, so one can stand for a gap.
 _GAP = "\n"
@@ -37,7 +38,8 @@ def remove_repeated_lines(
 
     An edit inserts, deletes or replaces one code point. Lines end at line feeds, rank by ``doc_id``
     and then by position, and are compared without their outer white space. Those shorter than
-    ``min_chars``, like blank lines or a closing bracket, repeat by chance and are left alone.
+    ``min_chars`` are near each other by chance, so they go only as exact copies. If they have no
+    letter or digit either, like blank lines or a closing bracket, they are layout and always stay.
 
     Adds ``clean_text``, ``n_lines``, ``n_removed_lines`` and ``n_new_lines``: the compared lines
     that stay. A null text stays null and has no lines. A null id ranks first, and different texts
@@ -68,6 +70,10 @@ def _trimmed(line: Column) -> Column:
     return F.ltrim(F.when(is_padded, F.rtrim(line, padding)).otherwise(line), padding)
 
 
+def _is_compared(line: Column, length: Column, min_chars: int) -> Column:
+    return (length >= min_chars) | line.rlike(_LETTER_OR_DIGIT)
+
+
 def _placed(rows: DataFrame, *others: str) -> DataFrame:
     """Pack each line's place into one column, which sorts by rank and joins despite a null id."""
     return rows.select(F.struct(*_PLACE).alias("place"), *others)
@@ -82,9 +88,10 @@ def _line_numbers(places: DataFrame) -> DataFrame:
 
 
 def _first_copies(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """The place and the segment keys of the earliest copy of each distinct line."""
-    line = F.col("line")
-    entry = F.struct(*_PLACE, _segment_keys(line, F.col("length"), max_edits).alias("segments"))
+    """The place of each distinct line's earliest copy, with segment keys unless it is short."""
+    line, length = F.col("line"), F.col("length")
+    segments = F.when(length >= min_chars, _segment_keys(line, length, max_edits))
+    entry = F.struct(*_PLACE, segments.alias("segments"))
     return (
         keyed_texts(docs)
         .select(
@@ -92,7 +99,7 @@ def _first_copies(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
             F.posexplode(F.transform(_lines(F.col("text")), _trimmed)).alias("line_no", "line"),
         )
         .withColumn("length", F.length(line))
-        .where(F.col("length") >= min_chars)
+        .where(_is_compared(line, length, min_chars))
         .select(F.xxhash64(line), F.xxhash64("length", line), entry)
         .toDF("digest", "check", "entry")
         .groupBy("digest", "check")
@@ -224,10 +231,11 @@ def _rebuilt(new_line_nos: Column, min_chars: int) -> Column:
     new = F.coalesce(new_line_nos, F.array().cast("array<int>"))
 
     def from_lines(lines: Column) -> Column:
-        short = F.transform(
-            lines, lambda line, at: F.when(F.length(_trimmed(line)) < min_chars, at)
+        layout = F.transform(
+            lines,
+            lambda line, at: F.when(~_is_compared(line, F.length(_trimmed(line)), min_chars), at),
         )
-        staying = F.sort_array(F.concat(new, F.filter(short, lambda at: at.isNotNull())))
+        staying = F.sort_array(F.concat(new, F.filter(layout, lambda at: at.isNotNull())))
         return let(staying, lambda numbers: summary(lines, numbers))
 
     def summary(lines: Column, staying: Column) -> Column:
