@@ -8,6 +8,9 @@ block number ``j``, counted from 0, at slot ``floor(j / w)`` and needs it placed
 With whole-number weights the schedule repeats after as many slots as they add up to. So one period
 is worked out, and each document finds its slot by arithmetic and a join. Everything is built from
 Spark's own functions and runs in the JVM.
+
+Any number of sources can share one weight as a pool. Their shares stay in a table, and their blocks
+take the pool's slots in the order of their own deadlines.
 """
 
 from collections.abc import Mapping
@@ -17,19 +20,26 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import constant, let
 from starsift.operators.joins import join_table
+from starsift.operators.ordering import number_rows
 from starsift.sources.scratch import materialize
 
 BLOCK_SIZE = 8
+EXPONENT = 0.5
 MAX_PERIOD = 20_000
 
+# A pooled source's claim is a whole number of millionths, so that sums don't depend on their order.
+_CLAIM_UNITS = 10**6
+_CLAIM_TYPE = "decimal(38, 0)"
+
 Weights = Mapping[str | None, int]
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, parts: int = 1000) -> Weights:
+def tempered_weights(docs: DataFrame, exponent: float = EXPONENT, parts: int = 1000) -> Weights:
     """Weights that add up to about ``parts`` and follow each source's rows to the ``exponent``.
 
     An exponent below 1 lifts small sources. Rows with a null source, and sources too small to earn
-    half a part, share the weight under ``None``. So there are at most ``2 * parts + 1`` entries.
+    half a part, share the weight under ``None``, which :func:`mix_sources` divides among them. So
+    there are at most ``2 * parts + 1`` entries.
     """
     sizes = docs.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("size"))
     sizes = materialize(sizes)
@@ -45,17 +55,24 @@ def mix_sources(
     size_column: str | None = None,
     epochs: int = 1,
     seed: int = 0,
+    exponent: float = EXPONENT,
 ) -> DataFrame:
     """Shuffle each ``source``, cut it into blocks, and give every block its slot in the mix.
 
     A block holds ``block_size`` documents, or with ``size_column`` those that start within so many
     of its units, such as tokens; a null or negative size counts as 0. A source is read up to
-    ``epochs`` times. The weight under ``None`` covers the null source and all unlisted ones.
+    ``epochs`` times.
+
+    The null source and all unlisted ones are a pool, and divide the weight under ``None`` by their
+    rows to the ``exponent``. Each has its own share, blocks and deadlines, and never falls a whole
+    block behind. It can get further ahead: the pool leaves no slot empty, and releases a block
+    early if that has the next deadline.
 
     Adds ``target_share``, ``epoch``, ``block_no``, ``release``, ``deadline`` and ``slot``, which
-    count from 0, and ``selected``. The mix ends where the first source runs out, since the targets
-    cannot hold beyond. Later documents are returned once, not selected; those of a source without
-    weight have nulls. Sorting the selected rows by ``slot`` gives the training order.
+    count from 0, and ``selected``. That marks the slots before the first listed source, or the
+    whole pool, runs out, since the targets cannot hold beyond. Later documents are returned once,
+    with their slots; those of a source without weight have nulls. Sorting by ``slot`` gives the
+    training order.
 
     Sources without rows leave their share to the others. Equal deadlines go to the source that
     sorts first. Rows with the same or a null ``doc_id`` each count, and stand next to each other.
@@ -69,41 +86,52 @@ def mix_sources(
     spark = docs.sparkSession
     names = sorted(name for name in weights if name is not None)
     rows = _in_buckets(docs, names, size_column, seed)
-    buckets = materialize(_bucket_offsets(rows))
+    buckets = materialize(_bucket_offsets(rows, block_size, exponent))
+    sources = buckets.select("lane", "origin", "blocks", "claim").distinct()
 
     # A lane is a listed source, or as number 0 all others. The weights bound their number.
-    lane_sizes = dict(buckets.groupBy("lane").agg(F.sum("total")).collect())
-    lanes = list(enumerate([None, *names]))
-    parts = [weights.get(name, 0) if lane in lane_sizes else 0 for lane, name in lanes]
-    blocks = [max(-(-lane_sizes.get(lane, 0) // block_size), 1) for lane, _ in lanes]
+    lanes = [None, *names]
+    parts, blocks, claims = ([0] * len(lanes) for _ in range(3))
+    for lane, count, claim in sources.groupBy("lane").sum("blocks", "claim").collect():
+        parts[lane], blocks[lane], claims[lane] = weights.get(lanes[lane], 0), count, claim
     period, turns = sum(parts), materialize(one_period(spark, parts))
     weight = F.nullif(F.get(constant(parts, "array<bigint>"), "lane"), F.lit(0))
     block_count = F.get(constant(blocks, "array<bigint>"), "lane")
-    block_no = F.col("block_no")
+    block_no, lane_block = F.col("block_no"), F.col("lane_block")
 
     def with_slot(numbered: DataFrame) -> DataFrame:
-        turned = numbered.withColumn("turn", block_no % weight)
-        slot = _divided(block_no, weight) * period + F.col("offset")
+        turned = numbered.withColumn("turn", lane_block % weight)
+        slot = _divided(lane_block, weight) * period + F.col("offset")
         return join_table(turned, turns, ["lane", "turn"], "left").withColumn("slot", slot)
 
-    missing = turns.select("lane").distinct().withColumn("block_no", block_count * epochs)
+    missing = turns.select("lane").distinct().withColumn("lane_block", block_count * epochs)
     end = with_slot(missing).agg(F.min("slot")).first()[0] or 0
 
-    in_bucket = Window.partitionBy("lane", "bucket").orderBy("draw")
+    in_bucket = Window.partitionBy("origin", "bucket").orderBy("draw")
     before = F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("bucket_start") + F.coalesce(before, F.lit(0))
-    placed = with_slot(
-        join_table(rows, buckets, ["lane", "bucket"])
-        .withColumn("block_no", F.least(_divided(start, F.lit(block_size)), block_count - 1))
+    numbered = (
+        join_table(rows, buckets, ["lane", "origin", "bucket"])
+        .withColumn("block_no", F.least(_divided(start, F.lit(block_size)), F.col("blocks") - 1))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("block_no", F.when(weight > 0, block_no + F.col("epoch") * block_count))
+        .withColumn("block_no", F.when(weight > 0, block_no + F.col("epoch") * F.col("blocks")))
     )
+    in_lane = block_no
+    if parts[0]:
+        pool = _pool_order(sources.where(F.col("lane") == 0), epochs)
+        numbered = join_table(numbered, pool, ["origin", "block_no"], "left")
+        in_lane = F.coalesce("pool_block", block_no)
+    placed = with_slot(numbered.withColumn("lane_block", in_lane))
+
+    claim = F.col("claim")
+    lane_claim = F.when(F.col("lane") == 0, F.lit(claims[0])).otherwise(claim)
+    own_share = (weight * claim, period * lane_claim)
     added = {
-        "target_share": weight / max(period, 1),
+        "target_share": weight / max(period, 1) * (claim.cast("double") / lane_claim),
         "epoch": F.col("epoch"),
         "block_no": block_no,
-        "release": _release(block_no, weight, period),
-        "deadline": _deadline(block_no, weight, period),
+        "release": F.least(_release(block_no, *own_share), _release(lane_block, weight, period)),
+        "deadline": _deadline(block_no, *own_share),
         "slot": F.col("slot"),
         "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
     }
@@ -143,11 +171,20 @@ def one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
     return slots.select("winner.lane", "winner.turn", "offset")
 
 
-def _release(block_no: Column, weight: Column, period: int) -> Column:
+def _pool_order(sources: DataFrame, epochs: int) -> DataFrame:
+    """Number the pooled sources' blocks from 0 as ``pool_block``, earliest deadline first."""
+    block_nos = F.sequence(F.lit(0), F.col("blocks") * epochs - 1)
+    blocks = sources.select("origin", "claim", F.explode(block_nos).alias("block_no"))
+    due = blocks.withColumn("due", (F.col("block_no") + 1) / F.col("claim").cast("double"))
+    ranked = number_rows(due, ["due", "origin"], "pool_block", after=-1)
+    return materialize(ranked.select("origin", "block_no", "pool_block"))
+
+
+def _release(block_no: Column, weight: Column, period: Column | int) -> Column:
     return _divided(block_no * period, weight)
 
 
-def _deadline(block_no: Column, weight: Column, period: int) -> Column:
+def _deadline(block_no: Column, weight: Column, period: Column | int) -> Column:
     return _divided((block_no + 1) * period + weight - 1, weight)
 
 
@@ -158,7 +195,8 @@ def _divided(dividend: Column, divisor: Column) -> Column:
 def _in_buckets(docs: DataFrame, names: list[str], size_column: str | None, seed: int) -> DataFrame:
     """Give each row a random ``draw``, whose leading bits split even a hot source over all tasks.
 
-    Buckets keep the order of the draws, so their number has no effect on the result.
+    Buckets keep the order of the draws, so their number has no effect on the result. ``origin``
+    wraps the source, so that a null one joins too.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = F.xxhash64(F.lit(seed), "doc_id")
@@ -167,14 +205,27 @@ def _in_buckets(docs: DataFrame, names: list[str], size_column: str | None, seed
     return docs.select(
         F.struct("*").alias("row"),
         F.coalesce(lane, F.lit(0)).cast("int").alias("lane"),
+        F.struct("source").alias("origin"),
         F.shiftright(draw, 64 - (2 * tasks).bit_length()).alias("bucket"),
         draw.alias("draw"),
         size.cast("bigint").alias("size"),
     )
 
 
-def _bucket_offsets(rows: DataFrame) -> DataFrame:
-    """The ``total`` size of each bucket, and that of its lane's buckets before it."""
-    so_far = F.sum("total").over(Window.partitionBy("lane").orderBy("bucket"))
-    totals = rows.groupBy("lane", "bucket").agg(F.sum("size").alias("total"))
-    return totals.withColumn("bucket_start", so_far - F.col("total"))
+def _bucket_offsets(rows: DataFrame, block_size: int, exponent: float) -> DataFrame:
+    """Where each bucket starts in its source, and that source's ``blocks`` and ``claim``."""
+    source = Window.partitionBy("origin")
+    totals = rows.groupBy("lane", "origin", "bucket").agg(
+        F.sum("size").alias("total"), F.count("*").alias("n_rows")
+    )
+    so_far = F.sum("total").over(source.orderBy("bucket"))
+    blocks = _divided(F.sum("total").over(source) + block_size - 1, F.lit(block_size))
+    claim = (F.pow(F.sum("n_rows").over(source), exponent) * _CLAIM_UNITS).cast(_CLAIM_TYPE)
+    return totals.select(
+        "lane",
+        "origin",
+        "bucket",
+        (so_far - F.col("total")).alias("bucket_start"),
+        F.greatest(blocks, F.lit(1)).alias("blocks"),
+        F.greatest(claim, F.lit(1)).alias("claim"),
+    )

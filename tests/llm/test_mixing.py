@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 
 from starsift.llm.mixing import mix_sources, tempered_weights
+from starsift.operators import joins
 from tests.llm.support import collect_with_clashes, documents, with_clashes
 from tests.support import plan_of, rows_of, settings
 
@@ -80,3 +81,23 @@ def test_odd_rows_are_all_accounted_for(spark):
 def test_tempered_weights_lift_small_sources_and_pool_the_tiniest(spark):
     docs = sourced(spark, {"a": 900, "b": 49, "c": 1, "d": 1, None: 1})
     assert tempered_weights(docs, parts=16) == {"a": 12, "b": 3, None: 1}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_pooled_sources_have_their_own_shares_and_deadlines(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    sizes = {"big": 400, "a": 100, "b": 25, "c": 16, None: 1}
+    parts = {"big": 60, "a": 10, "b": 5, "c": 4, None: 1}
+    rows = mix_sources(sourced(spark, sizes), {"big": 3, None: 1}, block_size=2).collect()
+    assert Counter(row.source for row in rows) == sizes
+    for row in rows:
+        share = Fraction(parts[row.source], 80)
+        assert row.target_share == pytest.approx(float(share))
+        assert row.release <= row.slot < row.deadline == math.ceil((row.block_no + 1) / share)
+
+    blocks = sorted({(row.slot, row.source, row.block_no, row.deadline) for row in rows})
+    assert len(blocks) == len({row.slot for row in rows})
+    for source, size in sizes.items():
+        assert [no for _, one, no, _ in blocks if one == source] == list(range(-(-size // 2)))
+    pooled = [deadline for _, source, _, deadline in blocks if source != "big"]
+    assert pooled == sorted(pooled)
