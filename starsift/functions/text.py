@@ -25,6 +25,11 @@ def letter_words(text: Column) -> Column:
     )
 
 
+def digest(text: Column | str) -> Column:
+    """A text's SHA-256, which stands for it in a shuffle where only equality matters."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def mark_words(text: Column) -> Column:
     """Bracket every word. A marked phrase is in a marked text only where it stands whole."""
     return F.regexp_replace(text, WORD, "<$0>")
