@@ -1,6 +1,7 @@
 """The results of :mod:`starsift.plans.full_runs` in DuckDB SQL."""
 
-from starsift.plans.collection_sql import COLLECT_REVIEWS
+from starsift.operators.lineage import FATES
+from starsift.plans.collection_sql import COLLECT_FROM_PAGES, COLLECT_REVIEWS
 from starsift.plans.shared_sql import MARKS, scored, theme_of, unmarked
 
 _STAGES = f"""
@@ -29,3 +30,75 @@ UNION ALL
 SELECT 3, 'analyze', 2, count(*), count(*), count(DISTINCT bank) FROM cleaned
 UNION ALL
 SELECT 4, 'load', 2, (SELECT count(*) FROM cleaned), count(*), count(DISTINCT bank) FROM loaded"""
+
+FEED_LINEAGE = f"""
+WITH regions AS (
+    SELECT app_id, min(country) AS region FROM store_feed
+    WHERE lang = 'en' AND country IN ('et', 'us') GROUP BY app_id),
+records AS (
+    SELECT *, {unmarked('bank')} AS owner,
+        CASE WHEN list_pos IS NULL THEN 'unregistered' WHEN lang <> 'en' THEN 'other_language'
+            WHEN country IS DISTINCT FROM region THEN 'other_region'
+            WHEN score IS NULL OR content IS NULL OR content IN {MARKS} THEN 'incomplete'
+            END AS dropped
+    FROM (SELECT DISTINCT * FROM store_feed)
+    LEFT JOIN app_registry USING (app_id) LEFT JOIN regions USING (app_id)),
+complete AS (
+    SELECT *, min(place) OVER (PARTITION BY content, owner) AS first_place
+    FROM (SELECT *, row_number() OVER (ORDER BY list_pos, posted_at DESC NULLS LAST, feed_seq)
+              AS place
+          FROM records WHERE dropped IS NULL)),
+matched AS (FROM complete WHERE place = first_place AND owner IN (SELECT bank_name FROM banks)),
+loaded AS (
+    SELECT place, row_number() OVER (ORDER BY place) AS review_id FROM matched
+    WHERE NOT EXISTS (FROM matched WHERE score NOT BETWEEN 1 AND 5))
+SELECT c.feed_seq, c.list_pos, c.bank,
+    CASE WHEN c.place > c.first_place THEN 'duplicate' WHEN review_id IS NOT NULL THEN 'loaded'
+        WHEN c.place IN (SELECT place FROM matched) THEN 'load_rejected'
+        ELSE 'unknown_bank' END AS fate,
+    CASE WHEN c.place > c.first_place THEN kept.feed_seq END AS kept_seq, review_id
+FROM complete c JOIN complete kept ON kept.place = c.first_place
+LEFT JOIN loaded ON loaded.place = c.first_place
+UNION ALL
+SELECT feed_seq, list_pos, bank, dropped, NULL, NULL FROM records WHERE dropped IS NOT NULL"""
+
+FEED_FUNNEL = f"""
+SELECT bank, count(*) AS records,
+    {", ".join(f"count(*) FILTER (fate = '{fate}') AS {fate}" for fate in FATES)}
+FROM ({FEED_LINEAGE}) GROUP BY bank"""
+
+
+def _files_of(run_no: int, seen: str) -> str:
+    """The figures of the three files that a run makes of some pages, unless it collects nothing."""
+    pages = f"(FROM feed_pages WHERE {seen})"
+    return f"""
+    WITH raw AS (
+        SELECT {unmarked('review')} AS review, {unmarked('bank')} AS bank, rating
+        FROM ({COLLECT_FROM_PAGES.replace('feed_pages', pages)})),
+    cleaned AS (
+        SELECT row_number() OVER (ORDER BY review, bank) AS id, review FROM raw
+        WHERE review IS NOT NULL AND rating IS NOT NULL GROUP BY review, bank)
+    SELECT {run_no} AS made_in, * FROM (
+        SELECT 'analyzed_reviews.csv' AS file_name, count(*) AS rows, sum(length(review)) AS chars,
+            count(*) FILTER (sentiment_label = 'POSITIVE') AS positive
+        FROM ({scored('cleaned', 'id', 'review')})
+        UNION ALL SELECT 'cleaned_reviews.csv', count(*), sum(length(review)), 0 FROM cleaned
+        UNION ALL SELECT 'raw_reviews.csv', count(*), sum(length(review)), 0 FROM raw)
+    WHERE EXISTS (FROM raw)"""
+
+
+REPUBLISH_STAGE_FILES = f"""
+WITH made AS (
+    ({_files_of(1, "fetched_at < '2024-10-01'")}) UNION ALL ({_files_of(2, 'true')})
+    UNION ALL ({_files_of(3, 'http_status IS DISTINCT FROM 200')})),
+paths AS (
+    FROM (VALUES (1), (2), (3)) AS runs(run_no),
+        (VALUES ('raw_reviews.csv', false), ('cleaned_reviews.csv', false),
+            ('analyzed_reviews.csv', true)) AS files(file_name, labelled))
+SELECT run_no, paths.file_name,
+    CASE WHEN made_in = run_no THEN 'published' ELSE 'kept' END AS outcome,
+    coalesce(rows, 0) AS row_count, coalesce(chars, 0)::BIGINT AS text_chars,
+    CASE WHEN labelled THEN coalesce(positive, 0) END AS positive_count,
+    row_count - positive_count AS negative_count
+FROM paths LEFT JOIN made ON made.file_name = paths.file_name AND made_in <= run_no
+QUALIFY row_number() OVER (PARTITION BY run_no, paths.file_name ORDER BY made_in DESC) = 1"""

@@ -34,6 +34,10 @@ class Location:
         matches = self._glob(within)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def sizes(self, within: str) -> dict[str, int]:
+        """The name and the bytes of every file that a glob ``within`` this folder matches."""
+        return {match.getPath().getName(): match.getLen() for match in self._glob(within)}
+
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
