@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.insights import agreement, ratings, theme_audit, voices
+from starsift.insights import agreement, aspects, ratings, theme_audit, voices
 from starsift.operators.sentiment import LexiconSentiment
 from starsift.plans.inputs import read_lexicon, read_texts
 from starsift.sources.tables import read_table
@@ -78,3 +78,23 @@ def theme_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bank, the stars that a review gains or loses by touching each theme."""
     return theme_audit.star_effects(read_texts(spark, data_dir, "stored_reviews"))
+
+
+def _aspects(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
+    reviews = read_texts(spark, data_dir, "stored_reviews")
+    reviews = reviews.select("review_id", "bank_id", "review_text", *carried)
+    return aspects.aspects(reviews, read_lexicon(spark, data_dir))
+
+
+def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored review praises and what it blames, theme by theme."""
+    return _aspects(spark, data_dir).select(
+        "review_id", "theme", "bank_id", "sentence_count", "polarity", "stance", "mixed"
+    )
+
+
+def aspect_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bank's praise and complaints by theme, and the complaints that stored verdicts hide."""
+    return aspects.stances_per_bank(
+        _aspects(spark, data_dir, "sentiment_label", "identified_theme")
+    )

@@ -1,6 +1,6 @@
 """The results of :mod:`starsift.plans.business` in DuckDB SQL."""
 
-from starsift.plans.shared_sql import THEME_KEYWORDS, scored, theme_of
+from starsift.plans.shared_sql import THEME_KEYWORDS, WORD, half_up, scored, theme_of
 
 BANK_SCORECARD = """
 WITH complaints AS (
@@ -191,3 +191,33 @@ SELECT bank_id, first_theme, second_theme,
     count(*) FILTER (list_has_all(themes, [first_theme, second_theme])) AS both_count,
     both_count / nullif(first_count + second_count - both_count, 0) AS jaccard
 FROM touched, pairs GROUP BY bank_id, first_theme, second_theme"""
+
+ASPECT_SENTIMENT = rf"""
+WITH sentences AS (
+    SELECT review_id, bank_id, unnest(parts) AS sentence, generate_subscripts(parts, 1) AS place
+    FROM (SELECT *, regexp_split_to_array(lower(review_text), '[.!?;\r\n]') AS parts
+          FROM stored_reviews)),
+polarities AS (
+    SELECT review_id, place, sum(polarity) AS z
+    FROM (SELECT *, unnest(regexp_extract_all(sentence, {WORD})) AS word FROM sentences)
+    JOIN lexicon USING (word) GROUP BY ALL),
+touched AS (
+    SELECT DISTINCT review_id, bank_id, place, theme
+    FROM sentences JOIN {THEME_KEYWORDS} ON contains(sentence, keyword)),
+sums AS (
+    SELECT review_id, theme, bank_id, count(*) AS sentence_count,
+        coalesce(sum(z), 0)::BIGINT AS polarity
+    FROM touched LEFT JOIN polarities USING (review_id, place) GROUP BY ALL)
+SELECT *, CASE sign(polarity) WHEN 1 THEN 'praise' WHEN 0 THEN 'neutral' ELSE 'complaint' END
+        AS stance,
+    min(polarity) OVER review < 0 AND max(polarity) OVER review > 0 AS mixed
+FROM sums WINDOW review AS (PARTITION BY review_id)"""
+
+ASPECT_SCORECARD = f"""
+SELECT bank_id, theme, count(*) AS review_count, count(*) FILTER (polarity > 0) AS praise_count,
+    count(*) FILTER (polarity < 0) AS complaint_count,
+    sign(praise_count - complaint_count)
+        * {half_up('100 * abs(praise_count - complaint_count)', 'review_count', 1)} AS net_pct,
+    count(*) FILTER (polarity < 0 AND sentiment_label = 'POSITIVE') AS overlooked,
+    count(*) FILTER (polarity < 0 AND identified_theme IS DISTINCT FROM theme) AS misfiled
+FROM ({ASPECT_SENTIMENT}) JOIN stored_reviews USING (review_id, bank_id) GROUP BY bank_id, theme"""
