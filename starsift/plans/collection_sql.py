@@ -75,3 +75,16 @@ SELECT bank, count(*) AS review_count,
     row_number() OVER (ORDER BY count(*) DESC, bank) AS count_rank,
     (SELECT count(*) FROM raw_reviews) AS total_reviews
 FROM raw_reviews WHERE bank NOT IN {MARKS} GROUP BY bank"""
+
+REVIEW_HISTORY = """
+WITH counted AS (
+    FROM store_feed WHERE posted_at IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY app_id, review_key, posted_at ORDER BY feed_seq DESC) = 1),
+starts AS (
+    FROM counted WINDOW review AS (PARTITION BY app_id, review_key ORDER BY posted_at)
+    QUALIFY row_number() OVER review = 1 OR content IS DISTINCT FROM lag(content) OVER review
+        OR score IS DISTINCT FROM lag(score) OVER review)
+SELECT app_id, review_key, row_number() OVER review AS version_no, feed_seq, content, score,
+    posted_at AS valid_from, lead(posted_at) OVER review AS valid_to
+FROM starts WINDOW review AS (PARTITION BY app_id, review_key ORDER BY posted_at)"""

@@ -9,6 +9,7 @@ from starsift.errors import ChangeRejected
 from starsift.insights.upkeep import likely_banks
 from starsift.jobs import load, maintain
 from starsift.jobs.export import run_export
+from starsift.jobs.onboard import run_onboard
 from starsift.operators import dimension, facts, summaries
 from starsift.plans.inputs import trial_warehouse
 from starsift.sources.database import Database
@@ -119,6 +120,23 @@ def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.run_upsert(spark, [staged], trial_warehouse(spark, data_dir)).rows
 
 
+def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a full refresh would add, remove and alter, with each old review id's new one."""
+    warehouse, output = trial_warehouse(spark, data_dir), scratch_folder(spark, "changes")
+    changes = load.run_compare_refresh(spark, *_load_inputs(data_dir), warehouse, output).rows
+    return changes.select(
+        "old_review_id", "new_review_id", "bank_id", "change_kind", "changed_columns"
+    )
+
+
+def onboard_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the registered banks that the warehouse lacks, and load their skipped reviews."""
+    registry, staged = table_path(data_dir, "app_registry"), table_path(data_dir, "staged_reviews")
+    location = scratch_folder(spark, "warehouse")
+    Warehouse.create(location, *_stored(spark, data_dir))
+    return run_onboard(spark, registry, [staged], location).rows
+
+
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the banks that are to be deleted, and return the reviews that remain."""
     changes = table_path(data_dir, "bank_changes")

@@ -1,5 +1,6 @@
 """The results of :mod:`starsift.plans.loading` in DuckDB SQL."""
 
+from starsift.operators.changes import COMPARED
 from starsift.plans.shared_sql import ACCEPTED, CHECKED, half_up
 
 _MEAN_RATING = half_up("sum(rating)", "count(rating)", 2)
@@ -129,3 +130,37 @@ SELECT bank_name, coalesce(strftime(review_date, '%Y-%m'), 'undated') AS review_
     count(*) AS review_count, min(review_id) AS min_review_id, max(review_id) AS max_review_id,
     sum(length(review_text))::BIGINT AS text_chars
 FROM stored_reviews JOIN banks USING (bank_id) GROUP BY ALL"""
+
+_DIFFERING = ", ".join(
+    f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END" for name in COMPARED
+)
+_COPY_NO = "row_number() OVER (PARTITION BY bank_id, review_text ORDER BY review_id) AS copy_no"
+
+REFRESH_CHANGES = f"""
+SELECT a.review_id AS old_review_id, b.review_id AS new_review_id, bank_id,
+    CASE WHEN b.review_id IS NULL THEN 'removed' WHEN a.review_id IS NULL THEN 'added'
+        WHEN concat_ws(',', {_DIFFERING}) = '' THEN 'same' ELSE 'changed' END AS change_kind,
+    CASE WHEN change_kind = 'changed' THEN concat_ws(',', {_DIFFERING}) END AS changed_columns
+FROM (SELECT *, {_COPY_NO} FROM stored_reviews) a
+FULL JOIN (SELECT *, {_COPY_NO} FROM ({LOAD_WAREHOUSE})) b USING (bank_id, review_text, copy_no)"""
+
+ONBOARD_BANKS = f"""
+WITH listed AS (
+    FROM app_registry QUALIFY row_number() OVER (PARTITION BY bank ORDER BY list_pos) = 1),
+used AS (SELECT bank_id FROM banks UNION ALL SELECT bank_id FROM stored_reviews),
+added AS (
+    SELECT (SELECT coalesce(max(bank_id), 0) FROM used) + row_number() OVER (ORDER BY list_pos)
+        AS bank_id, bank AS bank_name, app_id AS app_name
+    FROM listed
+    WHERE bank NOT IN (SELECT bank_name FROM banks)
+        AND length(bank) <= 100 AND length(app_id) <= 255),
+extended AS (FROM banks UNION ALL BY NAME FROM added),
+appended AS (
+    SELECT batch_id, row_no AS review_id, (SELECT coalesce(max(review_id), 0) FROM stored_reviews)
+        + row_number() OVER (ORDER BY batch_id, row_no) AS new_review_id
+    FROM ({ACCEPTED.replace('JOIN banks', 'JOIN extended')}) SEMI JOIN added USING (bank_id))
+SELECT batch_id, review_id, bank_id,
+    CASE WHEN new_review_id IS NOT NULL THEN 'loaded' WHEN bank_id IS NULL THEN 'unmatched'
+        ELSE 'refused' END AS outcome, new_review_id
+FROM ({UNMATCHED_REVIEWS})
+LEFT JOIN added ON bank = bank_name LEFT JOIN appended USING (batch_id, review_id)"""

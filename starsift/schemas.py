@@ -90,6 +90,17 @@ STORED_REVIEWS: Schema = {
     "source": "string",
 }
 
+REVIEW_VERSIONS: Schema = {
+    "app_id": "string",
+    "review_key": "string",
+    "version_no": "bigint",
+    "feed_seq": "bigint",
+    "content": "string",
+    "score": "int",
+    "valid_from": "timestamp_ntz",
+    "valid_to": "timestamp_ntz",
+}
+
 APP_REGISTRY: Schema = {"list_pos": "bigint", "bank": "string", "app_id": "string"}
 
 BANKS: Schema = {"bank_id": "bigint", "bank_name": "string", "app_name": "string"}
