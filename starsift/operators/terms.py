@@ -38,9 +38,13 @@ def with_each(rows: DataFrame, array: str, name: str) -> DataFrame:
     return exploded.where(F.col("place").isNotNull())
 
 
-def counts_per_review(documents: DataFrame) -> DataFrame:
-    """One row per document and different ``term``, with its ``term_count``. Needs no shuffle."""
-    runs = documents.withColumn("terms", F.sort_array(terms(F.col("tokens")))).withColumn(
+def counts_per_review(documents: DataFrame, counted: Column | None = None) -> DataFrame:
+    """One row per document and different ``term``, with its ``term_count``. Needs no shuffle.
+
+    ``counted`` is an array to count in place of a document's terms.
+    """
+    counted = terms(F.col("tokens")) if counted is None else counted
+    runs = documents.withColumn("terms", F.sort_array(counted)).withColumn(
         "ends", run_ends(F.col("terms"))
     )
     return with_each(runs, "ends", "end").select(

@@ -96,3 +96,22 @@ reached(bank_id, word, origin) AS (
 SELECT bank_id, word, min(origin) AS group_word,
     count(*) OVER (PARTITION BY bank_id, min(origin)) AS group_size
 FROM reached GROUP BY bank_id, word"""
+
+REVIEW_SEARCH = f"""
+WITH sought AS (
+    WITH {term_tables('SELECT rule_id AS id, keyword AS text, theme FROM theme_rules')}
+    SELECT DISTINCT theme, token FROM lemmas JOIN documents USING (id)),
+{term_tables('SELECT review_id AS id, review_text AS text, bank_id FROM stored_reviews')},
+counts AS (
+    SELECT id, token, count(*) AS tf, count(*) OVER (PARTITION BY token) AS df,
+        sum(count(*)) OVER (PARTITION BY id) AS size, (SELECT count(*) FROM documents) AS n,
+        sum(count(*)) OVER () AS all_sizes
+    FROM lemmas GROUP BY id, token),
+scores AS (
+    SELECT theme, bank_id, id, sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf
+        / (tf + 1.2 * (0.25 + 0.75 * (size / (all_sizes / n))))) AS score
+    FROM counts JOIN sought USING (token) JOIN documents USING (id) GROUP BY ALL)
+SELECT theme, bank_id,
+    row_number() OVER (PARTITION BY theme, bank_id ORDER BY round(score, 9) DESC, id) AS hit_rank,
+    id AS review_id, score
+FROM scores QUALIFY hit_rank <= 10"""

@@ -63,6 +63,10 @@ def test_a_salted_join_splits_the_hot_key(spark, nothing_is_small, skewed, table
         "emerging_terms",
         "keyword_groups",
         "stream_collect",
+        "feed_lineage",
+        "refresh_changes",
+        "onboard_banks",
+        "review_search",
     ],
 )
 def test_results_are_the_same_without_broadcasts(spark, nothing_is_small, awkward_data, name):
