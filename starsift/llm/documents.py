@@ -63,17 +63,22 @@ def hashed_side(facts: DataFrame) -> DataFrame:
 
 
 def with_facts(
-    docs: DataFrame, facts: DataFrame, result: Callable[[Mapping[str, Column]], Column]
+    docs: DataFrame,
+    facts: DataFrame,
+    result: Callable[[Mapping[str, Column]], Column],
+    key_parts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add the fields of a struct that ``result`` makes from each document's row in ``facts``.
 
     ``facts`` is a stored table with at most one row per ``doc_id``, or per document key if it has
-    that. Its columns are null for a document without a row.
+    that. Its columns are null for a document without a row. Rows that are no documents need their
+    own ``key_parts``.
     """
+    key_parts = key_parts or document_key()
     names = {column: spare_name(docs, f"fact_{column}") for column in facts.columns}
     found = {column: F.col(name) for column, name in names.items()}
-    own = {key: spare_name(docs, f"own_{key}") for key in DOCUMENT_KEY if key in found}
-    keyed = docs.withColumns({name: document_key()[key] for key, name in own.items()})
+    own = {key: spare_name(docs, f"own_{key}") for key in key_parts if key in found}
+    keyed = docs.withColumns({name: key_parts[key] for key, name in own.items()})
     same = [F.col(name).eqNullSafe(found[key]) for key, name in own.items()]
     joined = keyed.join(hashed_side(facts).toDF(*names.values()), same, "left")
     return with_fields(joined, result(found)).drop(*names.values(), *own.values())
