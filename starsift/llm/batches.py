@@ -27,6 +27,16 @@ def in_pieces(batches: Iterable[pa.RecordBatch]) -> Batches:
             yield batch[piece]
 
 
+def translated(texts: pa.Array, table: bytes) -> pa.Array:
+    """Texts without nulls, each byte replaced by its entry in a table that changes only ASCII."""
+    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, kind, texts.offset + len(texts) + 1)[texts.offset :]
+    data = data[offsets[0] : offsets[-1]].to_pybytes().translate(table)
+    buffers = [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data)]
+    return pa.Array.from_buffers(texts.type, len(texts), buffers)
+
+
 def with_whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
     """Cut batches that are sorted by ``key`` anew, so that no group spans two of them."""
     held: list[pa.RecordBatch] = []
