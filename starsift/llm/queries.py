@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import warc
+from starsift.llm.collocations import find_collocations
 from starsift.llm.decontamination import find_contamination
+from starsift.llm.embedding_dedup import find_similar_vectors
 from starsift.llm.language_id import fit_language_model, identify_language
+from starsift.llm.lexical_search import rank_documents
 from starsift.llm.line_dedup import remove_repeated_lines
 from starsift.llm.mixing import mix_sources, tempered_weights
 from starsift.llm.near_duplicates import find_near_duplicates
@@ -87,6 +90,23 @@ def without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeated_lines(_texts(spark, sf_dir)).drop("text")
 
 
+def similar_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links and group, at a cosine of 0.93 among those with its label."""
+    found = find_similar_vectors(read_corpus(spark, sf_dir, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id", "kept")
+
+
+def documents_per_item(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that are most relevant to each benchmark item, by BM25."""
+    return rank_documents(_texts(spark, sf_dir), read_corpus(spark, sf_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words, with the counts behind them."""
+    found = find_collocations(read_corpus(spark, sf_dir, "documents"))
+    return found.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_corpus(spark, sf_dir, "documents").select("doc_id", "text")
 

@@ -40,3 +40,68 @@ reached AS (
     SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+SIMILAR_VECTOR_GROUPS = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable AS a JOIN usable AS b USING (label)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93),
+reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION
+    SELECT reached.vec_id, links.other FROM reached JOIN links ON reached.other = links.vec_id)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(other) AS component_id, vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id"""
+
+_LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_TERM = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+DOCUMENTS_PER_ITEM = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+        count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, {_TERM} AS term FROM documents) GROUP BY doc_id, term),
+corpus AS (SELECT count(DISTINCT doc_id) AS size, sum(tf) AS all_terms FROM counts),
+scores AS (
+    SELECT item_id, doc_id, sum(floor(1000 * ln((2 * size + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * size // all_terms))))::BIGINT AS score
+    FROM (SELECT item_id, {_TERM} AS term FROM benchmark) JOIN counts USING (term), corpus
+    GROUP BY item_id, doc_id)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+              unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)),
+tails AS (
+    SELECT lang, unnest(list_transform(words, lambda word, i: words[i:i + 4])) AS words
+    FROM pieces),
+counts AS (
+    SELECT lang, array_to_string(words[:size], ' ') AS phrase, size, count(*) AS f
+    FROM tails, range(1, 6) AS sizes(size) WHERE size <= len(words) GROUP BY ALL HAVING f >= 100),
+cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(split(phrase, ' ')[:k], ' ') AS head,
+        array_to_string(split(phrase, ' ')[k + 1:], ' ') AS rest
+    FROM counts AS c, range(1, 5) AS places(k)
+    WHERE k < size AND NOT EXISTS (
+        FROM counts AS longer WHERE longer.lang = c.lang AND longer.size > c.size
+            AND longer.f >= c.f AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))),
+weakest AS (
+    SELECT cuts.lang, cuts.phrase, a, h.f AS l, t.f AS r, n,
+        (1000::HUGEINT * a * n // (h.f::HUGEINT * t.f))::BIGINT AS score
+    FROM cuts
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+    JOIN counts AS h ON h.lang = cuts.lang AND h.phrase = head
+    JOIN counts AS t ON t.lang = cuts.lang AND t.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000"""
