@@ -5,13 +5,15 @@ the first pass mines every shard completely, in memory, at that lowered support,
 the findings holds every frequent phrase. The second pass counts those candidates in the whole
 corpus.
 
-The more shards there are, the less is rare in one, and with ``s`` shards nothing is. Two things
-keep the cost linear and low all the same. Shards report digests and counts, packed in arrays, and
-no words. And a candidate is dropped if it cannot reach the support even with the most that the
-silent shards could hold. Only what passes a bit filter of the rest is spelled out, and it is
-counted by its words, so that no clash of digests can change a result.
+The more shards there are, the less is rare in one, and with ``s`` shards nothing is. So shards are
+few and large, held at five bytes a word. Two things keep the cost linear when there are many all
+the same. Shards report digests and counts, packed in arrays, and no words. And a candidate is
+dropped if it cannot reach the support even with the most that the silent shards could hold. Only
+what passes a bit filter of the rest is spelled out, and it is counted by its words, so that no
+clash of digests can change a result.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -23,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.ratios import total
 from starsift.llm.batches import Batches, in_pieces, piece_bounds, run_bounds, translated
 from starsift.llm.bit_filter import BitFilter
 from starsift.llm.documents import readable, store
@@ -33,8 +36,8 @@ from starsift.operators.joins import join_table
 MIN_COUNT = 100
 MAX_WORDS = 5
 
-# Mining a shard takes about eight bytes of memory for each byte of its text.
-SHARD_BYTES = 24 * 2**20
+# Mining a shard takes about as much memory as its text, and a fixed amount for counting.
+SHARD_BYTES = 192 * 2**20
 
 # Lower-cases A to Z, and turns everything that ends a piece of text into a line feed.
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -43,8 +46,11 @@ _PIECE_BYTES = bytes.maketrans(_PIECE_ENDS, b"\n" * len(_PIECE_ENDS)).lower()
 # A shard's findings travel in this many arrays per shard of the language, by their leading bits.
 _ARRAYS_PER_SHARD = 8
 
+_PLAN = ("lang", "shards", "unseen")
 _FILTER_BITS_PER_CANDIDATE = 32
 _COUNTED_AT_ONCE_BYTES = 2**23
+_SORTED_AT_ONCE = 2**22
+_MAX_SURPLUS = 2**15 - 1
 
 
 def count_frequent_phrases(
@@ -81,17 +87,26 @@ def count_frequent_phrases(
     )
 
 
+def _plan(texts: DataFrame, min_count: int, shard_bytes: int) -> DataFrame:
+    """Per ``lang``: as few ``shards`` as fit in memory and give the cores something to do.
+
+    A shard keeps silent about a phrase with up to ``unseen`` uses, one less than its support.
+    """
+    sizes = store(texts.groupBy("lang").agg(F.sum(F.octet_length("text") + 1).alias("bytes")))
+    side_by_side = min(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(min_count / 5))
+    each = min(sizes.agg(total("bytes")).first()[0] // side_by_side + 1, shard_bytes)
+    shards = F.ceil(F.col("bytes") / each)
+    return sizes.select("lang", shards, F.floor((min_count - 1) / shards)).toDF(*_PLAN)
+
+
 def _candidates(texts: DataFrame, min_count: int, miner: "_Miner") -> DataFrame:
     """Half the ``digest`` of each phrase that is frequent in a shard and may be overall."""
     shards, unseen = F.col("shards"), F.col("unseen")
-    needed = F.ceil(F.sum(F.octet_length("text") + 1) / miner.shard_bytes).alias("shards")
-    # A shard keeps silent about a phrase with up to ``unseen`` uses, one less than its support.
-    plan = texts.groupBy("lang").agg(needed).withColumn("unseen", F.floor((min_count - 1) / shards))
     shard = F.xxhash64("lang", F.pmod(F.xxhash64("doc_id", "text"), shards)).alias("shard")
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        join_table(texts, store(plan), "lang")
-        .select(shard, "lang", shards, unseen, (min_count - shards * unseen).alias("gap"), "text")
+        join_table(texts, _plan(texts, min_count, miner.shard_bytes), "lang")
+        .select(shard, *_PLAN, (min_count - shards * unseen).alias("gap"), "text")
         .repartition(tasks, "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(
@@ -101,11 +116,50 @@ def _candidates(texts: DataFrame, min_count: int, miner: "_Miner") -> DataFrame:
         .select("range", "gap", "surplus", F.posexplode("digests").alias("at", "digest"))
         .groupBy("range", "gap", "digest")
         .agg(F.sum(F.get("surplus", "at")).alias("surplus"))
-        .where(F.col("surplus") >= F.least("gap", F.lit(np.iinfo(np.int16).max)))
+        .where(F.col("surplus") >= F.least("gap", F.lit(_MAX_SURPLUS)))
         .select("digest")
     )
 
 
+@dataclass(frozen=True)
+class _Places:
+    """For each word of some texts: its hash, and the ``room`` for a frequent phrase from it on."""
+
+    hashes: np.ndarray
+    room: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, lang: str, max_words: int) -> "_Places":
+        hashes = scramble(hash_strings(words.vocabulary) ^ hash_strings(pa.array([lang])))
+        left = np.repeat(words.offsets[1:], words.counts) - np.arange(len(words.codes))
+        room = np.minimum(left, max_words).astype(np.min_scalar_type(max_words))
+        return cls(hashes.astype(np.uint32)[words.codes], room)
+
+    def tally(self, length: int, turn: int, turns: int) -> tuple[np.ndarray, np.ndarray]:
+        """The digests and uses of those phrases whose outer words make this their ``turn``."""
+        lasts = self.hashes[length - 1 :]
+        is_due = (self.hashes[: len(lasts)] + (lasts >> 1)) % np.uint32(turns) == turn
+        starts = np.flatnonzero(is_due & (self.room[: len(lasts)] >= length))
+        digests, uses = np.unique(self._digests(starts, length), return_counts=True)
+        return digests, uses.astype(np.int32)
+
+    def narrow(self, length: int, passes: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The starts of the phrases whose digest ``passes``.
+
+        No phrase is more frequent than its parts, so no room is left for those around the others.
+        """
+        starts = np.flatnonzero(self.room >= length)
+        passed = passes(self._digests(starts, length))
+        self.room[starts[~passed]] = self.room[np.maximum(starts[~passed] - 1, 0)] = 0
+        return starts[passed]
+
+    def _digests(self, starts: np.ndarray, length: int) -> np.ndarray:
+        digests = np.full(len(starts), length, np.uint64)
+        for at in range(length):
+            digests = digests * np.uint64(GOLDEN) + self.hashes[starts + at]
+        return scramble(digests)
+
+
 @dataclass(frozen=True)
 class _Miner:
     """The first pass, as a task does it on rows that are sorted by ``shard``."""
@@ -127,36 +181,41 @@ class _Miner:
                 if size > 1.25 * self.shard_bytes:
                     # Of a shard that is too large to hold, the rest must report all that it has.
                     yield from self._report(held, about, may_hide)
-                    size, may_hide = 0, False
-                words = _words(piece["text"])
-                held.append((_hashes(words, about["lang"]), _room(words, self.max_words)))
-                size += pc.sum(pc.binary_length(piece["text"])).as_py()
+                    held, size, may_hide = [], 0, False
+                held.append(_Places.of(_words(piece["text"]), about["lang"], self.max_words))
+                size += held[-1].hashes.nbytes + held[-1].room.nbytes
             yield from self._report(held, about, may_hide)
 
-    def _report(self, held: list[tuple[np.ndarray, ...]], about: dict, may_hide: bool) -> Batches:
-        hashes, room = map(np.concatenate, zip(*held))
-        held.clear()
-        unseen, levels = about["unseen"] * may_hide, []
-
-        def is_frequent(digests: np.ndarray) -> np.ndarray:
-            ordered = np.sort(digests)
-            later = ordered[unseen:]
-            repeated = later[later == ordered[: len(later)]]
-            bounds = run_bounds(repeated)
-            levels.append(_packed(frequent := repeated[bounds[:-1]], np.diff(bounds), about))
-            if not unseen:
-                return np.ones(len(digests), bool)
-            return pd.Series(digests).isin(frequent).to_numpy()
-
-        for _ in _growing_phrases(hashes, room, self.max_words, is_frequent):
-            yield levels.pop()
+    def _report(self, held: list[_Places], about: dict, may_hide: bool) -> Batches:
+        unseen = about["unseen"] * may_hide
+        for length in range(1, self.max_words + 1):
+            turns = sum(np.count_nonzero(one.room >= length) for one in held) // _SORTED_AT_ONCE + 1
+            frequent = []
+            for turn in range(turns):
+                digests, uses = _summed([one.tally(length, turn, turns) for one in held])
+                digests, uses = digests[uses > unseen], uses[uses > unseen]
+                yield _packed(digests, uses - unseen, about)
+                frequent += [digests] if unseen else []
+            if frequent:
+                known = pd.Index(np.concatenate(frequent)).unique()
+                for one in held:
+                    one.narrow(length, lambda digests: known.get_indexer(digests) >= 0)
+
+
+def _summed(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    digests, uses = map(np.concatenate, zip(*tallies))
+    tallies.clear()
+    order = np.argsort(digests, kind="stable")
+    digests = digests[order]
+    firsts = run_bounds(digests)[:-1]
+    return digests[firsts], np.add.reduceat(uses[order], firsts)
 
 
 def _packed(digests: np.ndarray, surplus: np.ndarray, about: dict) -> pa.RecordBatch:
     """Ascending digests as one row per ``range`` of their high halves, which keeps the low ones."""
     ranges = (digests >> 32) * np.uint64(about["shards"] * _ARRAYS_PER_SHARD) >> 32
     bounds, lang = run_bounds(ranges), hash_strings(pa.array([about["lang"]]))
-    surplus = np.minimum(surplus, np.iinfo(np.int16).max).astype(np.int16)
+    surplus = np.minimum(surplus, _MAX_SURPLUS).astype(np.int16)
     columns = {
         "range": (ranges[bounds[:-1]] + lang).view(np.int64),
         "gap": np.full(len(bounds) - 1, about["gap"]),
@@ -186,8 +245,9 @@ def _spelled(
     yield pa.array([""]), np.array([len(words.codes)])
     # Each place has the number of the phrase that starts there, among those of the last length.
     numbers, size, phrases = np.zeros(len(words.codes), np.int64), len(words.vocabulary), None
-    hashes, room = _hashes(words, lang), _room(words, max_words)
-    for last, starts in enumerate(_growing_phrases(hashes, room, max_words, candidates.may_hold)):
+    places = _Places.of(words, lang, max_words)
+    for last in range(max_words):
+        starts = places.narrow(last + 1, candidates.may_hold)
         numbers[starts], pairs = pd.factorize(numbers[starts] * size + words.codes[starts + last])
         ends = words.vocabulary.take(pairs % size).cast(pa.string())
         phrases = pc.binary_join_element_wise(
@@ -196,32 +256,6 @@ def _spelled(
         yield phrases, np.bincount(numbers[starts])
 
 
-def _growing_phrases(
-    hashes: np.ndarray, room: np.ndarray, max_words: int, passes: Callable[[np.ndarray], np.ndarray]
-) -> Iterator[np.ndarray]:
-    """For each length from 1, the places at which a phrase starts whose digest ``passes``.
-
-    No phrase is more frequent than its parts, so one is tried only if both shorter ones passed.
-    """
-    starts, digests = np.arange(len(hashes), dtype=np.int32), hashes
-    for length in range(1, max_words + 1):
-        passed = passes(digests)
-        yield (starts := starts[passed])
-        grows = np.append(np.diff(starts) == 1, False)[: len(starts)] & (room[starts] > length)
-        starts = starts[grows]
-        digests = scramble(digests[passed][grows] * np.uint64(GOLDEN) + hashes[starts + length])
-
-
 def _words(texts: pa.Array) -> Words:
     """The words of the pieces of some texts."""
     return Words.of(pc.split_pattern(translated(texts, _PIECE_BYTES), "\n").flatten())
-
-
-def _hashes(words: Words, lang: str) -> np.ndarray:
-    return scramble(hash_strings(words.vocabulary) ^ hash_strings(pa.array([lang])))[words.codes]
-
-
-def _room(words: Words, max_words: int) -> np.ndarray:
-    """For each word, how long a phrase can be that starts with it."""
-    left = np.repeat(words.offsets[1:], words.counts) - np.arange(len(words.codes))
-    return np.minimum(left, max_words).astype(np.min_scalar_type(max_words))

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from starsift.llm import bit_filter, collocations, queries
+from starsift.llm import bit_filter, collocations, frequent_phrases, queries
 from starsift.llm.collocations import find_collocations
 from starsift.llm.frequent_phrases import count_frequent_phrases
 from starsift.llm.queries_sql import COLLOCATIONS
@@ -62,7 +62,8 @@ def as_counts(found):
 
 
 @pytest.mark.parametrize("shard_bytes", [2**24, 8000, 500])
-def test_counts_are_exact_with_one_shard_a_few_or_more_than_the_support(spark, shard_bytes):
+def test_counts_are_exact_with_few_shards_or_more_than_the_support(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(frequent_phrases, "_SORTED_AT_ONCE", 700)
     found = count_frequent_phrases(documents(spark, corpus()), 12, shard_bytes=shard_bytes)
     assert as_counts(found) == every_phrase(corpus(), 12)
 
