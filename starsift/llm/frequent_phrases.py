@@ -14,7 +14,7 @@ clash of digests can change a result.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
@@ -46,12 +46,16 @@ _PIECE_BYTES = bytes.maketrans(_PIECE_ENDS, b"\n" * len(_PIECE_ENDS)).lower()
 # A shard's findings travel in this many arrays per shard of the language, by their leading bits.
 _ARRAYS_PER_SHARD = 8
 
-_PLAN = ("lang", "shards", "unseen")
 _FILTER_BITS_PER_CANDIDATE = 32
-_COUNTED_AT_ONCE_BYTES = 2**23
-_SORTED_AT_ONCE = 2**22
 _MAX_SURPLUS = 2**15 - 1
 
+# These bound a task's working memory: digests in the first pass, and text and rows in the second.
+_SORTED_AT_ONCE = 2**21
+_COUNTED_AT_ONCE_BYTES = 2**21
+_HELD_COUNTS = 2**20
+
+_PLAN = ("lang", "shards", "unseen")
+
 
 def count_frequent_phrases(
     docs: DataFrame,
@@ -73,10 +77,12 @@ def count_frequent_phrases(
         raise ValueError("The count, the words and the bytes must each be at least 1.")
     lang = F.make_valid_utf8(F.coalesce("lang", F.lit(UNDETERMINED))).alias("lang")
     texts = docs.select(lang, "doc_id", readable().alias("text"))
-    found = _candidates(texts, min_count, _Miner(max_words, shard_bytes))
+    plan = _plan(texts, min_count, shard_bytes)
+    found = _candidates(join_table(texts, plan, "lang"), min_count, _Miner(max_words, shard_bytes))
     candidates = BitFilter.of(store(found), _FILTER_BITS_PER_CANDIDATE)
     return store(
         texts.drop("doc_id")
+        .coalesce(max(plan.agg(total("shards")).first()[0], 1))
         .mapInArrow(
             lambda batches: _count(batches, candidates, max_words),
             "lang string, phrase string, uses bigint",
@@ -105,8 +111,7 @@ def _candidates(texts: DataFrame, min_count: int, miner: "_Miner") -> DataFrame:
     shard = F.xxhash64("lang", F.pmod(F.xxhash64("doc_id", "text"), shards)).alias("shard")
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        join_table(texts, _plan(texts, min_count, miner.shard_bytes), "lang")
-        .select(shard, *_PLAN, (min_count - shards * unseen).alias("gap"), "text")
+        texts.select(shard, *_PLAN, (min_count - shards * unseen).alias("gap"), "text")
         .repartition(tasks, "shard")
         .sortWithinPartitions("shard")
         .mapInArrow(
@@ -225,35 +230,74 @@ def _packed(digests: np.ndarray, surplus: np.ndarray, about: dict) -> pa.RecordB
     return pa.record_batch(columns)
 
 
+class _Counter:
+    """Counts one language's phrases, each known by the numbers of its last word and of the rest."""
+
+    def __init__(self, lang: str, max_words: int):
+        self._lang, self._vocabulary = lang, pa.array([], pa.string())
+        self._keys = [np.zeros(0, np.int64)] * max_words
+        self._uses = [np.zeros(0, np.int64)] * max_words
+        self._words = 0
+
+    def __len__(self) -> int:
+        return sum(map(len, self._keys)) + 1
+
+    def add(self, words: Words, candidates: BitFilter) -> None:
+        places = _Places.of(words, self._lang, len(self._keys))
+        self._words += len(words.codes)
+        # Each place has the number of the phrase that starts there, among those of the last length.
+        numbers = np.zeros(len(words.codes), np.int64)
+        for last, known in enumerate(self._keys):
+            starts = places.narrow(last + 1, candidates.may_hold)
+            if not last:
+                codes = self._encoded(words, starts)
+            keys = numbers[starts] << 32 | codes[starts + last]
+            numbered, self._keys[last] = pd.factorize(np.concatenate([known, keys]))
+            numbers[starts] = numbered[len(known) :]
+            uses = np.bincount(numbers[starts], minlength=len(self._keys[last]))
+            uses[: len(known)] += self._uses[last]
+            self._uses[last] = uses
+
+    def spelled(self) -> Batches:
+        """The phrases with their uses, from the empty one on."""
+        phrases = pa.array([""])
+        yield self._rows(phrases, [self._words])
+        for last, (keys, uses) in enumerate(zip(self._keys, self._uses)):
+            parts = phrases.take(keys >> 32), self._vocabulary.take(keys & (2**32 - 1))
+            phrases = pc.binary_join_element_wise(*parts, " " if last else "")
+            yield self._rows(phrases, uses)
+
+    def _encoded(self, words: Words, places: np.ndarray) -> np.ndarray:
+        """Learn the words at some places, and give each word its number in the vocabulary."""
+        used, codes = pd.unique(words.codes[places]), np.zeros(len(words.vocabulary), np.int32)
+        spellings = [self._vocabulary, words.vocabulary.take(used).cast(pa.string())]
+        encoded = pa.concat_arrays(spellings).dictionary_encode()
+        codes[used] = encoded.indices.to_numpy()[len(self._vocabulary) :]
+        self._vocabulary = encoded.dictionary
+        return codes[words.codes]
+
+    def _rows(self, phrases: pa.Array, uses: Sequence[int]) -> pa.RecordBatch:
+        columns = {"lang": pa.repeat(self._lang, len(uses)), "phrase": phrases, "uses": uses}
+        return pa.record_batch(columns)
+
+
 def _count(batches: Batches, candidates: BitFilter, max_words: int) -> Batches:
-    """The second pass: the uses of every likely candidate, in a few texts at a time."""
+    """The second pass: the uses of every likely candidate, summed for as long as memory allows."""
+    counters: dict[str, _Counter] = {}
+    for lang, texts in _pieces_by_language(batches):
+        if sum(map(len, counters.values())) > _HELD_COUNTS:
+            yield from counters.pop(max(counters, key=lambda one: len(counters[one]))).spelled()
+        counters.setdefault(lang, _Counter(lang, max_words)).add(_words(texts), candidates)
+    for counter in counters.values():
+        yield from counter.spelled()
+
+
+def _pieces_by_language(batches: Batches) -> Iterator[tuple[str, pa.Array]]:
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for piece in piece_bounds(texts, _COUNTED_AT_ONCE_BYTES):
-                for phrases, uses in _spelled(
-                    _words(texts[piece]), lang.as_py(), candidates, max_words
-                ):
-                    columns = [pa.repeat(lang, len(uses)), phrases.cast(pa.string()), uses]
-                    yield pa.record_batch(columns, names=["lang", "phrase", "uses"])
-
-
-def _spelled(
-    words: Words, lang: str, candidates: BitFilter, max_words: int
-) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """For each length from 0, the different phrases that pass the filter, and their uses."""
-    yield pa.array([""]), np.array([len(words.codes)])
-    # Each place has the number of the phrase that starts there, among those of the last length.
-    numbers, size, phrases = np.zeros(len(words.codes), np.int64), len(words.vocabulary), None
-    places = _Places.of(words, lang, max_words)
-    for last in range(max_words):
-        starts = places.narrow(last + 1, candidates.may_hold)
-        numbers[starts], pairs = pd.factorize(numbers[starts] * size + words.codes[starts + last])
-        ends = words.vocabulary.take(pairs % size).cast(pa.string())
-        phrases = pc.binary_join_element_wise(
-            phrases.take(pairs // size), ends, " "
-        ) if last else ends
-        yield phrases, np.bincount(numbers[starts])
+                yield lang.as_py(), texts[piece]
 
 
 def _words(texts: pa.Array) -> Words:
