@@ -8,21 +8,22 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import Batches, run_bounds, with_whole_groups
+from starsift.llm.batches import Batches
+from starsift.llm.blocks import map_units
 from starsift.llm.chosen_path import ChosenPath
 from starsift.llm.components import LINKS, components
+from starsift.llm.differences import DifferenceSearch
 from starsift.llm.documents import DOCUMENT_KEY, keyed_texts, store, with_facts
-from starsift.llm.partner_sizes import partner_sizes
-from starsift.llm.shingles import SUMMARY, OverlapIndex, shingle_sets, summarize
+from starsift.llm.shingles import SUMMARY, shingle_sets, summarize, unite_labels
 from starsift.operators.joins import join_table
-from starsift.operators.ordering import best_per_key, commonest, lowest
+from starsift.operators.ordering import best_per_key, lowest
+from starsift.sources.tables import union_all
 
 SHINGLE_WORDS = 5
 
@@ -33,23 +34,18 @@ BLOCK_BYTES = 2**22
 # The first pass costs the same however small its blocks are, and small ones spread evenly.
 _FIRST_PASS_DOCUMENTS = 64
 
-# The second pass copies every block once per block of the other side, so it takes few large ones.
-# Still, a band gets up to this many if it can fill them as the first pass does.
-_MIN_SECOND_PASS_BLOCKS = 6
-
-# A band holds the members of a cluster whose sets have the same size to within this factor.
-_BAND_RATIO = 1.05
-_BAND = ["cluster", "band"]
-
 
 def find_near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     search: ChosenPath = ChosenPath(),
     block_documents: int = BLOCK_DOCUMENTS,
+    other_versions: DataFrame | None = None,
 ) -> DataFrame:
     """Link the documents whose similarity is at least the threshold of ``search``.
 
+    ``other_versions`` has further texts under the documents' ids, through which they link as well.
+
     Adds ``n_shingles``; ``component_id``, the smallest ``doc_id`` that a chain of links reaches;
     and ``kept``, true for the document with that id. A null text or one without words has no
     shingles and no links. Rows that share an id, repeated rows too, are one document and are kept
@@ -57,7 +53,8 @@ def find_near_duplicates(
     A text of any length is read whole. An empty table stays empty, and other columns pass through
     unless an added one takes their name.
     """
-    texts = keyed_texts(docs).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    versions = union_all(keyed_texts(rows) for rows in (docs, other_versions) if rows is not None)
+    texts = versions.withColumn("doc_id", F.col("doc_id").cast("bigint"))
     summaries = store(
         texts.mapInArrow(
             lambda batches: summarize(batches, shingle_words),
@@ -103,8 +100,8 @@ class _Confirmer:
     """Finds the exact components within clusters of any size, two bounded blocks at a time.
 
     Every block of a cluster is first compared with its first block. That is all for a small
-    cluster, and it unites the bulk of a large group of copies. Only the strays outside a cluster's
-    largest component are compared again, and only with the bands that their partners can be in.
+    cluster, and it unites the bulk of a large group of copies. A large cluster that is still in
+    several parts is then searched by its members' differences.
     """
 
     comparer: "_Comparer"
@@ -118,53 +115,16 @@ class _Confirmer:
         block, last = _block_of("first_blocks"), F.col("first_blocks") - 1
         partners = F.when(block == 0, F.sequence(F.least(F.lit(1), last), last))
         paired = members.withColumn("pair", F.explode(partners.otherwise(F.array(block))))
-        units = _units(paired, [F.col("pair")], F.col("doc_id"), is_probe=True)
-        linked = components(self._links(units).unionByName(known_links))
+        units = paired.select(F.xxhash64("cluster", "pair").alias("unit"), "doc_id", "text")
+        links = map_units(units, self.comparer.link_units, LINKS)
+        linked = components(links.unionByName(known_links))
         if split.isEmpty():
             return linked
         labelled = join_table(members.where(last > 0), linked, "doc_id", "left")
         labelled = labelled.withColumn("label", F.coalesce("parent", "doc_id"))
-        units = self._stray_units(self._with_partner_sizes(labelled))
-        return linked if units is None else _relabelled(linked, components(self._links(units)))
-
-    def _second_pass_blocks(self) -> Column:
-        spread = F.least(_block_count(_FIRST_PASS_DOCUMENTS), F.lit(_MIN_SECOND_PASS_BLOCKS))
-        return F.greatest(_block_count(self.block_documents), spread)
-
-    def _with_partner_sizes(self, members: DataFrame) -> DataFrame:
-        """The members that can have a partner at all."""
-        members = members.withColumn("member", F.xxhash64("doc_id", "text"))
-        sizes = partner_sizes(members, self.comparer.shingle_words, self.comparer.threshold)
-        possible = store(sizes.where(F.col("least") <= F.col("most")))
-        return store(join_table(members, possible, "member"))
-
-    def _stray_units(self, members: DataFrame) -> DataFrame | None:
-        """Blocks of strays paired with blocks of their possible partners, if they have any."""
-        label, other, least, most = map(F.col, ("label", "other", "least", "most"))
-        sizes = members.groupBy("cluster", "label").count()
-        cores = store(sizes.groupBy("cluster").agg(commonest(label, F.col("count")).alias("label")))
-        banded = members.withColumn("band", _band_of(F.col("size")))
-        blocks = self._second_pass_blocks()
-        bands = banded.groupBy(_BAND).agg(blocks.alias("blocks"), F.min("size").alias("smallest"))
-        strays = join_table(members, cores, ["cluster", "label"], "left_anti")
-        visits = strays.withColumn("band", F.explode(F.sequence(_band_of(least), _band_of(most))))
-        visits = join_table(visits, store(bands), _BAND).where(F.col("smallest") <= most)
-        visited = store(visits.groupBy(*_BAND, "blocks").agg(blocks.alias("stray_blocks")))
-        if visited.isEmpty():
-            return None
-
-        def to_each(rows: DataFrame, count: str) -> DataFrame:
-            every = F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-            return join_table(rows.drop("blocks"), visited, _BAND).withColumn("other", every)
-
-        probes = to_each(visits, "blocks"), ["band", _block_of("stray_blocks"), other]
-        rest = to_each(banded, "stray_blocks"), ["band", other, _block_of("blocks")]
-        return _units(*probes, label, True).unionByName(_units(*rest, label, False))
-
-    def _links(self, units: DataFrame) -> DataFrame:
-        tasks = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        in_order = units.repartition(tasks, "unit").sortWithinPartitions("unit", "label")
-        return in_order.mapInArrow(self.comparer.link_units, LINKS)
+        words, threshold = self.comparer.shingle_words, self.comparer.threshold
+        merges = DifferenceSearch(words, threshold, self.block_documents).links(labelled)
+        return linked if merges is None else _relabelled(linked, components(merges))
 
 
 @dataclass(frozen=True)
@@ -174,30 +134,17 @@ class _Comparer:
     shingle_words: int
     threshold: Fraction
 
-    def link_units(self, batches: Batches) -> Batches:
-        """Link the labels that similar texts within a unit carry."""
-        for batch in with_whole_groups(batches, "unit"):
-            sets = shingle_sets(batch["text"], self.shingle_words)
-            is_probe = batch["is_probe"].to_numpy(zero_copy_only=False)
-            before = batch["label"].to_numpy()
-            after = before.copy()
-            for start, stop in pairwise(run_bounds(batch["unit"].to_numpy())):
-                unit_sets = [next(sets) for _ in range(start, stop)]
-                self._merge(unit_sets, after[start:stop], is_probe[start:stop])
-            moved = before != after
-            yield pa.record_batch({"doc_id": before[moved], "parent": after[moved]})
-
-    def _merge(self, sets: list[np.ndarray], labels: np.ndarray, is_probe: np.ndarray) -> None:
-        """Compare each probe with all sets, and unite the labels of those that it links."""
-        index, (part, whole) = OverlapIndex(sets), self.threshold.as_integer_ratio()
-        for probe in np.flatnonzero(is_probe):
-            is_other = labels != labels[probe]
-            if not is_other.any():
-                return
-            common, either = index.overlaps(probe)
-            if len(linked := labels[is_other & (whole * common >= part * either)]):
-                united = np.append(linked, labels[probe])
-                labels[np.isin(labels, united)] = united.min()
+    def link_units(self, batch: pa.RecordBatch, units: list[slice]) -> Batches:
+        """Link the similar texts within each unit."""
+        part, whole = self.threshold.as_integer_ratio()
+        sets, before = shingle_sets(batch["text"], self.shingle_words), batch["doc_id"].to_numpy()
+        after = before.copy()
+        for unit in units:
+            own = [next(sets) for _ in before[unit]]
+            bars = part * np.array([len(one) for one in own])
+            unite_labels(own, after[unit], np.ones(len(own), bool), bars, part + whole)
+        moved = before != after
+        yield pa.record_batch({"doc_id": before[moved], "parent": after[moved]})
 
 
 def _relabelled(linked: DataFrame, merges: DataFrame) -> DataFrame:
@@ -210,15 +157,5 @@ def _block_count(documents: int) -> Column:
     return F.ceil(F.greatest(F.count("*") / documents, F.sum("bytes") / BLOCK_BYTES))
 
 
-def _band_of(size: Column) -> Column:
-    return F.floor(F.log(_BAND_RATIO, size))
-
-
 def _block_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
-
-
-def _units(rows: DataFrame, blocks: list[Column | str], label: Column, is_probe: bool) -> DataFrame:
-    """The rows of a cluster that have the same ``blocks`` form a unit and meet in one task."""
-    unit = F.xxhash64("cluster", *blocks).alias("unit")
-    return rows.select(unit, label.alias("label"), F.lit(is_probe).alias("is_probe"), "text")

@@ -59,13 +59,30 @@ class OverlapIndex:
         self._posting_starts = offsets_of(self._posting_sizes)
         self._postings = owners[np.argsort(codes)]
 
-    def overlaps(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sizes of one set's intersection and of its union with each set."""
+    def overlaps(self, number: int) -> np.ndarray:
+        """The size of one set's intersection with each set."""
         own = self._differences[number]
         sharing = self._postings[ranges(self._posting_starts[own], self._posting_sizes[own])]
         apart = self._lengths + len(own) - 2 * np.bincount(sharing, minlength=len(self._sizes))
-        common = (self._sizes + self._sizes[number] - apart) >> 1
-        return common, common + apart
+        return (self._sizes + self._sizes[number] - apart) >> 1
+
+
+def unite_labels(
+    sets: list[np.ndarray], labels: np.ndarray, is_probe: np.ndarray, bars: np.ndarray, worth: int
+) -> None:
+    """Compare each probe with all sets, and give those that it links the least of their labels.
+
+    Two sets are linked if their common elements, at ``worth`` each, reach the sum of their
+    ``bars``.
+    """
+    index = OverlapIndex(sets)
+    for probe in np.flatnonzero(is_probe):
+        is_other = labels != labels[probe]
+        if not is_other.any():
+            return
+        if len(linked := labels[is_other & (worth * index.overlaps(probe) >= bars + bars[probe])]):
+            united = np.append(linked, labels[probe])
+            labels[np.isin(labels, united)] = united.min()
 
 
 def summarize(batches: Batches, shingle_words: int) -> Batches:

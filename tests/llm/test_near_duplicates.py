@@ -4,13 +4,16 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from starsift.llm import queries
+from starsift.llm import differences, queries
+from starsift.llm.blocks import map_units
 from starsift.llm.chosen_path import ChosenPath
 from starsift.llm.components import LINKS, components
+from starsift.llm.differences import DifferenceSearch
 from starsift.llm.near_duplicates import find_near_duplicates
-from starsift.llm.partner_sizes import partner_sizes
 from starsift.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tests.llm.support import (
     assert_matches_corpus_sql,
@@ -78,18 +81,52 @@ def test_strays_of_a_template_find_partners_of_other_sizes_right_at_the_threshol
     assert rows_of(found, "doc_id", "n_shingles", "component_id", "kept") == expected
 
 
-def test_words_of_its_own_lower_the_size_that_a_partner_can_have(spark):
-    shared = "a b c d e f g h"
-    texts = [shared, f"{shared} i j", f"{shared} k l m", f"{shared} n o", f"{shared} n o", "p"]
-    members = table(spark, "member bigint, text string", enumerate(texts))
-    assert rows_of(partner_sizes(members, 1, Fraction(4, 5))) == [
-        (0, 8, 7, 10),
-        (1, 10, 8, 8),
-        (2, 11, 9, 7),
-        (3, 10, 8, 12),
-        (4, 10, 8, 12),
-        (5, 1, 1, -1),
-    ]
+def product_pages(count):
+    """Pages of one template with fourteen slots, and for each the values that it has in them."""
+    dice = random.Random(5)
+    template, values = words(dice, 300), [words(dice, 20) for _ in range(14)]
+    picks = np.array([dice.choices(range(20), k=14) for _ in range(count)])
+    for page in picks:
+        template[10:290:20] = [options[pick] for options, pick in zip(values, page)]
+        yield " ".join(template), page
+
+
+def test_pages_of_one_template_are_linked_without_comparing_all_pairs(spark, monkeypatch):
+    compared = []
+
+    def counting(units, *others):
+        sizes = units.groupBy("unit").agg((F.count_if("is_left") * F.count("*")).alias("pairs"))
+        compared.append(sizes.agg(F.sum("pairs")).first()[0])
+        return map_units(units, *others)
+
+    monkeypatch.setattr(differences, "map_units", counting)
+    monkeypatch.setattr(differences, "_COPY_COST", 2)
+    texts, picks = map(np.array, zip(*product_pages(1500)))
+    # A slot is in 4 of 297 shingles, so two pages are linked if they differ in 8 slots at most.
+    linked, roots = (picks[:, None] != picks).sum(axis=2) <= 8, np.arange(len(texts))
+    while ((lower := np.where(linked, roots, len(roots)).min(axis=1)) < roots).any():
+        roots = lower
+    docs = documents(spark, enumerate(texts.tolist()))
+    found = find_near_duplicates(docs, 4, ChosenPath(max_depth=1), block_documents=128)
+    assert rows_of(found, "doc_id", "component_id") == list(enumerate(roots))
+    assert len(set(roots)) < len(texts) - 20 and compared[0] < len(texts) ** 2 / 5
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_branching_on_differences_loses_no_link(spark, monkeypatch, seed):
+    monkeypatch.setattr(differences, "_COPY_COST", -1000)
+    dice = random.Random(seed)
+    base, spare = words(dice, 120), words(dice, 120)
+    texts = []
+    for _ in range(70):
+        changed = dice.sample(range(0, 120, 9), dice.randint(seed - 4, 5))
+        text = [spare[at] if at in changed else word for at, word in enumerate(base)]
+        texts.append(edited(dice, text, dice.randrange(2))[: dice.choice([120, 120, 110])])
+    rows = [(at, 0, at, " ".join(text)) for at, text in enumerate(texts)]
+    members = table(spark, "doc_id bigint, cluster bigint, label bigint, text string", rows)
+    links = DifferenceSearch(5, Fraction(4, 5), block_documents=24).links(members)
+    expected = [(at, group) for at, _, group, kept in all_pairs(texts) if not kept]
+    assert rows_of(components(links)) == expected and 3 < len(expected) < 65
 
 
 def test_the_query_matches_its_sql(spark, medium_data):
