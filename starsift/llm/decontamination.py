@@ -6,7 +6,6 @@ join nearly all windows of the corpus and never hides a match.
 """
 
 from collections.abc import Mapping
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import Batches, in_pieces, rows_about
+from starsift.llm.bit_filter import BitFilter
 from starsift.llm.documents import (
     DOCUMENT_KEY,
     key_layout,
@@ -26,9 +26,16 @@ from starsift.llm.templates import SlotWords, Templates
 from starsift.operators.joins import join_table
 
 WINDOW_TOKENS = 13
-MIN_ITEM_TOKENS = 6
 
-_MAX_FILTER_BITS = 2**27
+# With fewer tokens, other names make another question: "Who wrote <name>?" is no template.
+MIN_TEMPLATE_TOKENS = 6
+
+# A refilled template is told from any other run of numbers and names by this much fixed wording.
+MIN_FIXED_TOKENS = 3
+
+# Stands for a token of fixed wording among the back references of a window's slots.
+_FIXED = -1
+
 _FILTER_BITS_PER_WINDOW = 4096
 _WINDOW = "position int, verbatim boolean, digest bigint, refs array<int>"
 _COUNTS = ("verbatim_windows", "template_windows", "inconsistent_windows")
@@ -38,15 +45,18 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_TOKENS,
-    min_item_tokens: int = MIN_ITEM_TOKENS,
+    min_fixed_tokens: int = MIN_FIXED_TOKENS,
     slot_words: SlotWords = SlotWords(),
 ) -> DataFrame:
     """Mark the documents that share ``window`` consecutive tokens with a ``benchmark`` item.
 
-    Case and punctuation don't matter. A match of templates counts only if at least half of the
-    window is fixed wording and the slots are consistent: wherever the matched part of the item
-    repeats a value the document repeats its own, and nowhere else. An item shorter than a window
-    must match whole; a null one, or one of under ``min_item_tokens``, matches nothing.
+    Case and punctuation don't matter. An item shorter than a window must match whole, and one of
+    under six tokens as written. Only an item without any token, such as a null one, matches
+    nothing.
+
+    All windows of a template that align with a document are judged together. They must have
+    ``min_fixed_tokens`` of fixed wording, and the slots must be consistent: wherever the matched
+    part of the item repeats a value the document repeats its own, and nowhere else.
 
     Adds ``contaminated``; the counts ``verbatim_windows``, ``template_windows`` and, for matches
     that fail the slot check, ``inconsistent_windows``; and the lowest ``item_id`` found, or null. A
@@ -54,28 +64,24 @@ def find_contamination(
     text of any length is read whole. An empty table stays empty, and other columns pass through
     unless an added one takes their name.
     """
-    spark = docs.sparkSession
-    items = store(_item_windows(benchmark, window, min_item_tokens, slot_words))
-    widths = sorted(row.width for row in items.select("width").distinct().collect())
-    known = spark.sparkContext.broadcast(_bit_filter(items))
+    items = store(_item_windows(benchmark, window, slot_words))
+    shapes = sorted(map(tuple, items.select("width", "verbatim").distinct().collect()))
+    known = BitFilter.of(items, _FILTER_BITS_PER_WINDOW)
     windows = keyed_texts(docs).mapInArrow(
-        lambda batches: _likely_windows(batches, widths, slot_words, known.value),
+        lambda batches: _likely_windows(batches, shapes, slot_words, known),
         f"{key_layout(docs)}, {_WINDOW}",
     )
     matches = join_table(windows, items, ["verbatim", "digest"])
-    return with_facts(docs, store(_per_document(matches)), _verdict)
+    return with_facts(docs, store(_per_document(matches, min_fixed_tokens)), _verdict)
 
 
-def _item_windows(
-    benchmark: DataFrame, window: int, min_item_tokens: int, slot_words: SlotWords
-) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window: int, slot_words: SlotWords) -> DataFrame:
     """The benchmark's distinct windows. Wording that many items share becomes one row."""
-    widths = list(range(min(min_item_tokens, window), window + 1))
     templated = ~F.col("verbatim")
     return (
         benchmark.select(F.col("item_id").cast("bigint"), readable().alias("text"))
         .mapInArrow(
-            lambda batches: _widest_windows(batches, widths, slot_words),
+            lambda batches: _widest_windows(batches, window, slot_words),
             f"item_id bigint, {_WINDOW}",
         )
         .groupBy(
@@ -89,38 +95,29 @@ def _item_windows(
     )
 
 
-def _bit_filter(items: DataFrame) -> np.ndarray:
-    """A bit per hash value, as 64-bit words. A huge benchmark only makes it let more through."""
-    bits = min(2 ** (_FILTER_BITS_PER_WINDOW * items.count() + 64).bit_length(), _MAX_FILTER_BITS)
-    word = F.shiftright("digest", 6).bitwiseAND(bits // 64 - 1).alias("word")
-    bit = F.expr("shiftleft(1L, CAST(digest & 63 AS INT))")
-    filled = items.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
-    words = np.zeros(bits // 64, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words
-
-
-def _widest_windows(batches: Batches, widths: list[int], slot_words: SlotWords) -> Batches:
+def _widest_windows(batches: Batches, window: int, slot_words: SlotWords) -> Batches:
     """Each text's windows of the greatest width that it can fill."""
     for batch in in_pieces(batches):
         texts = Templates.of(batch["text"], slot_words)
-        fitting = np.minimum(texts.tokens.counts, max(widths))[texts.tokens.owners]
-        for width, verbatim in product(widths, (True, False)):
+        fitting = np.minimum(texts.tokens.counts, window)[texts.tokens.owners]
+        for width in np.unique(fitting).tolist():
             starts = texts.tokens.window_starts(width)
-            yield from _window_rows(batch, texts, starts[fitting[starts] == width], width, verbatim)
+            starts = starts[fitting[starts] == width]
+            yield from _window_rows(batch, texts, starts, width, verbatim=True)
+            if width >= min(MIN_TEMPLATE_TOKENS, window):
+                yield from _window_rows(batch, texts, starts, width, verbatim=False)
 
 
 def _likely_windows(
-    batches: Batches, widths: list[int], slot_words: SlotWords, bits: np.ndarray
+    batches: Batches, shapes: list[tuple[int, bool]], slot_words: SlotWords, known: BitFilter
 ) -> Batches:
-    """The windows of all widths that pass the bit filter."""
+    """The windows, of every width and kind that the benchmark has, that pass the bit filter."""
     for batch in in_pieces(batches):
         texts = Templates.of(batch["text"], slot_words)
-        for width, verbatim in product(widths, (True, False)):
+        for width, verbatim in shapes:
             starts = texts.tokens.window_starts(width)
-            digests = texts.digests(starts, width, verbatim)
-            passes = bits[(digests >> 6) & (len(bits) - 1)] >> (digests & 63) & 1
-            yield from _window_rows(batch, texts, starts[passes == 1], width, verbatim)
+            passes = known.may_hold(texts.digests(starts, width, verbatim))
+            yield from _window_rows(batch, texts, starts[passes], width, verbatim)
 
 
 def _window_rows(
@@ -128,9 +125,11 @@ def _window_rows(
 ) -> Batches:
     tokens = starts[:, None] + np.arange(width)
     if not verbatim:
-        tokens = tokens[2 * texts.is_slot[tokens].sum(axis=1) <= width]
+        # A window of nothing but slots adds no fixed wording, and would match any table of numbers.
+        tokens = tokens[~texts.is_slot[tokens].all(axis=1)]
     if len(starts := tokens[:, 0]):
-        owners, refs = texts.tokens.owners[starts], texts.back_references[tokens].ravel()
+        owners = texts.tokens.owners[starts]
+        refs = np.where(texts.is_slot[tokens], texts.back_references[tokens], _FIXED).ravel()
         yield rows_about(
             batch.drop_columns("text"),
             owners,
@@ -141,7 +140,7 @@ def _window_rows(
         )
 
 
-def _per_document(matches: DataFrame) -> DataFrame:
+def _per_document(matches: DataFrame, min_fixed_tokens: int) -> DataFrame:
     """Judge together the windows that align a document with the same start of an item."""
     position = F.col("position")
 
@@ -151,20 +150,28 @@ def _per_document(matches: DataFrame) -> DataFrame:
         return F.when(own != theirs, position + at - nearest)
 
     disputed = F.coalesce(F.array_max(F.transform("refs", disputed_slot)), F.lit(-1))
+    fixed = F.array_compact(
+        F.transform("refs", lambda own, at: F.when(own == _FIXED, position + at))
+    )
     alignment = [*DOCUMENT_KEY, "verbatim", "shift"]
     verbatim, consistent = F.col("verbatim"), F.col("consistent")
     kinds = dict(zip(_COUNTS, (verbatim, ~verbatim & consistent, ~consistent)))
     return (
         matches.withColumn("shift", position - F.col("item_position"))
         .groupBy(*alignment, "position")
-        .agg(F.min(F.struct(disputed.alias("disputed"), "item_id")).alias("best"))
+        .agg(
+            F.min(F.struct(disputed.alias("disputed"), "item_id")).alias("best"),
+            F.first(F.when(~verbatim, fixed)).alias("fixed"),
+        )
         .groupBy(alignment)
         .agg(
             # A slot before the matched part is no part of the comparison.
             (F.max("best.disputed") < F.min(position)).alias("consistent"),
             F.count("*").alias("windows"),
             F.min("best.item_id").alias("item_id"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("fixed")))).alias("fixed_tokens"),
         )
+        .where(verbatim | (F.col("fixed_tokens") >= min_fixed_tokens))
         .groupBy(*DOCUMENT_KEY)
         .agg(
             *(F.sum(F.when(kind, F.col("windows"))).alias(name) for name, kind in kinds.items()),

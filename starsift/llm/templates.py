@@ -16,6 +16,10 @@ from starsift.llm.hashing import SpanHasher, Words, hash_strings
 # A number with its separators, a run of letters, or the sign of a unit. Anything else only parts
 # tokens, so "$1,200." is two of them.
 _TOKEN = r"(\pN+(?:[.,]\pN+)*|[\pL\pM]+|[%°\p{Sc}])|."
+
+# Scripts that are written without spaces. Each of their characters is a token.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+
 _UNIT_SIGN = r"^[%°\p{Sc}]"
 _PLACEHOLDERS = ["<number>", "<unit>", "<name>"]
 
@@ -55,8 +59,10 @@ class Templates:
     @classmethod
     def of(cls, texts: pa.Array, slot_words: SlotWords) -> "Templates":
         words = Words.of(texts)
-        mixed = pc.invert(pc.utf8_is_alpha(words.vocabulary))
-        parted = pc.replace_substring_regex(words.vocabulary.filter(mixed), _TOKEN, r"\1 ")
+        unspaced = pc.match_substring_regex(words.vocabulary, _UNSPACED)
+        mixed = pc.or_(unspaced, pc.invert(pc.utf8_is_alpha(words.vocabulary)))
+        spaced = pc.replace_substring_regex(words.vocabulary.filter(mixed), _UNSPACED, r" \0 ")
+        parted = pc.replace_substring_regex(spaced, _TOKEN, r"\1 ")
         tokens = words.split_further(pc.replace_with_mask(words.vocabulary, mixed, parted))
         lower = pc.utf8_lower(tokens.vocabulary)
 
