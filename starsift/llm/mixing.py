@@ -1,51 +1,40 @@
 """Interleaving sources so that every prefix of the training order has the target proportions.
 
-This is proportionate-fair scheduling (Baruah et al., 1996). A source with share ``w`` releases its
-block number ``j``, counted from 0, at slot ``floor(j / w)`` and needs it placed before slot
-``ceil((j + 1) / w)``. Each slot takes the released block with the earliest deadline. Then after any
-``t`` slots every source has had ``w * t`` blocks, give or take less than one.
-
-With whole-number weights the schedule repeats after as many slots as they add up to. So one period
-is worked out, and each document finds its slot by arithmetic and a join. Everything is built from
-Spark's own functions and runs in the JVM.
-
-Any number of sources can share one weight as a pool. Their shares stay in a table, and their blocks
-take the pool's slots in the order of their own deadlines.
+Each source is shuffled and cut into blocks, and :mod:`starsift.llm.pfair` gives those their slots.
+Weights, sources and blocks all stay in tables, so one rule serves any number of them. All that is
+worked out on keys alone, and the documents are joined to it once. Everything runs in the JVM.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from starsift.functions.arrays import constant, let
+from starsift.functions.arrays import constant
+from starsift.llm.documents import store, with_facts
+from starsift.llm.pfair import divided, schedule, summed_before
 from starsift.operators.joins import join_table
-from starsift.operators.ordering import number_rows
-from starsift.sources.scratch import materialize
 
 BLOCK_SIZE = 8
 EXPONENT = 0.5
-MAX_PERIOD = 20_000
 
-# A pooled source's claim is a whole number of millionths, so that sums don't depend on their order.
-_CLAIM_UNITS = 10**6
-_CLAIM_TYPE = "decimal(38, 0)"
+# Whole numbers by source, or a table of ``source`` and ``weight``.
+Weights = Mapping[str | None, int] | DataFrame
 
-Weights = Mapping[str | None, int]
+_PLACEMENT = ("target_share", "epoch", "block_no", "release", "deadline", "slot")
 
 
-def tempered_weights(docs: DataFrame, exponent: float = EXPONENT, parts: int = 1000) -> Weights:
-    """Weights that add up to about ``parts`` and follow each source's rows to the ``exponent``.
+def tempered_weights(docs: DataFrame, exponent: float = EXPONENT) -> DataFrame:
+    """A ``weight`` for every ``source``, null too, that follows its rows to the ``exponent``.
 
-    An exponent below 1 lifts small sources. Rows with a null source, and sources too small to earn
-    half a part, share the weight under ``None``, which :func:`mix_sources` divides among them. So
-    there are at most ``2 * parts + 1`` entries.
+    An exponent below 1 lifts small sources. One row weighs 100, and weights have three significant
+    digits, so that there are few different ones however many sources there are.
     """
-    sizes = docs.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("size"))
-    sizes = materialize(sizes)
-    earned = F.col("size") * parts / (sizes.agg(F.sum("size")).first()[0] or 1)
-    pooled = sizes.groupBy(F.when(earned >= 0.5, F.col("source"))).agg(F.sum(earned))
-    return {source: max(round(round(share, 6)), 1) for source, share in pooled.collect()}
+    exact = 100 * F.pow(F.count("*"), exponent)
+    step = F.pow(F.lit(10), F.greatest(F.floor(F.log10(exact)) - 2, F.lit(0))).cast("bigint")
+    weight = F.greatest(F.round(exact / step).cast("bigint"), F.lit(1)) * step
+    return docs.groupBy("source").agg(weight.alias("weight"))
 
 
 def mix_sources(
@@ -55,177 +44,65 @@ def mix_sources(
     size_column: str | None = None,
     epochs: int = 1,
     seed: int = 0,
-    exponent: float = EXPONENT,
 ) -> DataFrame:
     """Shuffle each ``source``, cut it into blocks, and give every block its slot in the mix.
 
     A block holds ``block_size`` documents, or with ``size_column`` those that start within so many
-    of its units, such as tokens; a null or negative size counts as 0. A source is read up to
-    ``epochs`` times.
-
-    The null source and all unlisted ones are a pool, and divide the weight under ``None`` by their
-    rows to the ``exponent``. Each has its own share, blocks and deadlines, and never falls a whole
-    block behind. It can get further ahead: the pool leaves no slot empty, and releases a block
-    early if that has the next deadline.
-
-    Adds ``target_share``, ``epoch``, ``block_no``, ``release``, ``deadline`` and ``slot``, which
-    count from 0, and ``selected``. That marks the slots before the first listed source, or the
-    whole pool, runs out, since the targets cannot hold beyond. Later documents are returned once,
-    with their slots; those of a source without weight have nulls. Sorting by ``slot`` gives the
-    training order.
-
-    Sources without rows leave their share to the others. Equal deadlines go to the source that
-    sorts first. Rows with the same or a null ``doc_id`` each count, and stand next to each other.
+    of its units, such as tokens; a null or negative size counts as 0. A source is read again, up to
+    ``epochs`` times in all, until the last one has been read once. When it has run out, the others
+    share its weight. In every prefix, each source is less than one block from its due.
+
+    Adds ``target_share``, the source's share at the start; ``epoch``, ``block_no``, ``release``,
+    ``deadline`` and ``slot``, which count from 0; and ``selected``. That is false, and the others
+    are null, only for a source that is unlisted or has weight 0. A document has a row for each time
+    it is read, and sorting by ``slot`` gives the training order.
+
+    The null source is one like any other, listed as ``None``. Rows of a source with the same or a
+    null ``doc_id`` each count, and stay in one block. Equal deadlines go to the heavier source.
     Texts play no part. An empty table stays empty, and other columns pass through unless an added
     one takes their name.
     """
-    if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
-        raise ValueError("Weights must be whole numbers of at least 0, such as parts per thousand.")
-    if sum(weights.values()) > MAX_PERIOD or min(block_size, epochs) < 1:
-        raise ValueError(f"Weights add up to {MAX_PERIOD} at most; sizes and epochs start at 1.")
-    spark = docs.sparkSession
-    names = sorted(name for name in weights if name is not None)
-    rows = _in_buckets(docs, names, size_column, seed)
-    buckets = materialize(_bucket_offsets(rows, block_size, exponent))
-    sources = buckets.select("lane", "origin", "blocks", "claim").distinct()
-
-    # A lane is a listed source, or as number 0 all others. The weights bound their number.
-    lanes = [None, *names]
-    parts, blocks, claims = ([0] * len(lanes) for _ in range(3))
-    for lane, count, claim in sources.groupBy("lane").sum("blocks", "claim").collect():
-        parts[lane], blocks[lane], claims[lane] = weights.get(lanes[lane], 0), count, claim
-    period, turns = sum(parts), materialize(one_period(spark, parts))
-    weight = F.nullif(F.get(constant(parts, "array<bigint>"), "lane"), F.lit(0))
-    block_count = F.get(constant(blocks, "array<bigint>"), "lane")
-    block_no, lane_block = F.col("block_no"), F.col("lane_block")
-
-    def with_slot(numbered: DataFrame) -> DataFrame:
-        turned = numbered.withColumn("turn", lane_block % weight)
-        slot = _divided(lane_block, weight) * period + F.col("offset")
-        return join_table(turned, turns, ["lane", "turn"], "left").withColumn("slot", slot)
-
-    missing = turns.select("lane").distinct().withColumn("lane_block", block_count * epochs)
-    end = with_slot(missing).agg(F.min("slot")).first()[0] or 0
-
-    in_bucket = Window.partitionBy("origin", "bucket").orderBy("draw")
-    before = F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
-    start = F.col("bucket_start") + F.coalesce(before, F.lit(0))
-    numbered = (
-        join_table(rows, buckets, ["lane", "origin", "bucket"])
-        .withColumn("block_no", F.least(_divided(start, F.lit(block_size)), F.col("blocks") - 1))
+    if min(block_size, epochs) < 1:
+        raise ValueError("Block sizes and epochs start at 1.")
+    listed = _as_table(docs.sparkSession, weights)
+    # The source is wrapped, so that a null one joins too.
+    key = {"origin": F.struct("source"), "draw": F.xxhash64(F.lit(seed), "doc_id")}
+    size = F.sum(F.greatest(size_column, F.lit(0)).cast("bigint") if size_column else F.lit(1))
+    draws = docs.groupBy(*key.values()).agg(size, size).toDF(*key, "size", "start")
+    draws = store(summed_before(draws, list(key), ["start"]))
+    per_epoch = F.greatest(divided(F.sum("size") + block_size - 1, block_size), F.lit(1))
+    sources = draws.groupBy("origin").agg(F.min("start").alias("first"), per_epoch.alias("length"))
+    sources = store(sources.join(listed, "origin"))
+
+    weight, length = F.col("weight"), F.col("length")
+    all_weight, longest = sources.agg(F.sum(weight), F.max(length / weight)).first()
+    lasting = F.greatest(length, F.round(weight * F.lit(longest)).cast("bigint"))
+    slots = schedule(sources.withColumn("blocks", F.least(lasting, epochs * length)))
+    in_epoch = F.least(divided(F.col("start") - F.col("first"), block_size), length - 1)
+    placements = (
+        join_table(draws, sources, "origin")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("block_no", F.when(weight > 0, block_no + F.col("epoch") * F.col("blocks")))
-    )
-    in_lane = block_no
-    if parts[0]:
-        pool = _pool_order(sources.where(F.col("lane") == 0), epochs)
-        numbered = join_table(numbered, pool, ["origin", "block_no"], "left")
-        in_lane = F.coalesce("pool_block", block_no)
-    placed = with_slot(numbered.withColumn("lane_block", in_lane))
-
-    claim = F.col("claim")
-    lane_claim = F.when(F.col("lane") == 0, F.lit(claims[0])).otherwise(claim)
-    own_share = (weight * claim, period * lane_claim)
-    added = {
-        "target_share": weight / max(period, 1) * (claim.cast("double") / lane_claim),
-        "epoch": F.col("epoch"),
-        "block_no": block_no,
-        "release": F.least(_release(block_no, *own_share), _release(lane_block, weight, period)),
-        "deadline": _deadline(block_no, *own_share),
-        "slot": F.col("slot"),
-        "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
-    }
-    carried = {name: F.col("row")[name] for name in docs.columns if name.lower() not in added}
-    return placed.where(added["selected"] | (F.col("epoch") == 0)).select(
-        [column.alias(name) for name, column in (carried | added).items()]
-    )
-
-
-def one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
-    """Earliest deadline first for one period: the slot ``offset`` of each ``lane``'s ``turn``."""
-    period, weights = sum(parts), constant(parts, "array<bigint>")
-
-    def bid(served: Column, lane: Column, slot: Column) -> Column:
-        weight = F.nullif(F.get(weights, lane), F.lit(0))
-        deadline = _deadline(served, weight, period).alias("deadline")
-        entry = F.struct(deadline, lane.alias("lane"), served.alias("turn"))
-        return F.when(_release(served, weight, period) <= slot, entry)
-
-    def fill(state: Column, slot: Column) -> Column:
-        bids = F.transform(state["served"], lambda served, lane: bid(served, lane, slot))
-        return let(F.array_min(bids), lambda winner: after(state, winner))
-
-    def after(state: Column, winner: Column) -> Column:
-        served = F.transform(
-            state["served"], lambda count, lane: count + (lane == winner["lane"]).cast("bigint")
-        )
-        order = F.concat(state["order"], F.array(winner))
-        return F.struct(served.alias("served"), order.alias("order"))
-
-    idle = constant(
-        {"served": [0] * len(parts), "order": []},
-        "served array<bigint>, order array<struct<deadline: bigint, lane: int, turn: bigint>>",
-    )
-    order = F.aggregate(constant(list(range(period)), "array<int>"), idle, fill)["order"]
-    slots = spark.range(1).select(F.posexplode(order).alias("offset", "winner"))
-    return slots.select("winner.lane", "winner.turn", "offset")
-
-
-def _pool_order(sources: DataFrame, epochs: int) -> DataFrame:
-    """Number the pooled sources' blocks from 0 as ``pool_block``, earliest deadline first."""
-    block_nos = F.sequence(F.lit(0), F.col("blocks") * epochs - 1)
-    blocks = sources.select("origin", "claim", F.explode(block_nos).alias("block_no"))
-    due = blocks.withColumn("due", (F.col("block_no") + 1) / F.col("claim").cast("double"))
-    ranked = number_rows(due, ["due", "origin"], "pool_block", after=-1)
-    return materialize(ranked.select("origin", "block_no", "pool_block"))
-
-
-def _release(block_no: Column, weight: Column, period: Column | int) -> Column:
-    return _divided(block_no * period, weight)
-
-
-def _deadline(block_no: Column, weight: Column, period: Column | int) -> Column:
-    return _divided((block_no + 1) * period + weight - 1, weight)
-
-
-def _divided(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
-def _in_buckets(docs: DataFrame, names: list[str], size_column: str | None, seed: int) -> DataFrame:
-    """Give each row a random ``draw``, whose leading bits split even a hot source over all tasks.
-
-    Buckets keep the order of the draws, so their number has no effect on the result. ``origin``
-    wraps the source, so that a null one joins too.
-    """
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    lane = F.array_position(constant(names, "array<string>"), F.col("source"))
-    size = F.greatest(F.col(size_column), F.lit(0)) if size_column else F.lit(1)
-    return docs.select(
-        F.struct("*").alias("row"),
-        F.coalesce(lane, F.lit(0)).cast("int").alias("lane"),
-        F.struct("source").alias("origin"),
-        F.shiftright(draw, 64 - (2 * tasks).bit_length()).alias("bucket"),
-        draw.alias("draw"),
-        size.cast("bigint").alias("size"),
+        .withColumn("block_no", in_epoch + F.col("epoch") * length)
+        .withColumn("target_share", weight / F.lit(all_weight))
+        .join(slots, ["origin", "block_no"])
     )
 
-
-def _bucket_offsets(rows: DataFrame, block_size: int, exponent: float) -> DataFrame:
-    """Where each bucket starts in its source, and that source's ``blocks`` and ``claim``."""
-    source = Window.partitionBy("origin")
-    totals = rows.groupBy("lane", "origin", "bucket").agg(
-        F.sum("size").alias("total"), F.count("*").alias("n_rows")
-    )
-    so_far = F.sum("total").over(source.orderBy("bucket"))
-    blocks = _divided(F.sum("total").over(source) + block_size - 1, F.lit(block_size))
-    claim = (F.pow(F.sum("n_rows").over(source), exponent) * _CLAIM_UNITS).cast(_CLAIM_TYPE)
-    return totals.select(
-        "lane",
-        "origin",
-        "bucket",
-        (so_far - F.col("total")).alias("bucket_start"),
-        F.greatest(blocks, F.lit(1)).alias("blocks"),
-        F.greatest(claim, F.lit(1)).alias("claim"),
-    )
+    def added(found: Mapping[str, Column]) -> Column:
+        placement = (found[name].alias(name) for name in _PLACEMENT)
+        return F.struct(*placement, found["slot"].isNotNull().alias("selected"))
+
+    return with_facts(docs, store(placements.select(*key, *_PLACEMENT)), added, key)
+
+
+def _as_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each ``origin`` that has a ``weight`` above 0. One that is listed twice has the sum."""
+    if isinstance(weights, Mapping):
+        if any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
+            raise ValueError("Weights must be whole numbers of at least 0, such as parts per 1000.")
+        entries = [{"source": source, "weight": weight} for source, weight in weights.items()]
+        listing = constant(entries, "array<struct<source: string, weight: bigint>>")
+        weights = spark.range(1).select(F.inline(listing))
+    if not isinstance(weights.schema["weight"].dataType, IntegralType):
+        raise ValueError("The column weight must hold whole numbers.")
+    positive = weights.where(F.col("weight") > 0)
+    return positive.groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").alias("weight"))

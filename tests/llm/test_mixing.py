@@ -1,14 +1,16 @@
 """The mix against a direct simulation of earliest deadline first."""
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
 from starsift.llm.mixing import mix_sources, tempered_weights
+from starsift.llm.pfair import schedule
 from starsift.operators import joins
-from tests.llm.support import collect_with_clashes, documents, with_clashes
+from tests.llm.support import collect_with_clashes, documents, table, with_clashes
 from tests.support import plan_of, rows_of, settings
 
 
@@ -18,43 +20,101 @@ def sourced(spark, sizes):
 
 
 def simulated(weights, blocks):
-    """The source of each slot, until one is asked for a block that it doesn't have."""
-    shares = {source: Fraction(part, sum(weights.values())) for source, part in weights.items()}
-    served, order = Counter(), []
-    while True:
-        released = [one for one in shares if math.floor(served[one] / shares[one]) <= len(order)]
-        source = min(released, key=lambda one: (math.ceil((served[one] + 1) / shares[one]), one))
-        if served[source] == blocks[source]:
-            return order
-        served[source] += 1
-        order.append(source)
-
-
-def test_slots_follow_the_deadlines_and_stay_within_one_block(spark):
+    """The source and block of each slot, by earliest deadline first, one slot after the other."""
+
+    def slots_until(moment):
+        return sum(min(weights[one] * moment, blocks[one]) for one in blocks)
+
+    waiting = []
+    for source, weight in weights.items():
+        for block in range(blocks[source]):
+            peers = [one for one in blocks if weights[one] == weight and blocks[one] > block]
+            turn = sorted(peers, key=lambda one: (-blocks[one], one)).index(source)
+            start, end = (
+                slots_until((block + Fraction(turn + at, len(peers))) / weight) for at in (0, 1)
+            )
+            waiting.append((math.ceil(end), -weight, math.floor(start), source, block))
+    waiting.sort()
+    for slot in range(len(waiting)):
+        yield waiting.pop(next(at for at, job in enumerate(waiting) if job[2] <= slot))[3:]
+
+
+def largest_deviation(order, weights):
+    """How far any source gets from its due, when those that have run out leave it their share."""
+    blocks, served, worst = Counter(order), Counter(), 0
+    ends = sorted(
+        ((Fraction(n, weights[one]), n, weights[one]) for one, n in blocks.items()), reverse=True
+    )
+    spent, living = 0, sum(weights[one] for one in blocks)
+    for slot, source in enumerate(order):
+        for step in (0, 1):
+            while (moment := Fraction(slot + step - spent, living)) > ends[-1][0]:
+                _, count, weight = ends.pop()
+                spent, living = spent + count, living - weight
+            served[source] += step
+            worst = max(worst, abs(served[source] - min(weights[source] * moment, blocks[source])))
+    return worst
+
+
+def order_of(rows):
+    slots = sorted({(row.slot, row.source) for row in rows})
+    assert [slot for slot, _ in slots] == list(range(len(slots)))
+    return [source for _, source in slots]
+
+
+def test_slots_follow_the_deadlines_and_stay_within_one_block(spark, monkeypatch):
     weights = {"big": 19, "mid": 5, **{f"small{number}": 1 for number in range(7)}}
     sizes = dict.fromkeys(weights, 31) | {"big": 900, "mid": 200}
     docs = sourced(spark, sizes)
     mixed = mix_sources(docs, weights | {"absent": 50}, block_size=3)
     rows = mixed.collect()
     assert len(rows) == sum(sizes.values()) and "Python" not in plan_of(mixed)
-    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert all(row.selected and row.release <= row.slot < row.deadline for row in rows)
+    assert all(row.target_share == weights[row.source] / 31 for row in rows)
     assert max(Counter(row.slot for row in rows).values()) == 3
 
-    order = simulated(weights, {source: math.ceil(size / 3) for source, size in sizes.items()})
-    assert {(row.slot, row.source) for row in rows if row.selected} == set(enumerate(order))
-    for length in range(len(order)):
+    blocks, order = {source: math.ceil(size / 3) for source, size in sizes.items()}, order_of(rows)
+    assert order == [source for source, _ in simulated(weights, blocks)]
+    assert largest_deviation(order, weights) < 1
+    for length in range(11 * 31):
         served = Counter(order[:length])
         assert all(abs(served[one] - length * part / 31) < 1 for one, part in weights.items())
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with settings(
+        spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    ):
         assert rows_of(mix_sources(docs.repartition(5), weights, block_size=3)) == rows_of(mixed)
 
 
-def test_a_small_source_repeats_for_its_epochs(spark):
-    docs = sourced(spark, {"a": 20, "b": 2})
-    mixed = mix_sources(docs, {"a": 1, "b": 1}, block_size=1, epochs=3)
-    assert rows_of(mixed.groupBy("source", "epoch", "selected").count()) == [
-        ("a", 0, False, 13), ("a", 0, True, 7), *(("b", epoch, True, 2) for epoch in range(3))
+@pytest.mark.parametrize("kinds", [[1, 2, 3, 50, 400], [7, 10**9 + 7, 3 * 10**8], range(1, 30)])
+def test_the_shortest_frames_give_the_order_of_one_long_run(spark, kinds):
+    dice = random.Random(1)
+    weights = {f"s{number:02}": dice.choice(kinds) for number in range(16)}
+    blocks = {source: dice.choice([1, 2, 9, 40, 150]) for source in weights}
+    rows = [(source, weight, blocks[source]) for source, weight in weights.items()]
+    found = schedule(
+        table(spark, "origin string, weight bigint, blocks bigint", rows), frame_slots=1
+    )
+    expected = [(slot, *block) for slot, block in enumerate(simulated(weights, blocks))]
+    assert rows_of(found, "slot", "origin", "block_no") == expected
+    assert largest_deviation([source for _, source, _ in expected], weights) < 1
+
+
+def test_thousands_of_small_sources_and_the_null_one_obey_the_same_rule(spark):
+    sizes = {"big": 400, None: 1, **{f"site{number}": 16 for number in range(12_000)}}
+    docs = sourced(spark, sizes)
+    rows = mix_sources(docs, tempered_weights(docs)).select("slot", "source", "selected").collect()
+    assert Counter(row.source for row in rows if row.selected) == sizes
+    roots = {source: math.isqrt(size) for source, size in sizes.items()}
+    assert largest_deviation(order_of(rows), roots) < 1
+
+
+def test_a_source_repeats_for_its_epochs_or_until_the_last_has_been_read(spark):
+    docs = sourced(spark, {"a": 20, "b": 2, "c": 15})
+    mixed = mix_sources(docs, dict.fromkeys("abc", 1), block_size=1, epochs=3)
+    assert rows_of(mixed.groupBy("source", "epoch").count()) == [
+        ("a", 0, 20), *(("b", epoch, 2) for epoch in range(3)), ("c", 0, 15), ("c", 1, 5)
     ]
 
 
@@ -67,10 +127,13 @@ def test_blocks_can_be_measured_in_a_size_column(spark):
 def test_odd_rows_are_all_accounted_for(spark):
     rows = [(1, "x" * 10**6, None, "a"), (2, "", None, "a"), (2, "", None, "a")]
     rows += [(None, None, None, "a"), (3, None, None, None), (4, None, None, "unlisted")]
-    docs = with_clashes(documents(spark, [*rows, (5, None, None, "off")]), "SLOT", "lane")
+    docs = with_clashes(documents(spark, [*rows, (5, None, None, "off")]), "SLOT", "origin")
     found = collect_with_clashes(mix_sources(docs, {"a": 2, None: 1, "off": 0}, block_size=1))
-    assert sorted(row.slot for row in found if row.selected) == list(range(6))
-    assert (found[-1].slot, found[-1].selected, found[-1].lane) == (None, False, "mine")
+    assert [row.selected for row in found] == [True] * 5 + [False] * 2
+    assert found[2].slot == found[3].slot and len(
+        {row.slot for row in found[:5]} & {*range(5)}
+    ) == 4
+    assert (found[-1].slot, found[-1].origin) == (None, "mine")
 
     nothing = documents(spark, [])
     assert mix_sources(nothing, tempered_weights(nothing)).isEmpty()
@@ -78,26 +141,6 @@ def test_odd_rows_are_all_accounted_for(spark):
         mix_sources(docs, {"a": 0.5})
 
 
-def test_tempered_weights_lift_small_sources_and_pool_the_tiniest(spark):
-    docs = sourced(spark, {"a": 900, "b": 49, "c": 1, "d": 1, None: 1})
-    assert tempered_weights(docs, parts=16) == {"a": 12, "b": 3, None: 1}
-
-
-@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
-def test_pooled_sources_have_their_own_shares_and_deadlines(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    sizes = {"big": 400, "a": 100, "b": 25, "c": 16, None: 1}
-    parts = {"big": 60, "a": 10, "b": 5, "c": 4, None: 1}
-    rows = mix_sources(sourced(spark, sizes), {"big": 3, None: 1}, block_size=2).collect()
-    assert Counter(row.source for row in rows) == sizes
-    for row in rows:
-        share = Fraction(parts[row.source], 80)
-        assert row.target_share == pytest.approx(float(share))
-        assert row.release <= row.slot < row.deadline == math.ceil((row.block_no + 1) / share)
-
-    blocks = sorted({(row.slot, row.source, row.block_no, row.deadline) for row in rows})
-    assert len(blocks) == len({row.slot for row in rows})
-    for source, size in sizes.items():
-        assert [no for _, one, no, _ in blocks if one == source] == list(range(-(-size // 2)))
-    pooled = [deadline for _, source, _, deadline in blocks if source != "big"]
-    assert pooled == sorted(pooled)
+def test_tempered_weights_lift_small_sources_and_have_three_digits(spark):
+    docs = sourced(spark, {"a": 1000, "b": 49, "c": 2, None: 1})
+    assert dict(rows_of(tempered_weights(docs))) == {"a": 3160, "b": 700, "c": 141, None: 100}
