@@ -9,7 +9,6 @@ per word. Instead each window names an anchor, its least-hashed run of fewer wor
 with its neighbours and with every equal window. Only windows whose anchor occurs twice are hashed.
 """
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -32,25 +31,24 @@ from starsift.llm.documents import (
 from starsift.llm.hashing import SpanHasher, Words
 from starsift.operators.joins import join_table
 
-MIN_WORDS = 50
+WINDOW_WORDS = 50
 
 # What ends each kind of unit.
 UNIT_ENDS = {"line": r"\n", "paragraph": r"\n[ \t\r]*\n"}
 
-_WORD = re.compile(r"[^ \t-\r]+")
 _SPANS = "array<struct<start: int, end: int>>"
 
 
 def remove_repeated_passages(
     docs: DataFrame,
     unit: str = "line",
-    min_words: int = MIN_WORDS,
-    window_words: int | None = MIN_WORDS,
+    min_words: int = 1,
+    window_words: int | None = WINDOW_WORDS,
 ) -> DataFrame:
     """Remove repeated text, keeping its earliest occurrence by ``doc_id`` and then by position.
 
-    Consecutive repeated units go if together they have ``min_words``; with 1, every repeated unit
-    goes. So does any run of ``window_words`` that has occurred before, unless that is ``None``.
+    Every repeated unit goes, or with a higher ``min_words`` only those that stand in a run of so
+    many. So does any run of ``window_words`` that has occurred before, unless that is ``None``.
     Texts are compared word by word after NFKC normalisation and lower-casing, by 64-bit digests.
 
     Adds ``clean_text``; ``removed_spans``, the ``start`` and exclusive ``end`` of each cut in code
@@ -178,7 +176,7 @@ class _Cutter:
     def _cut_one(
         self, text: str, units: pa.ListScalar, anchored: pa.ListScalar, firsts: pa.ListScalar
     ) -> tuple[str, list[tuple[int, int]], int]:
-        word_starts = np.array([*(word.start() for word in _WORD.finditer(text)), len(text)])
+        word_starts = _word_starts(text)
         removed = self._in_repeated_units(units, len(word_starts) - 1)
         repeated = self._open_windows(removed, anchored)
         if firsts.is_valid:
@@ -219,6 +217,13 @@ def _hasher(words: Words) -> SpanHasher:
     return SpanHasher(words.hashes(pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC"))))
 
 
+def _word_starts(text: str) -> np.ndarray:
+    """The code point at which each word starts, and lastly the text's length."""
+    points = np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32)
+    is_gap = (points == ord(" ")) | ((points >= ord("\t")) & (points <= ord("\r")))
+    return np.append(np.flatnonzero(is_gap[:-1] & ~is_gap[1:]), len(text))
+
+
 def _starts_and_sizes(spans: pa.ListScalar) -> list[np.ndarray]:
     return [field.to_numpy() for field in spans.values.flatten()]
 

@@ -80,7 +80,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's text without passages of 50 words or more that have occurred before."""
+    """Each document's text without the lines, and runs of 50 words, that have occurred before."""
     cleaned = remove_repeated_passages(_texts(spark, sf_dir)).drop("text")
     return cleaned.withColumn("has_repeats", F.col("n_removed_words") > 0)
 
