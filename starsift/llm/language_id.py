@@ -2,27 +2,31 @@
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.errors import UnusableInput
 from starsift.llm.batches import Batches, piece_bounds
-from starsift.llm.documents import readable, with_fields
+from starsift.llm.documents import readable, spare_name, store, with_fields
 from starsift.llm.hashing import GOLDEN, SparseRows
+from starsift.operators.joins import join_table
+from starsift.operators.ordering import number_rows
 
 UNDETERMINED = "und"
 
 # Below this score, a text has no clear language.
 MIN_SCORE = 0.65
 
-# The broadcast matrix has at most 2^25 cells, or 128 MB. Many languages get fewer buckets each.
-_MODEL_BITS = 25
-_MAX_LANGUAGES = 30_000
+# A broadcast matrix has at most this many cells, or 128 MB. More languages take further passes.
+MATRIX_CELLS = 2**25
+
+# A task that counts n-grams sends its sums on when it holds this many, or 64 MB.
+_COUNTED_CELLS = 2**23
 
 # Each language's n-gram distribution is blended with this share of all languages' distribution.
 # Unlike adding a constant to each count, that doesn't favour languages with little training text.
@@ -35,6 +39,10 @@ _INDEPENDENT_GRAMS = 20
 
 _PIECE_BYTES = 2**17
 
+# A text's likeliest language so far, with its tempered log likelihood, and the sum of all
+# languages' likelihoods as a multiple of that.
+_LEADER = "lang: string, top: double, mass: double"
+
 
 @dataclass(frozen=True)
 class CharacterGrams:
@@ -58,98 +66,145 @@ class CharacterGrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each of the ``languages``, its log prior and the log probability of every bucket."""
+    """Stored ``counts`` of each ``lang`` and ``bucket``, and the languages' ``totals``."""
 
-    languages: list[str]
-    log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    counts: DataFrame
+    totals: DataFrame
     grams: CharacterGrams
 
-    def classify(self, texts: pa.Array) -> pa.StructArray:
-        """The ``lang_pred`` and ``score`` of a few texts."""
-        counts = SparseRows.counting(self.grams.hits(texts), len(texts), self.grams.bits)
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        if self.languages:
-            known = np.diff(counts.offsets) > 0
-            evidence = np.stack([counts.dot(row) for row in self.log_probabilities], axis=1)
-            joint = evidence[known] + self.log_priors
-            best[known] = joint.argmax(axis=1)
-            trust = _INDEPENDENT_GRAMS / counts.row_sums(counts.values)[known]
-            joint *= np.minimum(trust, 1 / self.grams.longest)[:, None]
-            scores[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
+    @property
+    def languages(self) -> list[str]:
+        return sorted(row.lang for row in self.totals.collect())
+
+    def matrices(self, cells: int) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+        """Some languages at a time, with their log priors and log probabilities of all buckets."""
+        size, documents = self.totals.agg(F.count("*"), F.sum("documents")).first()
+        buckets, number = 2**self.grams.bits, F.col("number")
+        shares = join_table(self.counts, self.totals, "lang").select(
+            number.cast("int"), "bucket", (F.col("hits") / F.col("all_hits")).alias("share")
+        )
+        # Decimals add up to the same in any order.
+        summed = F.sum(F.col("share").cast("decimal(28, 18)")).cast("double").alias("share")
+        pooled = _matrix(shares.groupBy(F.lit(0).alias("row"), "bucket").agg(summed), 1, buckets)
+        pooled = (pooled + 1 / buckets) / (size + 1)
+        for first in range(0, size, step := max(cells // buckets, 1)):
+            is_due = number.between(first, first + step - 1)
+            rows = sorted(self.totals.where(is_due).collect())
+            own = _matrix(
+                shares.where(is_due).withColumn("number", number - first), len(rows), buckets
+            )
+            log_priors = np.log([row.documents / documents for row in rows])
+            blended = (1 - _POOLED_SHARE) * own + _POOLED_SHARE * pooled
+            yield [row.lang for row in rows], log_priors, np.log(blended, out=blended)
 
 
 def fit_language_model(
     examples: DataFrame, grams: CharacterGrams = CharacterGrams()
 ) -> LanguageModel:
-    """Count the n-grams of every whole ``text`` under its ``lang``.
+    """Count the n-grams of every whole ``text`` under its ``lang``, for any number of languages.
 
     Rows with a null in either column, or the language ``und``, teach nothing; repeated rows
     count each time. Tasks send only their sums, so the shuffle doesn't grow with the texts.
     """
-    labelled = examples.where(F.col("lang") != UNDETERMINED)
-    found = labelled.select("lang").distinct().limit(_MAX_LANGUAGES + 1).collect()
-    if len(found) > _MAX_LANGUAGES:
-        raise UnusableInput("The column lang has more values than there are languages.")
-    languages = sorted(row.lang for row in found)
-    grams = replace(grams, bits=min(grams.bits, _MODEL_BITS - len(languages).bit_length()))
-    sums = (
-        labelled.where(F.col("text").isNotNull())
+    hits, is_gram = F.col("hits"), F.col("bucket") < 2**grams.bits
+    counts = store(
+        examples.where((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull())
         .select("lang", readable().alias("text"))
-        .mapInArrow(lambda rows: _count(rows, languages, grams), "cell int, hits bigint")
-        .groupBy("cell")
-        .agg(F.sum("hits").alias("hits"))
-        .toArrow()
+        .mapInArrow(lambda rows: _count(rows, grams), "lang string, bucket int, hits bigint")
+        .groupBy("lang", "bucket")
+        .agg(F.sum(hits).alias("hits"))
     )
-    counts = np.zeros((len(languages), 2**grams.bits + 1), np.float32)
-    counts.flat[sums["cell"].to_numpy()] = sums["hits"].to_numpy()
-    seen = np.flatnonzero(counts[:, :-1].any(axis=1))
-    hits, documents = counts[seen, :-1], counts[seen, -1]
-    shares = hits / hits.sum(axis=1, keepdims=True)
-    pooled = (shares.sum(axis=0) + 2.0**-grams.bits) / (len(seen) + 1)
-    return LanguageModel(
-        [languages[number] for number in seen],
-        np.log(documents / max(documents.sum(), 1)),
-        np.log((1 - _POOLED_SHARE) * shares + _POOLED_SHARE * pooled),
-        grams,
+    totals = counts.groupBy("lang").agg(
+        F.sum(F.when(is_gram, hits)).alias("all_hits"),
+        F.sum(F.when(~is_gram, hits)).alias("documents"),
     )
+    numbered = number_rows(totals.dropna(), ["lang"], "number", after=-1)
+    return LanguageModel(counts.where(is_gram), numbered, grams)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, matrix_cells: int = MATRIX_CELLS
+) -> DataFrame:
     """Add ``lang_pred`` and its tempered posterior ``score``, from the whole ``text`` alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     knows no language. A tie goes to the language that sorts first. Equal texts get equal results.
     An empty table stays empty, and other columns pass through unless an added one takes their name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    languages, log_priors, grams = model.languages, model.log_priors, model.grams
-
-    @F.arrow_udf("lang_pred string, score double")
-    def classify(texts: pa.Array) -> pa.Array:
-        local = LanguageModel(languages, log_priors, shared.value, grams)
-        pieces = piece_bounds(texts, _PIECE_BYTES)
-        return pa.concat_arrays([local.classify(texts[piece]) for piece in pieces])
-
-    return with_fields(docs, classify(readable()))
+    name, shared = spare_name(docs, "leader"), None
+    nobody = F.struct(F.lit(UNDETERMINED), F.lit(-np.inf), F.lit(0.0)).cast(f"struct<{_LEADER}>")
+    scored, leader = docs.withColumn(name, nobody), F.col(name)
+    for matrix in model.matrices(matrix_cells):
+        if shared:
+            scored = store(scored)
+            shared.destroy()
+        shared = docs.sparkSession.sparkContext.broadcast(matrix)
+        scored = scored.withColumn(name, _challenged(leader, shared, model.grams))
+    score = F.coalesce(F.try_divide(F.lit(1.0), leader["mass"]), F.lit(0.0))
+    verdict = F.struct(leader["lang"].alias("lang_pred"), score.alias("score"))
+    return with_fields(scored, verdict).drop(name)
+
+
+def _matrix(cells: DataFrame, *shape: int) -> np.ndarray:
+    """Gather a table of row, column and ``share``, which its shape bounds."""
+    narrow = cells.withColumn("share", F.col("share").cast("float"))
+    rows, columns, shares = (column.to_numpy() for column in narrow.toArrow().columns)
+    matrix = np.zeros(shape, np.float32)
+    matrix[rows, columns] = shares
+    return matrix
+
+
+def _challenged(leader: Column, shared: Broadcast, grams: CharacterGrams) -> Column:
+    """The leader of each text, after the languages of one more matrix have had their turn."""
+
+    @F.arrow_udf(f"struct<{_LEADER}>")
+    def challenge(texts: pa.Array, leaders: pa.Array) -> pa.Array:
+        return _challenge(shared, grams, texts, leaders)
+
+    return challenge(readable(), leader)
+
+
+def _challenge(
+    shared: Broadcast, grams: CharacterGrams, texts: pa.Array, leaders: pa.Array
+) -> pa.Array:
+    languages, log_priors, log_probabilities = shared.value
+    names, tops, masses = (np.array(part.to_numpy(False)) for part in leaders.flatten())
+    for piece in piece_bounds(texts, _PIECE_BYTES):
+        counts = SparseRows.counting(grams.hits(texts[piece]), len(texts[piece]), grams.bits)
+        known = np.flatnonzero(np.diff(counts.offsets))
+        evidence = np.stack([counts.dot(row) for row in log_probabilities], axis=1)
+        trust = _INDEPENDENT_GRAMS / counts.row_sums(counts.values)[known]
+        joint = (evidence[known] + log_priors) * np.minimum(trust, 1 / grams.longest)[:, None]
+        at = known + piece.start
+        top = np.maximum(joint.max(axis=1), tops[at])
+        best = np.array(languages, object)[joint.argmax(axis=1)]
+        names[at] = np.where(top > tops[at], best, names[at])
+        masses[at] = masses[at] * np.exp(tops[at] - top) + np.exp(joint - top[:, None]).sum(axis=1)
+        tops[at] = top
+    parts = [pa.array(names, pa.string()), pa.array(tops), pa.array(masses)]
+    return pa.StructArray.from_arrays(parts, ["lang", "top", "mass"])
+
+
+def _count(batches: Batches, grams: CharacterGrams) -> Batches:
+    """One task's hits per language and bucket. A last, extra bucket counts the documents."""
+    buckets, held = 2**grams.bits, {}
 
+    def sums(language: str) -> pa.RecordBatch:
+        hit = np.flatnonzero(row := held.pop(language))
+        columns = [pa.repeat(language, len(hit)), hit.astype(np.int32), row[hit]]
+        return pa.record_batch(columns, names=["lang", "bucket", "hits"])
 
-def _count(batches: Batches, languages: list[str], grams: CharacterGrams) -> Batches:
-    """One task's hits per language and bucket. A last, extra bucket counts the documents."""
-    buckets = 2**grams.bits
-    counts = np.zeros((len(languages), buckets + 1), np.int64)
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
+            if len(held) * buckets > _COUNTED_CELLS:
+                yield sums(next(iter(held)))
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            row = counts[languages.index(language)]
+            row = held.setdefault(language, np.zeros(buckets + 1, np.int64))
             row[buckets] += len(texts)
             for piece in piece_bounds(texts, _PIECE_BYTES):
                 for _, hit in grams.hits(texts[piece]):
                     row[:buckets] += np.bincount(hit, minlength=buckets)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells.astype(np.int32), "hits": counts.flat[cells]})
+    yield from map(sums, list(held))
 
 
 def _letters_and_gaps(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
