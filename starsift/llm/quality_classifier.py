@@ -115,8 +115,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the whole texts of the documents whose ``quality`` in ``labels`` is 0 or 1.
 
-    Beyond ``max_examples`` labels, a random sample of that size is used. A repeated label
-    counts once, and a null text is an empty one. Without examples, every score is 0.5.
+    Beyond ``max_examples`` labels, a random sample of that size is used. A repeated label counts
+    once, a document with both labels is an example of each, and a null text is an empty one.
+    Without examples, every score is 0.5.
     """
     chosen = materialize(
         labels.where(F.col("quality").isin(0, 1))

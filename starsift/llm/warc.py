@@ -117,7 +117,10 @@ def index_archives(spark: SparkSession, archives: str) -> DataFrame:
 
 
 def follow_revisits(selected: DataFrame, index: DataFrame) -> DataFrame:
-    """Point the revisits among some index rows at the bytes of a response with their payload."""
+    """Point the revisits among some index rows at the bytes of a response with their payload.
+
+    A revisit without one stays as it is. No rows give none, and other columns are left out.
+    """
     key, is_revisit = "payload_digest", F.col("record_type") == "revisit"
     wanted = materialize(selected.where(is_revisit).select(key).distinct())
     targets = materialize(
@@ -136,9 +139,13 @@ def read_records(
     """Add to rows of an index the ``record`` that each one points at, parsed from its archive.
 
     The rows are sorted by place, and neighbours are fetched together in reads of up to
-    ``max_read_bytes``. A revisit's ``payload`` is null. A damaged record fails the job.
+    ``max_read_bytes``. A revisit's ``payload`` is null. A damaged record fails the job. No rows
+    give none, and other columns pass through, but for an earlier ``record``.
     """
-    wanted = selected.drop("record")
+    names = selected.drop("record").columns
+    # Tasks get the caller's own columns by number, since not every name can be passed to them.
+    plain = (name if name in _DESCRIPTION + _RANGE else f"_{at}" for at, name in enumerate(names))
+    wanted = selected.drop("record").toDF(*plain)
     schema = StructType([*wanted.schema, StructField("record", StructType.fromDDL(RECORD))])
     kind = to_arrow_type(schema["record"].dataType)
     # The id and URL let a record that very many rows point at be shared among tasks.
@@ -146,6 +153,7 @@ def read_records(
         wanted.repartitionByRange("archive", "offset", "page_id", "url")
         .sortWithinPartitions("archive", "offset")
         .mapInArrow(lambda batches: _read(batches, kind, max_gap_bytes, max_read_bytes), schema)
+        .toDF(*names, "record")
     )
 
 
