@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import largest_count, let
-from starsift.llm.documents import DOCUMENT_KEY, keyed_texts, readable, texts_with, with_facts
+from starsift.llm.documents import (
+    DOCUMENT_KEY,
+    hashed_side,
+    keyed_texts,
+    readable,
+    texts_with,
+    with_facts,
+)
 from starsift.operators.joins import join_table
 from starsift.sources.scratch import materialize
 
@@ -59,6 +66,20 @@ def remove_repeated_lines(
     return with_facts(docs, per_document, lambda found: _rebuilt(found["line_nos"], min_chars))
 
 
+def before_line_removal(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of those ``originals`` of which ``docs`` has only some lines.
+
+    An original with the same id but other wording is not one of them, nor is one with a null id.
+    """
+    digests = F.transform(_lines(F.col("text")), lambda line: F.xxhash64(line))
+    left = materialize(docs.select("doc_id", digests.alias("left")))
+    was_cut = F.size("left") < F.size(_lines(F.col("text")))
+    is_source = F.size(F.array_except("left", digests)) == 0
+    originals = originals.select(F.col("doc_id").alias("original_id"), "text")
+    same = (F.col("original_id") == F.col("doc_id")) & was_cut & is_source
+    return originals.join(hashed_side(left), same, "left_semi").toDF("doc_id", "text")
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
