@@ -1,8 +1,9 @@
 """From raw documents to a training mix: identify, deduplicate, decontaminate and interleave.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return just the columns of a documents table, and an empty table stays empty. Nulls,
-ties and repeated rows are treated as the stage's operator in :mod:`starsift.llm` describes.
+but the last return just the columns of a documents table, so other columns go, whatever their
+names. Every stage reads texts of any length whole, and an empty table stays empty. Ties go to the
+smallest id, and repeated rows stay or go together.
 
 To write the mix to a new folder: ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 """
@@ -12,10 +13,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.jobs.reporting import log
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.documents import store
 from starsift.llm.language_id import MIN_SCORE, fit_language_model, identify_language
-from starsift.llm.line_dedup import remove_repeated_lines
+from starsift.llm.line_dedup import before_line_removal, remove_repeated_lines
 from starsift.llm.mixing import mix_sources, tempered_weights
 from starsift.llm.near_duplicates import find_near_duplicates
 from starsift.llm.tables import read_corpus
@@ -29,10 +31,15 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or no clear language, and fill in a null ``lang``.
 
-    The languages are learned from the documents' own labels. If none has a label, nothing stays.
+    Null and empty texts go, and long ones are judged whole. The languages are learned from the
+    documents' own labels; if none can be, all documents stay. Other columns are left out.
     """
+    model = fit_language_model(docs)
+    if model.totals.isEmpty():
+        log.warning("No document has both a language and a letter, so none is dropped for that.")
+        return docs.select(COLUMNS)
     return (
-        identify_language(docs, fit_language_model(docs))
+        identify_language(docs, model)
         .where(F.col("score") >= MIN_SCORE)
         .withColumn("lang", F.coalesce("lang", "lang_pred"))
         .select(COLUMNS)
@@ -40,7 +47,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated lines out and recount ``n_chars``. A document that had only such lines goes."""
+    """Cut repeated lines out and recount ``n_chars``. A document that had only such lines goes.
+
+    Null and empty texts stay, and long lines are compared whole. Other columns are left out.
+    """
     size = F.length("clean_text").cast("bigint")
     return (
         remove_repeated_lines(docs)
@@ -51,12 +61,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are at least 0.8 similar."""
-    return find_near_duplicates(docs).where("kept").select(COLUMNS)
+    """Keep the smallest id of each group whose five-word shingles are at least 0.8 similar.
+
+    A near copy has by now lost the very lines that it shared with its original. So a document that
+    was cut is compared twice: as it is, and as it stands in the data folder. Null and empty texts
+    and null ids stay, and long texts are compared whole. Other columns are left out.
+    """
+    docs = docs.select(COLUMNS)
+    uncut = store(before_line_removal(docs, read_corpus(spark, sf_dir, "documents")))
+    return find_near_duplicates(docs, other_versions=uncut).where("kept").select(COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, as written or with its slots refilled."""
+    """Drop the documents that hold a benchmark item, as written or with its slots refilled.
+
+    Null and empty texts stay, and long ones are searched whole. Other columns are left out.
+    """
     judged = find_contamination(docs, read_corpus(spark, sf_dir, "benchmark"))
     return judged.where(~F.col("contaminated")).select(COLUMNS)
 
@@ -64,8 +84,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its ``slot`` in a mix weighted by root of source size.
 
-    A source that has run out leaves its slots empty, so in the order of the slots the others go on
-    in the ratio of their weights. ``target_share`` is a source's share of all slots, empty or not.
+    When a source runs out the others share its weight, and the null source is one like any other.
+    Texts play no part. Other columns pass through, unless an added one takes their name.
     """
     return mix_sources(docs, tempered_weights(docs)).drop("selected")
 
