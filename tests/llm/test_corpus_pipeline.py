@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from starsift.llm.line_dedup import before_line_removal
 from starsift.llm.tables import TABLES
 from starsift.sources.scratch import materialize
 from tests.llm.support import documents, prose, table, with_clashes
@@ -11,6 +12,7 @@ from tests.support import rows_of
 DICE = random.Random(1)
 QUESTION, FOOTER = prose(DICE, 20), "all rights reserved by the owner"
 TEXTS = [prose(DICE, 200) for _ in range(6)]
+LINES = [prose(DICE, 10) for _ in range(20)]
 ROWS = [
     (0, f"{TEXTS[0]}\n{FOOTER}", "en", "web"),
     (1, f"{TEXTS[1]}\n{FOOTER}s", None, "web"),
@@ -24,6 +26,8 @@ ROWS = [
     (9, "", None, None),
     *[(10, TEXTS[4], "en", "books")] * 2,
     (None, TEXTS[5], "en", "web"),
+    (11, "\n".join(LINES), "en", "web"),
+    (12, "\n".join([*LINES[1:], prose(DICE, 10)]), "en", "web"),
 ]
 
 
@@ -39,23 +43,36 @@ def data_folder(spark, folder, rows):
 
 def test_each_stage_removes_just_its_own_cases(spark, tmp_path):
     data = data_folder(spark, tmp_path, ROWS)
-    docs, removed = with_clashes(documents(spark, ROWS), "score", "kept"), {}
+    docs, removed = documents(spark, ROWS), {}
+    clashing = ("score", "kept", "clean_text", "contaminated", "left", "original_id", "slot")
     for name, stage in corpus_pipeline.STAGES:
-        kept = materialize(stage(spark, docs, data))
+        kept = materialize(stage(spark, with_clashes(docs, *clashing), data))
         removed[name] = ids(docs) - ids(kept)
         assert name == "mixing" or kept.dtypes == documents(spark, []).dtypes
         docs = kept
     assert removed == {
         "language_id": {2, 3, 9},
         "line_dedup": {4},
-        "near_dedup": {5},
+        "near_dedup": {5, 12},
         "decontamination": {6},
         "mixing": set(),
     }
     assert rows_of(docs.where("doc_id = 1"), "text", "lang", "n_chars") == [
         (TEXTS[1], "en", len(TEXTS[1]))
     ]
-    assert rows_of(corpus_pipeline.run(spark, data)) == rows_of(docs)
+    whole_run = corpus_pipeline.run(spark, data)
+    assert rows_of(whole_run) == rows_of(docs, *whole_run.columns)
+
+
+def test_only_a_text_that_was_cut_from_its_original_is_compared_through_it(spark):
+    originals = documents(spark, [(1, "a\nb"), (2, "a\nb"), (3, "a\nb"), (4, None), (5, "a\nb")])
+    docs = documents(spark, [*[(1, "b")] * 2, (2, "a\nb"), (3, "other"), (4, None), (6, "a")])
+    assert rows_of(before_line_removal(docs, originals)) == [(1, "a\nb")]
+
+
+def test_a_corpus_without_languages_passes_the_first_stage(spark):
+    docs = documents(spark, [row[:2] for row in ROWS])
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, "unused")) == rows_of(docs)
 
 
 def test_a_source_that_runs_out_does_not_end_the_mix(spark):
