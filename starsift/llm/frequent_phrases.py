@@ -32,6 +32,7 @@ from starsift.llm.documents import readable, store
 from starsift.llm.hashing import GOLDEN, Words, hash_strings, scramble
 from starsift.llm.language_id import UNDETERMINED
 from starsift.operators.joins import join_table
+from starsift.session import lent_settings
 
 MIN_COUNT = 100
 MAX_WORDS = 5
@@ -53,6 +54,7 @@ _MAX_SURPLUS = 2**15 - 1
 _SORTED_AT_ONCE = 2**21
 _COUNTED_AT_ONCE_BYTES = 2**21
 _HELD_COUNTS = 2**20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
 
 _PLAN = ("lang", "shards", "unseen")
 
@@ -79,18 +81,19 @@ def count_frequent_phrases(
     texts = docs.select(lang, "doc_id", readable().alias("text"))
     plan = _plan(texts, min_count, shard_bytes)
     found = _candidates(join_table(texts, plan, "lang"), min_count, _Miner(max_words, shard_bytes))
-    candidates = BitFilter.of(store(found), _FILTER_BITS_PER_CANDIDATE)
-    return store(
-        texts.drop("doc_id")
-        .coalesce(max(plan.agg(total("shards")).first()[0], 1))
-        .mapInArrow(
-            lambda batches: _count(batches, candidates, max_words),
-            "lang string, phrase string, uses bigint",
+    with lent_settings(docs.sparkSession, _SMALL_BATCHES):
+        candidates = BitFilter.of(store(found), _FILTER_BITS_PER_CANDIDATE)
+        return store(
+            texts.drop("doc_id")
+            .coalesce(max(plan.agg(total("shards")).first()[0], 1))
+            .mapInArrow(
+                lambda batches: _count(batches, candidates, max_words),
+                "lang string, phrase string, uses bigint",
+            )
+            .groupBy("lang", "phrase")
+            .agg(F.sum("uses").alias("uses"))
+            .where(F.col("uses") >= min_count)
         )
-        .groupBy("lang", "phrase")
-        .agg(F.sum("uses").alias("uses"))
-        .where(F.col("uses") >= min_count)
-    )
 
 
 def _plan(texts: DataFrame, min_count: int, shard_bytes: int) -> DataFrame:
