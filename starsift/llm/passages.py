@@ -52,11 +52,12 @@ def remove_repeated_passages(
     Texts are compared word by word after NFKC normalisation and lower-casing, by 64-bit digests.
 
     Adds ``clean_text``; ``removed_spans``, the ``start`` and exclusive ``end`` of each cut in code
-    points of the original text, from 0; and ``n_removed_words``. A cut takes the white space after
-    it along. Null and empty texts stay as they are. A null id ranks first, and different texts
-    under one id rank by their hash. Repeated rows are one document and get the same result. A text
-    of any length is read whole. An empty table stays empty, and other columns pass through unless
-    an added one takes their name.
+    points of the original text, from 0; ``n_removed_words``; and ``longest_cut_words``, which tells
+    a copied passage from a stock line. A cut takes the white space after it along. Null and empty
+    texts stay as they are. A null id ranks first, and different texts under one id rank by their
+    hash. Repeated rows are one document and get the same result. A text of any length is read
+    whole. An empty table stays empty, and other columns pass through unless an added one takes
+    their name.
     """
     cutter = _Cutter(UNIT_ENDS[unit], min_words, window_words)
     placed = f"{key_layout(docs)}, start int, digest bigint"
@@ -75,7 +76,7 @@ def remove_repeated_passages(
     )
     facts = store(repeats.select(document, "*").join(firsts, "document", "left").drop("document"))
 
-    @F.arrow_udf(f"text string, spans {_SPANS}, words bigint")
+    @F.arrow_udf(f"text string, spans {_SPANS}, words bigint, longest bigint")
     def cut(texts: pa.Array, units: pa.Array, anchored: pa.Array, firsts: pa.Array) -> pa.Array:
         return cutter.cut(texts, units, anchored, firsts)
 
@@ -86,6 +87,7 @@ def remove_repeated_passages(
             F.coalesce(outcome["text"], "text").alias("clean_text"),
             outcome["spans"].alias("removed_spans"),
             outcome["words"].alias("n_removed_words"),
+            outcome["longest"].alias("longest_cut_words"),
         )
 
     return with_facts(docs, facts, result)
@@ -167,25 +169,27 @@ class _Cutter:
         """What is left of each text, its cuts and their words. A null text has nothing to cut."""
         span = pa.struct({"start": pa.int32(), "end": pa.int32()})
         outcomes = (
-            self._cut_one(text.as_py(), *facts) if text.is_valid else (None, [], 0)
+            self._cut_one(text.as_py(), *facts) if text.is_valid else (None, [], 0, 0)
             for text, *facts in zip(texts, units, anchored, firsts)
         )
-        kind = pa.struct({"text": pa.string(), "spans": pa.list_(span), "words": pa.int64()})
+        counts = {"words": pa.int64(), "longest": pa.int64()}
+        kind = pa.struct({"text": pa.string(), "spans": pa.list_(span), **counts})
         return pa.array(outcomes, kind, size=len(texts))
 
     def _cut_one(
         self, text: str, units: pa.ListScalar, anchored: pa.ListScalar, firsts: pa.ListScalar
-    ) -> tuple[str, list[tuple[int, int]], int]:
+    ) -> tuple[str, list[tuple[int, int]], int, int]:
         word_starts = _word_starts(text)
         removed = self._in_repeated_units(units, len(word_starts) - 1)
         repeated = self._open_windows(removed, anchored)
         if firsts.is_valid:
             repeated = np.setdiff1d(repeated, firsts.values.to_numpy(), assume_unique=True)
         removed |= _covered(repeated, self.window_words or 0, len(removed))
-        edges = word_starts[np.flatnonzero(np.diff(removed, prepend=False, append=False))].tolist()
+        bounds = np.flatnonzero(np.diff(removed, prepend=False, append=False))
+        edges, sizes = word_starts[bounds].tolist(), np.diff(bounds)[::2].tolist()
         staying = zip([0, *edges[1::2]], [*edges[::2], len(text)])
         left = "".join(text[start:end] for start, end in staying)
-        return left, list(zip(edges[::2], edges[1::2])), int(removed.sum())
+        return left, list(zip(edges[::2], edges[1::2])), sum(sizes), max(sizes, default=0)
 
     def _anchors(self, words: Words, hasher: SpanHasher) -> tuple[np.ndarray, ...]:
         """The first window, the number of windows and the digest of each anchor."""

@@ -12,7 +12,7 @@ from starsift.llm.lexical_search import rank_documents
 from starsift.llm.line_dedup import remove_repeated_lines
 from starsift.llm.mixing import mix_sources, tempered_weights
 from starsift.llm.near_duplicates import find_near_duplicates
-from starsift.llm.passages import remove_repeated_passages
+from starsift.llm.passages import WINDOW_WORDS, remove_repeated_passages
 from starsift.llm.quality_classifier import fit_quality_model, score_quality
 from starsift.llm.quality_rules import apply_quality_rules, language_references
 from starsift.llm.tables import read_corpus
@@ -82,7 +82,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the lines, and runs of 50 words, that have occurred before."""
     cleaned = remove_repeated_passages(_texts(spark, sf_dir)).drop("text")
-    return cleaned.withColumn("has_repeats", F.col("n_removed_words") > 0)
+    return cleaned.withColumn("has_repeated_passage", F.col("longest_cut_words") >= WINDOW_WORDS)
 
 
 def without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -53,6 +53,8 @@ def test_cuts_match_a_direct_search_and_their_offsets_fit(spark, min_words, wind
             left = left[:start] + left[end:]
         assert left == row.clean_text
         assert row.n_removed_words == len(row.text.split()) - len(left.split())
+        cuts = [len(row.text[start:end].split()) for start, end in row.removed_spans]
+        assert row.longest_cut_words == max(cuts, default=0)
 
 
 def test_the_query_leaves_no_later_copy_of_a_line(spark, medium_data):
