@@ -39,6 +39,8 @@ _VOTERS = 15
 # shuffles. So deeper leaves may be larger, by up to this factor.
 _MAX_LEAF_GROWTH = 8
 
+_SUMMARY_KEY = ["doc_id", "version"]
+
 
 @dataclass(frozen=True)
 class ChosenPath:
@@ -104,7 +106,10 @@ class ChosenPath:
             crowd = store(_with_distance_to_core(store(crowd), radius))
             links.append(crowd.where(distance <= radius + limit).select("doc_id", "parent"))
             branching = crowd.where(distance.isNull() | (distance > radius))
-            members = store(self._children(join_table(summaries, branching, "doc_id")))
+            moving = join_table(
+                summaries.withColumn("version", _version()), branching, _SUMMARY_KEY
+            )
+            members = store(self._children(moving))
 
         by_leaf = union_all(leaves).repartition("node").sortWithinPartitions("node")
         return union_all([by_leaf.mapInArrow(lambda rows: _compare(rows, limit), LINKS), *links])
@@ -143,7 +148,13 @@ def _with_distance_to_core(crowd: DataFrame, radius: int) -> DataFrame:
         .drop("voters")
     )
     distance = _differing(F.col("sketch"), F.col("centre")).alias("distance")
-    return join_table(crowd, cores, "node", "left").select("node", "doc_id", "parent", distance)
+    measured = join_table(crowd, cores, "node", "left").withColumn("version", _version())
+    return measured.select("node", *_SUMMARY_KEY, "parent", distance)
+
+
+def _version() -> Column:
+    """Tells the texts under one id apart, so that each follows only its own paths."""
+    return F.hash("sketch")
 
 
 def _differing(left: Column, right: Column) -> Column:
