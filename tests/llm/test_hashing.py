@@ -49,7 +49,7 @@ def test_short_texts_are_one_shingle_and_only_ascii_is_lower_cased():
 def test_indexed_overlaps_are_exact(sets):
     index = OverlapIndex([np.array(sorted(one)) for one in sets])
     for number, own in enumerate(sets):
-        assert list(zip(*index.overlaps(number))) == [(len(own & s), len(own | s)) for s in sets]
+        assert list(index.overlaps(number)) == [len(own & other) for other in sets]
 
 
 def test_pieces_cover_every_text_once():
