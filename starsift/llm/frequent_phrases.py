@@ -154,12 +154,13 @@ class _Places:
     def narrow(self, length: int, passes: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The starts of the phrases whose digest ``passes``.
 
-        No phrase is more frequent than its parts, so no room is left for those around the others.
+        No phrase is more frequent than its parts, so room is left only where two in a row pass.
         """
         starts = np.flatnonzero(self.room >= length)
-        passed = passes(self._digests(starts, length))
-        self.room[starts[~passed]] = self.room[np.maximum(starts[~passed] - 1, 0)] = 0
-        return starts[passed]
+        passed = np.zeros(len(self.room) + 1, bool)
+        passed[starts] = passes(self._digests(starts, length))
+        self.room[~(passed[:-1] & passed[1:])] = 0
+        return np.flatnonzero(passed)
 
     def _digests(self, starts: np.ndarray, length: int) -> np.ndarray:
         digests = np.full(len(starts), length, np.uint64)

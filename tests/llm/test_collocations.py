@@ -10,7 +10,7 @@ from starsift.llm import bit_filter, collocations, frequent_phrases, queries
 from starsift.llm.collocations import find_collocations
 from starsift.llm.frequent_phrases import count_frequent_phrases
 from starsift.llm.queries_sql import COLLOCATIONS
-from tests.llm.support import assert_matches_corpus_sql, documents, table, with_clashes
+from tests.llm.support import assert_matches_corpus_sql, documents, table, with_clashes, words
 from tests.support import rows_of
 
 
@@ -80,6 +80,16 @@ def test_neither_an_overfull_shard_nor_a_full_filter_changes_a_count(spark, monk
     assert as_counts(found) == every_phrase(corpus(), 12)
 
 
+def test_a_phrase_that_slips_through_the_filter_is_counted_as_no_other(spark, monkeypatch):
+    monkeypatch.setattr(bit_filter, "MAX_BITS", 256)
+    dice = random.Random(2)
+    texts = [
+        [dice.choice(["a", "a", "b", "b", rare]) for rare in words(dice, 50)] for _ in range(99)
+    ]
+    rows = [(at, " ".join(text), "en") for at, text in enumerate(texts)]
+    assert as_counts(count_frequent_phrases(documents(spark, rows), 12)) == every_phrase(rows, 12)
+
+
 @pytest.mark.parametrize(("limit", "absorbed_percent"), [(2000, 100), (15, 60)])
 def test_phrases_are_ranked_by_their_weakest_cut(spark, limit, absorbed_percent):
     docs = documents(spark, corpus())
