@@ -25,6 +25,7 @@ from starsift.llm.documents import (
     with_facts,
 )
 from starsift.operators.joins import join_table
+from starsift.operators.sizing import spread
 from starsift.sources.scratch import materialize
 
 MAX_EDITS = 1
@@ -37,6 +38,9 @@ _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 # No line holds a line break, so one can stand for a gap.
 _GAP = "\n"
 
+# A stretch of a line is split so many ways at a time. More ways take fewer shuffles but more rows.
+_PARTS = 16
+
 
 def remove_repeated_lines(
     docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
@@ -152,8 +156,13 @@ def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
 def _sharing_a_segment(firsts: DataFrame) -> DataFrame:
     """The places of the lines that may have a near copy. The others need no variants."""
     offered = firsts.select(*_PLACE, F.explode("segments").alias("segment"))
-    shared = offered.groupBy("segment").count().where(F.col("count") > 1).select("segment")
-    return join_table(offered, materialize(shared), "segment", "left_semi").select(_PLACE)
+    return _sharing(offered, "segment").select(_PLACE)
+
+
+def _sharing(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` another row has too."""
+    shared = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    return join_table(rows, materialize(shared), key, "left_semi")
 
 
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -204,47 +213,44 @@ def _within(left: Column, right: Column, max_edits: int) -> Column:
 
 
 def _variants(lines: DataFrame, gaps: int) -> DataFrame:
-    """A row with the hashed ``variant`` for every way to cut ``gaps`` gaps into a line.
+    """The hashed ``variant`` of every way to cut ``gaps`` gaps into a line that may find a partner.
 
-    The last gap is never written out. The text on either side of it is hashed by a running
-    exclusive-or over the characters, so a line's variants cost no more each as it grows longer.
+    The last gap is never written out. All variants with that gap in one ``stretch`` of the line
+    have the same text around it, and if no other line has that text, none of them has a partner.
+    The other stretches are split again, down to single positions. So the rows of a line grow only
+    with the logarithm of its length, unless it has near copies all along it.
     """
-    line, at, character = F.col("line"), F.col("at"), F.col("character")
+    line, none_or_one = F.col("line"), F.explode(F.array(F.lit(0), F.lit(1)))
     for _ in range(gaps - 1):
-        lines = (
+        lines = materialize(
             lines.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(line) + 1)))
-            .withColumn("deleted", F.explode(F.array(F.lit(0), F.lit(1))))
+            .withColumn("deleted", none_or_one)
             .select("place", F.overlay(line, F.lit(_GAP), "at", "deleted").alias("line"))
             .distinct()
         )
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The leading gap mark gives the position before the first character a row of its own.
-    characters = F.posexplode(F.split(F.concat(F.lit(_GAP), line), ""))
-    in_order = Window.partitionBy("line_key", "place").orderBy("at")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    head, tail = F.col("head"), F.col("tail")
-    keeping, deleting = F.xxhash64(head, tail), F.xxhash64(head.bitwiseXOR(F.col("ahead")), tail)
-    return (
-        lines.withColumns({"line_key": F.xxhash64(line), "length": F.length(line)})
-        .repartition(tasks, "line_key")
-        .select("place", "line_key", "length", characters.alias("at", "character"))
-        .select(
-            "place",
-            "line_key",
-            "at",
-            F.xxhash64(character, at).alias("ahead"),
-            F.xxhash64(character, at - F.col("length") - 1).alias("behind"),
-        )
-        .select(
-            "place",
-            "ahead",
-            F.bit_xor("ahead").over(so_far).alias("head"),
-            F.bit_xor("behind").over(so_far).alias("passed"),
-            F.bit_xor("behind").over(whole).alias("total"),
-        )
-        .withColumn("tail", F.col("total").bitwiseXOR(F.col("passed")))
-        .select("place", F.explode(F.array(keeping, deleting)).alias("variant"))
+    stretches = (
+        spread(lines)
+        .select("place", line.alias("stretch"), none_or_one.alias("deleted"))
+        .withColumn("positions", F.length("stretch").cast("bigint") - F.col("deleted") + 1)
+        .withColumn("variant", F.xxhash64("positions"))
+    )
+    while not stretches.where(F.col("positions") > _PARTS).isEmpty():
+        stretches = materialize(_sharing(materialize(_split(stretches)), "variant"))
+    return _split(stretches).select("place", "variant")
+
+
+def _split(stretches: DataFrame) -> DataFrame:
+    """Share out the ``positions`` that a gap can take, and hash the text around each part."""
+    stretch, positions, part = F.col("stretch"), F.col("positions"), F.col("part")
+    parts = F.least(positions, F.lit(_PARTS))
+    start, stop = (F.floor(positions * at / parts) for at in (part, part + 1))
+    around = F.left(stretch, start), F.substring(stretch, stop + F.col("deleted"), positions - stop)
+    return stretches.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+        "place",
+        F.substring(stretch, start + 1, stop - start - 1 + F.col("deleted")).alias("stretch"),
+        "deleted",
+        (stop - start).alias("positions"),
+        F.xxhash64("variant", part, *around).alias("variant"),
     )
 
 
