@@ -22,10 +22,17 @@ from starsift.functions.arrays import constant
 from starsift.llm.batches import Batches
 from starsift.llm.documents import readable
 from starsift.operators.joins import join_table
+from starsift.operators.ordering import number_rows
 from starsift.sources.scratch import materialize
 
 CHUNK_TURNS = 1024
 
+# A chunk that null or equal turn numbers have swollen to so many times its size is cut into parts.
+_CROWDED = 64
+
+_CHUNK = ["conversation", "chunk", "part"]
+_TURN_ORDER = ["turn", "role", "text"]
+
 _SUMMARY = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint,
     loss_sha256 string, formatted_chars bigint, valid boolean"""
 
@@ -97,18 +104,25 @@ def format_conversations(
     order are marked and still formatted, and the machine goes on from their role.
 
     A null text or role is empty. A null turn comes last, equal turns sort by role and text, and
-    repeated rows are a turn each. Rows with a null ``conv_id`` form one conversation. Other columns
-    are ignored, no text is shortened, and an empty table has no segments.
+    repeated rows are a turn each; any number of these are shared among tasks. Rows with a null
+    ``conv_id`` form one conversation. Other columns are ignored, no text is shortened, and an empty
+    table has no segments.
     """
     rows = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("id")).alias("conversation"),
         F.coalesce(F.floor(F.col("turn") / chunk_turns), F.lit(2**63 - 1)).alias("chunk"),
+        F.lit(0).cast("bigint").alias("part"),
         "turn",
         readable("role").alias("role"),
         readable().alias("text"),
     )
-    chunk = ["conversation", "chunk"]
-    in_order = Window.partitionBy(chunk).orderBy("turn", "role", "text")
+    is_crowded = F.col("turns") > _CROWDED * chunk_turns
+    borders = materialize(_chunk_borders(rows, is_crowded))
+    if not (crowded := borders.where(is_crowded)).isEmpty():
+        rows = _in_parts(rows, materialize(crowded.select(_CHUNK)), chunk_turns)
+        borders = materialize(_chunk_borders(rows, is_crowded))
+
+    in_order = Window.partitionBy(_CHUNK).orderBy(_TURN_ORDER)
     role = F.col("role")
     state = F.coalesce(F.lag(role).over(in_order), "state_before")
     is_last = F.lead(role).over(in_order).isNull() & F.col("next_chunk").isNull()
@@ -132,7 +146,7 @@ def format_conversations(
         for number, (kind, (text, loss)) in enumerate(parts.items())
     ]
     return (
-        join_table(rows, materialize(_chunk_borders(rows)), chunk, "left")
+        join_table(rows, borders, _CHUNK, "left")
         .withColumns({"turn_no": turn_no, "violation": template.violation(state, role, is_last)})
         .select(
             F.col("conversation.id").alias("conv_id"),
@@ -172,20 +186,29 @@ def read_back(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
-def _chunk_borders(rows: DataFrame) -> DataFrame:
-    """For conversations of several chunks: what comes before each, and whether more follow."""
-    in_order = Window.partitionBy("conversation").orderBy("chunk")
+def _in_parts(rows: DataFrame, crowded: DataFrame, part_turns: int) -> DataFrame:
+    """Cut the ``crowded`` chunks into consecutive parts, by one sort that all tasks share."""
+    # The salt lets even copies of one row fall into different ranges of the sort.
+    many = join_table(rows.withColumn("salt", F.spark_partition_id()), crowded, _CHUNK, "left_semi")
+    numbered = number_rows(many, [*_CHUNK, *_TURN_ORDER, "salt"], "number")
+    parted = numbered.withColumn("part", F.floor(F.col("number") / part_turns))
+    return join_table(rows, crowded, _CHUNK, "left_anti").unionByName(parted.select(rows.columns))
+
+
+def _chunk_borders(rows: DataFrame, is_crowded: Column) -> DataFrame:
+    """For chunks that are crowded or not alone: what comes before each, and whether more follow."""
+    in_order = Window.partitionBy("conversation").orderBy("chunk", "part")
     return (
-        rows.groupBy("conversation", "chunk")
+        rows.groupBy(_CHUNK)
         .agg(F.count("*").alias("turns"), F.max(F.struct("turn", "role")).alias("last"))
         .select(
-            "conversation",
-            "chunk",
+            *_CHUNK,
+            "turns",
             (F.sum("turns").over(in_order) - F.col("turns")).alias("turns_before"),
             F.lag("last.role").over(in_order).alias("state_before"),
             F.lead("chunk").over(in_order).alias("next_chunk"),
         )
-        .where(F.col("state_before").isNotNull() | F.col("next_chunk").isNotNull())
+        .where(F.col("state_before").isNotNull() | F.col("next_chunk").isNotNull() | is_crowded)
     )
 
 

@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+from unittest.mock import patch
 
 import pytest
 
+from starsift.llm import chat
 from starsift.llm.chat import ChatTemplate, format_conversations, read_back
 from starsift.llm.tables import TABLES
 from tests.llm.support import table, with_clashes
@@ -80,6 +82,28 @@ def test_any_text_is_read_back_exactly(spark, template):
     assert rows_of(found.drop("formatted_chars", "valid")) == expected
 
 
+def test_many_null_or_equal_turns_are_cut_into_parts_and_keep_their_order(spark):
+    dice, roles = random.Random(2), ["user", "assistant", "tool"]
+    rows = [
+        (conv_id, turn, dice.choice(roles), dice.choice(["same", str(dice.random())]))
+        for conv_id in (None, 1)
+        for turn in [*range(9), *[4, None] * 400]
+    ]
+    rows += [(2, 0, "user", "again")] * 400
+    in_one_window = rows_of(format_conversations(turns(spark, rows)))
+
+    with patch.object(chat, "_chunk_borders", wraps=chat._chunk_borders) as borders:
+        segments = format_conversations(turns(spark, rows), chunk_turns=3)
+    assert borders.call_args.args[0].groupBy(chat._CHUNK).count().where("count > 3").isEmpty()
+    assert rows_of(segments) == in_one_window
+
+    said = sorted((turn is None, turn, role, text) for key, turn, role, text in rows if key == 1)
+    content = segments.where("conv_id = 1 AND kind = 'content'")
+    assert rows_of(content, "turn_no", "role", "text") == [
+        (turn_no, *turn[2:]) for turn_no, turn in enumerate(said)
+    ]
+
+
 def test_odd_rows_have_a_defined_place(spark):
     long = "x" * 2_000_000
     rows = [(1, None, "assistant", long), (1, 0, "user", "b"), (1, 0, "user", None)]
