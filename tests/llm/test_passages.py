@@ -9,6 +9,7 @@ import pytest
 from starsift.llm import queries
 from starsift.llm.passages import remove_repeated_passages
 from starsift.llm.tables import read_corpus
+from starsift.session import lent_settings
 from tests.llm.support import collect_with_clashes, documents, prose, with_clashes
 from tests.support import rows_of
 
@@ -69,6 +70,17 @@ def test_the_query_leaves_no_later_copy_of_a_line(spark, medium_data):
     assert copies > 100
 
 
+def test_passages_and_stock_lines_are_cut_when_nothing_may_be_broadcast(spark):
+    dice = random.Random(4)
+    passage, own = prose(dice, 60), [prose(dice, 70) for _ in range(40)]
+    texts = [f"{text}\nAll rights reserved" for text in own]
+    texts += [f"first {passage} ends", f"second {passage} stops"]
+    with lent_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id")
+        left = [row.clean_text for row in found.collect()]
+    assert left == [texts[0], *(f"{text}\n" for text in own[1:]), texts[-2], "second stops"]
+
+
 def test_paragraphs_match_after_normalisation_however_they_are_wrapped(spark):
     texts = ["First\n\nthe ﬁne print\nof it", "Second\n\nTHE fine\nprint of it\n \nthe ﬁne print"]
     found = remove_repeated_passages(documents(spark, enumerate(texts)), "paragraph", 1, None)
