@@ -98,3 +98,9 @@ def aspect_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return aspects.stances_per_bank(
         _aspects(spark, data_dir, "sentiment_label", "identified_theme")
     )
+
+
+def aspect_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three complaints that each bank's customers voice most often about each theme."""
+    reviews = read_texts(spark, data_dir, "stored_reviews")
+    return aspects.commonest_complaints(reviews, read_lexicon(spark, data_dir))

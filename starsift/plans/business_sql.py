@@ -221,3 +221,21 @@ SELECT bank_id, theme, count(*) AS review_count, count(*) FILTER (polarity > 0)
     count(*) FILTER (polarity < 0 AND sentiment_label = 'POSITIVE') AS overlooked,
     count(*) FILTER (polarity < 0 AND identified_theme IS DISTINCT FROM theme) AS misfiled
 FROM ({ASPECT_SENTIMENT}) JOIN stored_reviews USING (review_id, bank_id) GROUP BY bank_id, theme"""
+
+ASPECT_COMPLAINTS = rf"""
+WITH sentences AS (
+    SELECT bank_id, trim(part, ' ') AS sentence, count(DISTINCT review_id) AS review_count,
+        min(review_id) AS example_id
+    FROM (SELECT *, unnest(regexp_split_to_array(lower(review_text), '[.!?;\r\n]')) AS part
+          FROM stored_reviews) GROUP BY ALL),
+negative AS (
+    SELECT bank_id, sentence, review_count, example_id, sum(polarity)::BIGINT AS z
+    FROM (SELECT *, unnest(regexp_extract_all(sentence, {WORD})) AS word FROM sentences)
+    JOIN lexicon USING (word) GROUP BY ALL HAVING z < 0),
+touched AS (
+    SELECT DISTINCT negative.*, theme
+    FROM negative JOIN {THEME_KEYWORDS} ON contains(sentence, keyword))
+SELECT bank_id, theme,
+    row_number() OVER (PARTITION BY bank_id, theme ORDER BY review_count DESC, z, sentence) AS rank,
+    sentence, review_count, z AS polarity, example_id
+FROM touched QUALIFY rank <= 3"""

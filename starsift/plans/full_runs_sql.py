@@ -67,6 +67,16 @@ SELECT bank, count(*) AS records,
     {", ".join(f"count(*) FILTER (fate = '{fate}') AS {fate}" for fate in FATES)}
 FROM ({FEED_LINEAGE}) GROUP BY bank"""
 
+REVIEW_SOURCES = f"""
+WITH merged AS (
+    SELECT DISTINCT review_id, bank, feed_seq, review_key, score,
+        feed_seq = coalesce(kept_seq, feed_seq) AS is_kept,
+        feed_seq = max(feed_seq) OVER (PARTITION BY review_id, review_key) AS is_last
+    FROM ({FEED_LINEAGE}) JOIN store_feed USING (feed_seq) WHERE review_id IS NOT NULL)
+SELECT review_id, bank, max(score) FILTER (is_kept) AS rating, count(*) AS record_count,
+    count(DISTINCT review_key) AS key_count, avg(score) FILTER (is_last) AS mean_rating
+FROM merged GROUP BY review_id, bank"""
+
 
 def _files_of(run_no: int, seen: str) -> str:
     """The figures of the three files that a run makes of some pages, unless it collects nothing."""

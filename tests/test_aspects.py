@@ -4,8 +4,9 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from starsift.insights.aspects import aspects, stances_per_bank
+from starsift.insights.aspects import aspects, commonest_complaints, stances_per_bank
 from starsift.operators.lexicon import Lexicon
 from starsift.operators.themes import STANDARD_THEMES
 from starsift.plans.business import aspect_sentiment
@@ -55,6 +56,19 @@ def test_complaints_behind_a_positive_label_or_another_theme_are_counted(spark,
     assert rows_of(found) == [(1, SPEED, 3, 1, 2, -33.3, 1, 1), (1, DESIGN, 1, 1, 0, 100.0, 0, 0)]
 
 
+@pytest.mark.parametrize("max_inline_words", [1000, 0])
+def test_complaints_rank_by_their_reviews_then_by_harshness(spark, lexicon, max_inline_words):
+    written = ["Slow. slow!  SLOW ", "good good speed; slow", "slow menu", "so slow slow", None, ""]
+    reviews = texts(spark, written).toDF("review_id", "review_text").withColumn("bank_id", F.lit(1))
+    found = commonest_complaints(reviews, Lexicon(lexicon.table, max_inline_words), limit=2)
+    assert rows_of(found) == [
+        (1, SPEED, 1, "slow", 2, -1, 0),
+        (1, SPEED, 2, "so slow slow", 1, -2, 3),
+        (1, DESIGN, 1, "slow menu", 1, -1, 2),
+    ]
+    assert "WindowGroupLimit" in plan_of(found) and "EvalPython" not in plan_of(found)
+
+
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_the_query_agrees_with_plain_python(spark, request, data):
     data_dir = request.getfixturevalue(data)
