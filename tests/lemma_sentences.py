@@ -65,9 +65,57 @@ It supports three [currencies currency]
 It [works work] well
 """
 
+# These measure the model, so no rule or word list may be fitted to them.
+HELD_OUT = """
+The spinner keeps [turning turn] forever
+It began [rejecting reject] my fingerprint
+I am [paying pay] for nothing
+They were [testing test] a new feature
+Thank you for [answering answer] quickly
+Before [installing install] it, read the comments
+Nobody is [helping help] customers
+I spent an hour [typing type] the same code
+It logs me out while [checking check] the balance
+The bank is [hiding hide] its fees
+I was [shopping shop] when it went down
+Try [clearing clear] the cache
+We [opened open] two accounts
+It [deducted deduct] the amount twice
+The agent [replied reply] after a week
+My card was [declined decline] abroad
+She [cancelled cancel] the order
+They [removed remove] the best feature
+I [bought buy] airtime in seconds
+The code never [arrived arrive]
+The [building building] was closed
+A [booking booking] takes five steps
+Their [lending lending] rates are high
+The [wording wording] of the error is unclear
+Online [shopping shopping] is simple with this card
+My [spending spending] chart is empty
+It gives me a bad [feeling feeling]
+The [timing timing] of the alerts is off
+There is too much [advertising advertising]
+The [recording recording] was cut short
+The colours are very [pleasing pleasing]
+What a [shocking shocking] fee
+I am so [worried worried] about my money
+The options are quite [limited limited]
+It is an [embarrassing embarrassing] bug
+The [charges charge] are too high
+All my [receipts receipt] vanished
+It [crashes crash] at night
+Two [beneficiaries beneficiary] are missing
+The old version was [easier easy]
+"""
+
 _MARK = re.compile(r"\[(\w+) (\w+)\]")
 
-# Each sentence as it is written, with its word and that word's base form.
-BASE_FORMS = {
-    _MARK.sub(r"\1", line): _MARK.search(line).groups() for line in MARKED.strip().split("\n")
-}
+
+def _base_forms(marked: str) -> dict[str, tuple[str, str]]:
+    """Each sentence as it is written, with its word and that word's base form."""
+    lines = marked.strip().split("\n")
+    return {_MARK.sub(r"\1", line): _MARK.search(line).groups() for line in lines}
+
+
+BASE_FORMS, HELD_OUT_BASE_FORMS = _base_forms(MARKED), _base_forms(HELD_OUT)
