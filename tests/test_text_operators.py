@@ -14,7 +14,7 @@ from starsift.plans.keywords import term_scores
 from starsift.plans.keywords_sql import BANK_SIMILARITY
 from starsift.schemas import THEME_RULES
 from tests import awkward
-from tests.support import assert_matches_sql, frame, plan_of, rows_of, texts
+from tests.support import assert_matches_sql, frame, plan_of, rows_of, rows_read, texts
 
 CORPUS = {
     "A": ["slow transfer", "slow transfer slow", "login error", "login slow", ""],
@@ -96,6 +96,25 @@ def test_tfidf_matches_a_worked_example(corpus, lexicon):
     assert dict(lengths.collect()) == pytest.approx({0: 1, 1: 1, 2: 1, 3: 1})
 
 
+def test_a_digest_takes_one_pass_over_the_documents(spark, lexicon):
+    reviews = frame(spark, {"bank": "string", "review": "string"}, [("A", "slow login")] * 1000)
+    digest = Tfidf.fit(reviews, lexicon).digest()
+    assert rows_read(spark, digest.collect) // 1000 == 1
+
+
+def test_groups_without_a_vocabulary_are_listed_but_get_no_vectors(spark, lexicon):
+    rows = [("A", "x", "slow")] * 2 + [("A", "x", None)] * 2 + [("A", None, "slow")] * 2
+    rows += [(None, None, "slow"), ("", "x", "slow"), ("B", "x", None), ("B", "x", "")]
+    reviews = frame(spark, {"bank": "string", "label": "string", "review": "string"}, rows)
+    tfidf = Tfidf.fit(reviews, lexicon, groups=["bank", "label"])
+    assert rows_of(tfidf.digest()) == [
+        (None, None, "", 0), ("", "x", "", 0), ("A", None, "", 0),
+        ("A", "x", "slow (0.5000)", 1), ("B", "x", "", 0),
+    ]
+    assert rows_of(tfidf.vectors(), "bank", "label", "group_size") == [("A", "x", 4)] * 4
+    assert rows_of(tfidf.groups_without_keywords()) == [("", "x", 1), ("B", "x", 2)]
+
+
 def test_the_vocabulary_is_cut_by_total_count_and_then_by_term(corpus, lexicon):
     vocabulary = Tfidf.fit(corpus, lexicon, max_terms=2).vocabulary()
     columns = ["term_rank", "term", "review_count", "total_count", "group_size"]
